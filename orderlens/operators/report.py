@@ -69,7 +69,7 @@ def join_orders(payments: DataFrame, orders: DataFrame) -> DataFrame:
     return payments.join(orders, on="id_pedido", how="inner")
 
 
-def project_report(joined: DataFrame, include_total: bool = False) -> DataFrame:
+def project_report(joined: DataFrame, include_total: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     cols = [
         F.col("id_pedido"),
         F.col("uf").alias("UF"),
@@ -79,7 +79,7 @@ def project_report(joined: DataFrame, include_total: bool = False) -> DataFrame:
     ]
     if include_total:
         cols.append(order_total().alias("VALOR_TOTAL"))
-    return joined.select(*cols)
+    return joined.select(*cols, *carry)
 
 
 def report_order() -> list[Column]:
@@ -112,15 +112,17 @@ def report_rows(
     orders: DataFrame,
     year: int | None = 2025,
     include_total: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Unsorted report rows: filter both sides first, then join and project.
 
-    ``year=None`` keeps every order with a creation time.
+    ``year=None`` keeps every order with a creation time. ``carry`` names payment
+    columns to keep after the report columns.
     """
-    p = declined_legitimate(payments).select("id_pedido", "forma_pagamento")
+    p = declined_legitimate(payments).select("id_pedido", "forma_pagamento", *carry)
     o = orders.where(F.col("data_criacao").isNotNull()) if year is None else created_in_year(orders, year)
     o = o.select("id_pedido", "uf", "valor_unitario", "quantidade", "data_criacao")
-    return project_report(join_orders(p, o), include_total=include_total)
+    return project_report(join_orders(p, o), include_total=include_total, carry=carry)
 
 
 def build_report(

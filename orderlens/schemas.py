@@ -60,3 +60,13 @@ PAYMENT_METHODS = ("pix", "cartao_credito", "boleto", "cartao_debito", "carteira
 
 # Report columns: the order's spelling of the report fields is upper case.
 REPORT_COLUMNS = ["id_pedido", "UF", "forma_pagamento", "VALOR_UNITARIO", "DATA_CRIACAO"]
+
+REPORT_SCHEMA = StructType(
+    [
+        StructField("id_pedido", StringType(), True),
+        StructField("UF", StringType(), True),
+        StructField("forma_pagamento", StringType(), True),
+        StructField("VALOR_UNITARIO", DoubleType(), True),
+        StructField("DATA_CRIACAO", TimestampType(), True),
+    ]
+)
