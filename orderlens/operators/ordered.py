@@ -25,30 +25,45 @@ def neighbours(
     order: str,
     width: int,
     weight: str | None = None,
+    carry: str | None = None,
 ) -> DataFrame:
-    """Add ``before``, ``prev_order`` and ``next_order`` to every row.
+    """Add ``before``, ``prev_order``, ``next_order`` and ``total`` to every row.
 
     Over the rows of the same (non-NULL) key: ``before`` is the total ``weight``
     (1 per row by default) of rows whose ``order`` is strictly smaller;
     ``prev_order`` the largest strictly smaller ``order`` value; ``next_order`` the
-    smallest strictly larger one (NULL when there is none). ``order`` must be a
-    non-NULL integral column; ``width`` is the bucket width in its units.
+    smallest strictly larger one (NULL when there is none); ``total`` the weight of
+    all the key's rows. With ``carry``, ``prev_carry`` and ``next_carry`` hold that
+    column's value on the previous and next row (the smallest value on ties).
+    ``order`` must be a non-NULL integral column; ``width`` is the bucket width in
+    its units.
+
+    Only the input crosses the network in full, hashed on (key, bucket); the bucket
+    summary is aggregated on that same partitioning, and just the summary (one row
+    per bucket) is shuffled again by key. Every window frame is evaluated
+    incrementally (running from the start of the partition), never by rescanning.
     """
     w_col = F.col(weight) if weight else F.lit(1)
-    x = df.withColumn("_b", _bucket(F.col(order), width)).withColumn("_w", w_col.cast("long"))
+    c_col = F.col(carry) if carry else F.lit(None).cast("long")
+    x = (
+        df.withColumn("_b", _bucket(F.col(order), width))
+        .withColumn("_w", w_col.cast("long"))
+        .withColumn("_pt", F.struct(F.col(order).alias("o"), c_col.alias("c")))
+        .withColumn("_nt", F.struct((-F.col(order)).alias("o"), c_col.alias("c")))
+        .withColumn("_neg", -F.col(order))
+    )
 
-    local = Window.partitionBy(*keys, "_b").orderBy(F.col(order))
-    below = local.rangeBetween(Window.unboundedPreceding, -1)
-    above = local.rangeBetween(1, Window.unboundedFollowing)
+    up = Window.partitionBy(*keys, "_b").orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
+    down = Window.partitionBy(*keys, "_b").orderBy(F.col("_neg")).rangeBetween(Window.unboundedPreceding, -1)
     x = (
-        x.withColumn("_before_in", F.coalesce(F.sum("_w").over(below), F.lit(0)))
-        .withColumn("_prev_in", F.max(order).over(below))
-        .withColumn("_next_in", F.min(order).over(above))
+        x.withColumn("_before_in", F.coalesce(F.sum("_w").over(up), F.lit(0)))
+        .withColumn("_prev_in", F.max("_pt").over(up))
+        .withColumn("_next_in", F.max("_nt").over(down))
     )
 
-    per_bucket = df.select(*keys, _bucket(F.col(order), width).alias("_b"), w_col.cast("long").alias("_w"), F.col(order)).groupBy(
-        *keys, "_b"
-    ).agg(F.sum("_w").alias("_bw"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+    per_bucket = x.groupBy(*keys, "_b").agg(
+        F.sum("_w").alias("_bw"), F.max("_nt").alias("_lo"), F.max("_pt").alias("_hi")
+    )
     across = Window.partitionBy(*keys).orderBy("_b")
     per_bucket = per_bucket.select(
         *keys,
@@ -56,11 +71,17 @@ def neighbours(
         F.coalesce(F.sum("_bw").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before_out"),
         F.lag("_hi").over(across).alias("_prev_out"),
         F.lead("_lo").over(across).alias("_next_out"),
+        F.sum("_bw").over(Window.partitionBy(*keys)).alias("total"),
     )
     joined = x.join(per_bucket, on=[*keys, "_b"], how="inner")
+    prev = F.coalesce("_prev_in", "_prev_out")
+    nxt = F.coalesce("_next_in", "_next_out")
+    extra = [prev["c"].alias("prev_carry"), nxt["c"].alias("next_carry")] if carry else []
     return joined.select(
-        *[c for c in df.columns],
+        *df.columns,
         (F.col("_before_in") + F.col("_before_out")).alias("before"),
-        F.coalesce("_prev_in", "_prev_out").alias("prev_order"),
-        F.coalesce("_next_in", "_next_out").alias("next_order"),
+        prev["o"].alias("prev_order"),
+        (-nxt["o"]).alias("next_order"),
+        "total",
+        *extra,
     )

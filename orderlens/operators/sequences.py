@@ -219,13 +219,12 @@ def payment_status_history(payments: DataFrame) -> DataFrame:
     ordered = neighbours(elements, ["id_pedido"], "_k", 2 * ATTEMPT_BUCKET, weight="_n")
     starts = ordered.where(
         F.col("prev_order").isNull() | (F.pmod(F.col("prev_order"), F.lit(2)) != F.pmod(F.col("_k"), F.lit(2)))
-    ).select("id_pedido", "_k", F.col("before").alias("_start_before"))
-    totals = elements.groupBy("id_pedido").agg(F.sum("_n").alias("_total"))
-    chained = neighbours(starts, ["id_pedido"], "_k", 2 * ATTEMPT_BUCKET).select(
-        "id_pedido", "_k", "_start_before", F.col("next_order").alias("_next_k")
+    ).select("id_pedido", "_k", F.col("before").alias("_start_before"), F.col("total").alias("_total"))
+    # The next run's start gives both the end of this run's validity and, through
+    # its count of earlier attempts, the number of attempts in this run.
+    runs = neighbours(starts, ["id_pedido"], "_k", 2 * ATTEMPT_BUCKET, carry="_start_before").select(
+        "id_pedido", "_k", "_start_before", "_total", F.col("next_order").alias("_next_k"), F.col("next_carry").alias("_next_before")
     )
-    nxt = starts.select("id_pedido", F.col("_k").alias("_next_k"), F.col("_start_before").alias("_next_before"))
-    runs = chained.join(nxt, ["id_pedido", "_next_k"], "left").join(totals, "id_pedido")
     end_before = F.coalesce(F.col("_next_before"), F.col("_total"))
     return runs.select(
         "id_pedido",
