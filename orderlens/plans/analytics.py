@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import lines, orders as O, payments as P, sequences as S, sketches as K
+from orderlens.operators import lines, matching as M, orders as O, payments as P, sequences as S, sketches as K
 from orderlens.sources import tables
 from orderlens.sources.files import write_parquet
 from orderlens.storage import new_output_dir
@@ -200,3 +200,14 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_unknown_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.unknown_json_keys(tables.payment_lines(spark, data_dir))
+
+
+# Fuzzy matching -------------------------------------------------------------
+
+
+def product_name_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.cluster_product_names(_o(spark, data_dir))
+
+
+def orphan_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.match_orphan_payments(_p(spark, data_dir), _o(spark, data_dir))
