@@ -12,16 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.text import ACCENTED, UNACCENTED
 from orderlens.functions.utc import utc_date
 from orderlens.operators.lines import strip_ws
 from orderlens.operators.orders import normalize_product
 from orderlens.operators.report import order_total
 from orderlens.schemas import PAYMENT_COLUMNS
 
-# Accented Portuguese letters and their unaccented forms, used only to build
-# matching keys; output names keep their accents.
-ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
-UNACCENTED = "AAAAAEEEEIIIIOOOOOUUUUCN"
 
 
 def fold(c: Column) -> Column:

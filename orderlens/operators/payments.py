@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.utc import utc_date, utc_month_start
-from orderlens.operators.report import is_declined_legitimate
+from orderlens.functions.text import ACCENTED, UNACCENTED
+from orderlens.functions.utc import in_utc_year, seconds_between, utc_date, utc_month_start, utc_year
+from orderlens.operators.lines import strip_ws
+from orderlens.operators.report import is_declined_legitimate, order_total
 from orderlens.schemas import PAYMENT_METHODS
 
 OTHER_METHODS = "outros"
@@ -229,8 +231,6 @@ WHERE p.id_pedido IS NOT NULL
 
 
 def normalized_id(c: str = "id_pedido"):
-    from orderlens.operators.lines import strip_ws
-
     return F.lower(strip_ws(F.col(c)))
 
 
@@ -295,8 +295,6 @@ GROUP BY p.id_pedido
 
 def orders_with_declined_attempt(orders: DataFrame, payments: DataFrame, year: int = 2025) -> DataFrame:
     """One row per order created in ``year`` with at least one declined, non-fraud attempt."""
-    from orderlens.functions.utc import in_utc_year
-
     ids = orders.where(F.col("id_pedido").isNotNull() & in_utc_year("data_criacao", year)).select("id_pedido").distinct()
     declines = payments.where(is_declined_legitimate()).groupBy("id_pedido").agg(F.count(F.lit(1)).alias("recusas"))
     return declines.join(ids, "id_pedido", "left_semi")
@@ -324,8 +322,6 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
     payment). ``situacao`` is pago (within 0.01), parcial, excedente,
     sem_pagamento or indefinido (no order total).
     """
-    from orderlens.operators.report import order_total
-
     o = orders.where(F.col("id_pedido").isNotNull()).groupBy("id_pedido").agg(F.max(order_total()).alias("total_pedido"))
     p = (
         payments.where(F.col("status") == F.lit(True))
@@ -397,8 +393,6 @@ FROM o JOIN p ON p.id_pedido = o.id_pedido
 
 def first_approval_latency(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Seconds from order creation to its first approved payment (negative if earlier)."""
-    from orderlens.functions.utc import seconds_between
-
     o = (
         orders.where(F.col("id_pedido").isNotNull() & F.col("data_criacao").isNotNull())
         .groupBy("id_pedido")
@@ -427,8 +421,6 @@ WHERE year(p.data_processamento AT TIME ZONE 'UTC') <> year(o.data_criacao AT TI
 
 def cross_year_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Attempt/order pairs processed in a different UTC calendar year than the order was created."""
-    from orderlens.functions.utc import utc_year
-
     p = payments.where(F.col("data_processamento").isNotNull()).select("id_pedido", "data_processamento", "status")
     o = orders.where(F.col("data_criacao").isNotNull()).select("id_pedido", "data_criacao")
     j = p.join(o, "id_pedido")
@@ -447,8 +439,6 @@ WHERE p.data_processamento < o.data_criacao
 
 def payment_time_anomalies(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Attempt/order pairs where the payment was processed before the order was created."""
-    from orderlens.functions.utc import seconds_between
-
     p = payments.where(F.col("data_processamento").isNotNull()).select("id_pedido", "data_processamento")
     o = orders.where(F.col("data_criacao").isNotNull()).select("id_pedido", "data_criacao")
     j = p.join(o, "id_pedido").where(F.col("data_processamento") < F.col("data_criacao"))
@@ -458,3 +448,31 @@ def payment_time_anomalies(payments: DataFrame, orders: DataFrame) -> DataFrame:
         "data_processamento",
         seconds_between("data_criacao", "data_processamento").alias("antecedencia_segundos"),
     )
+
+
+# Joining words dropped when folding a method spelling ("cartão de crédito").
+METHOD_STOPWORDS = ("de", "do", "da", "dos", "das", "e")
+
+
+def canonical_method(c: str = "forma_pagamento"):
+    """The canonical method a spelling stands for, or NULL when it is not a known method.
+
+    Lower-cases, removes accents, splits on anything that is not a letter or digit,
+    drops joining words and joins the rest with '_': 'Cartão de Crédito',
+    'cartao_credito ' and 'CARTAO-CREDITO' all give 'cartao_credito'.
+    """
+    folded = F.lower(F.translate(F.upper(F.col(c)), ACCENTED, UNACCENTED))
+    words = F.filter(
+        F.split(F.regexp_replace(folded, r"[^a-z0-9]+", " "), " "),
+        lambda w: (w != F.lit("")) & ~w.isin(*METHOD_STOPWORDS),
+    )
+    key = F.array_join(words, "_")
+    return F.when(key.isin(*PAYMENT_METHODS), key)
+
+
+def payment_method_normalization(payments: DataFrame) -> DataFrame:
+    """Each raw method spelling, the canonical method it maps to (NULL if none), and its row count."""
+    counts = payments.where(F.col("forma_pagamento").isNotNull()).groupBy("forma_pagamento").agg(
+        F.count(F.lit(1)).alias("linhas")
+    )
+    return counts.select("forma_pagamento", canonical_method().alias("forma_normalizada"), "linhas")

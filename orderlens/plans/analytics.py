@@ -211,3 +211,7 @@ def product_name_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.match_orphan_payments(_p(spark, data_dir), _o(spark, data_dir))
+
+
+def payment_method_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.payment_method_normalization(_p(spark, data_dir))

@@ -1,7 +1,9 @@
 import datetime as dt
 
 from orderlens.operators import matching as M
+from orderlens.operators.payments import payment_method_normalization
 from orderlens.plans import analytics as A
+from orderlens.sources import tables
 
 ORDERS = "id_pedido string, produto string, valor_unitario double, quantidade long, data_criacao timestamp, uf string, id_cliente long"
 PAYMENTS = (
@@ -12,8 +14,6 @@ PAYMENTS = (
 
 def test_clusters_cover_every_name(spark, odd_dir):
     got = A.product_name_clustering(spark, odd_dir)
-    from orderlens.sources import tables
-
     names = tables.orders(spark, odd_dir).where("produto is not null").select("produto").distinct()
     assert got.count() == names.count()
     assert got.where("produto_catalogo is null").count() == 0
@@ -63,3 +63,19 @@ def test_orphans_find_their_order(spark):
     )
     got = {r.id_pedido: r.id_pedido_sugerido for r in M.match_orphan_payments(payments, orders).collect()}
     assert got == {"ABC-123": "abc-123", "abc-123 ": "abc-123", "nope-000": "zzz-999", "nothing": None}
+
+
+def test_method_normalization(spark):
+    # Made-up method spellings for the test.
+    rows = [("PIX",), (" pix",), ("cartão de crédito",), ("Cartao_Credito",), ("boleto ",), ("CARTEIRA-DIGITAL",), ("cheque",), (None,)]
+    df = spark.createDataFrame([(None, m, None, None, None, None) for (m,) in rows], PAYMENTS)
+    got = {r.forma_pagamento: r.forma_normalizada for r in payment_method_normalization(df).collect()}
+    assert got == {
+        "PIX": "pix",
+        " pix": "pix",
+        "cartão de crédito": "cartao_credito",
+        "Cartao_Credito": "cartao_credito",
+        "boleto ": "boleto",
+        "CARTEIRA-DIGITAL": "carteira_digital",
+        "cheque": None,
+    }
