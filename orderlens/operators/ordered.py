@@ -45,20 +45,21 @@ def neighbours(
     """
     w_col = F.col(weight) if weight else F.lit(1)
     c_col = F.col(carry) if carry else F.lit(None).cast("long")
-    x = (
-        df.withColumn("_b", _bucket(F.col(order), width))
-        .withColumn("_w", w_col.cast("long"))
-        .withColumn("_pt", F.struct(F.col(order).alias("o"), c_col.alias("c")))
-        .withColumn("_nt", F.struct((-F.col(order)).alias("o"), c_col.alias("c")))
-        .withColumn("_neg", -F.col(order))
-    )
-
-    up = Window.partitionBy(*keys, "_b").orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
+    o = F.col(order)
+    up = Window.partitionBy(*keys, "_b").orderBy(o).rangeBetween(Window.unboundedPreceding, -1)
     down = Window.partitionBy(*keys, "_b").orderBy(F.col("_neg")).rangeBetween(Window.unboundedPreceding, -1)
-    x = (
-        x.withColumn("_before_in", F.coalesce(F.sum("_w").over(up), F.lit(0)))
-        .withColumn("_prev_in", F.max("_pt").over(up))
-        .withColumn("_next_in", F.max("_nt").over(down))
+    x = df.select(
+        "*",
+        _bucket(o, width).alias("_b"),
+        w_col.cast("long").alias("_w"),
+        F.struct(o.alias("o"), c_col.alias("c")).alias("_pt"),
+        F.struct((-o).alias("o"), c_col.alias("c")).alias("_nt"),
+        (-o).alias("_neg"),
+    ).select(
+        "*",
+        F.coalesce(F.sum("_w").over(up), F.lit(0)).alias("_before_in"),
+        F.max("_pt").over(up).alias("_prev_in"),
+        F.max("_nt").over(down).alias("_next_in"),
     )
 
     per_bucket = x.groupBy(*keys, "_b").agg(

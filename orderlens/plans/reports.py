@@ -96,3 +96,78 @@ def declined_report_by_year(spark: SparkSession, data_dir: str, output_path: str
 def join_payments_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment paired with every order row of the same id, flattened, with the total."""
     return R.joined_payments_orders(tables.payments(spark, data_dir), tables.orders(spark, data_dir))
+
+
+# The report's steps, each over the whole tables -----------------------------
+
+FLATTEN_FRAUD_ASSESSMENT_SQL = """
+SELECT id_pedido, forma_pagamento, valor_pagamento, status, data_processamento,
+       avaliacao_fraude.fraude AS fraude, avaliacao_fraude.score AS score
+FROM pagamentos
+"""
+
+ORDER_TOTAL_SQL = "SELECT *, valor_unitario * quantidade AS valor_total FROM pedidos\n"
+
+FILTER_DECLINED_LEGITIMATE_SQL = """
+SELECT * FROM pagamentos WHERE status = false AND avaliacao_fraude.fraude = false
+"""
+
+FILTER_ORDERS_BY_YEAR_SQL = """
+SELECT * FROM pedidos
+WHERE data_criacao >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND data_criacao < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+"""
+
+PROJECT_REPORT_SQL = """
+SELECT p.id_pedido, o.uf AS UF, p.forma_pagamento, o.valor_unitario AS VALOR_UNITARIO,
+       o.data_criacao AS DATA_CRIACAO
+FROM pagamentos p JOIN pedidos o ON o.id_pedido = p.id_pedido
+WHERE p.status = false AND p.avaliacao_fraude.fraude = false
+  AND o.data_criacao >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+  AND o.data_criacao <  TIMESTAMPTZ '2026-01-01 00:00:00+00'
+"""
+
+SINK_PARQUET_OVERWRITE_SQL = "SELECT * FROM pedidos\n"
+
+
+def flatten_fraud_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments with ``fraude`` and ``score`` lifted out of the assessment struct."""
+    return R.flatten_fraud_assessment(tables.payments(spark, data_dir))
+
+
+def order_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with ``valor_total`` = unit price × quantity appended."""
+    return R.with_order_total(tables.orders(spark, data_dir))
+
+
+def filter_declined_legitimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments declined and assessed as not fraud."""
+    return R.declined_legitimate(tables.payments(spark, data_dir))
+
+
+def filter_orders_by_year(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Orders created in ``year`` (UTC)."""
+    return R.created_in_year(tables.orders(spark, data_dir), year)
+
+
+def project_report(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """The report's five columns over the joined, filtered rows, before sorting."""
+    return R.report_rows(tables.payments(spark, data_dir), tables.orders(spark, data_dir), year)
+
+
+def sort_report(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """The report rows in report order, without writing them."""
+    return R.build_report(tables.payments(spark, data_dir), tables.orders(spark, data_dir), year)
+
+
+def report_top_n(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of the 2025 report."""
+    return declined_report_top20(spark, data_dir, n=n)
+
+
+def sink_parquet_overwrite(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write the orders table twice to one path; only the second write remains."""
+    path = output_path or new_output_dir(spark, "sink")
+    orders = tables.orders(spark, data_dir)
+    write_parquet(orders.limit(0), path)
+    write_parquet(orders, path)
+    return spark.read.parquet(path)
