@@ -11,6 +11,7 @@ series of merges never builds an ever-growing plan.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,15 +95,20 @@ def merge_order_rows(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest.select("r.*")
 
 
-def upsert_orders_from_lines(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
-    """Merge order CSV files, one file per batch in ascending path order, into a table keyed by id.
+def upsert_orders_from_lines(
+    spark: SparkSession, lines: DataFrame, table_path: str, files_per_batch: int = 1
+) -> DataFrame:
+    """Merge order CSV files, in ascending path order, into a table keyed by id.
 
+    Each batch holds ``files_per_batch`` files (one by default); since the latest
+    (file, line) wins, merging files together or one by one gives the same table.
     Returns the current table: one row per order id with the values of its latest
-    (file, line).
+    (file, line). Only the file list (one row per file) reaches the driver.
     """
     files = [r.arquivo for r in data_files(lines, ORDER_FILE_SUFFIX).select("arquivo").distinct().orderBy("arquivo").collect()]
+    groups = [files[i : i + files_per_batch] for i in range(0, len(files), files_per_batch)]
     parsed = parse_order_lines(lines)
-    batches = ((f, (lambda f=f: parsed.where(F.col("arquivo") == f))) for f in files)
+    batches = (("|".join(g), (lambda g=g: parsed.where(F.col("arquivo").isin(g)))) for g in groups)
     latest = merge_batches(spark, table_path, batches, merge_order_rows)
     return spark.read.parquet(latest).select(*ORDER_COLUMNS)
 
@@ -138,6 +144,10 @@ def upsert_payment_state(spark: SparkSession, payments: DataFrame, table_path: s
 _DAYS_SCHEMA = StructType([StructField("dia", DateType(), False)])
 
 
+def _utc_midnight(day: date) -> datetime:
+    return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+
+
 def incremental_report(
     spark: SparkSession,
     payments: DataFrame,
@@ -165,7 +175,12 @@ def incremental_report(
                 raise
         days = [r.dia for r in present.collect()]
     if days:
-        chosen = payments.where(dia.isin(days)).withColumn("dia", dia)
+        first, last = min(days), max(days)
+        # The range reaches the scan as pushed filters; the list picks the exact days.
+        in_range = (F.col("data_processamento") >= F.lit(_utc_midnight(first))) & (
+            F.col("data_processamento") < F.lit(_utc_midnight(last) + timedelta(days=1))
+        )
+        chosen = payments.where(in_range & dia.isin(days)).withColumn("dia", dia)
         rows = R.report_rows(chosen, orders, year, carry=("dia",))
         (
             rows.hint("rebalance", "dia")

@@ -86,9 +86,10 @@ def declined_report_by_year(spark: SparkSession, data_dir: str, output_path: str
     """The report for every creation year, written as one Parquet folder per ``ano``."""
     rows = R.report_by_year(tables.payments(spark, data_dir), tables.orders(spark, data_dir))
     path = output_path or new_output_dir(spark, "declined_report_by_year")
-    # No repartition by year: a year holds a large share of all rows, so funnelling
-    # it into one task would not scale. Each task writes one file per year it holds.
-    write_parquet(rows, path, partition_by=["ano"])
+    # A year holds a large share of all rows: the rebalance hint lets adaptive
+    # execution split each year over as many tasks as its size needs (and merge
+    # small ones), instead of one task per year or one file per year per task.
+    write_parquet(rows.hint("rebalance", "ano"), path, partition_by=["ano"])
     back = spark.read.parquet(path)
     return back.select(*R.REPORT_COLUMNS, F.col("ano").cast("int").alias("ano"))
 
