@@ -83,7 +83,7 @@ _NUMERIC = ["f_score", "f_log_valor", "f_log_total", "f_razao", "f_quantidade"]
 _FLAGS = ["f_sem_score", "f_madrugada", "f_status", "f_sem_pedido"]
 
 
-def fraud_pipeline() -> Pipeline:
+def fraud_model_stages() -> Pipeline:
     imputed = [f"{c}_i" for c in _NUMERIC]
     return Pipeline(
         stages=[
@@ -100,7 +100,7 @@ def fraud_pipeline() -> Pipeline:
 def train_fraud_classifier(payments: DataFrame, orders: DataFrame, holdout_start: datetime = HOLDOUT_START):
     """Fit on labelled attempts processed before ``holdout_start``; score those from it on.
 
-    Returns (fitted pipeline, hold-out predictions, hold-out ROC AUC). Hold-out
+    Returns (fitted model, hold-out predictions, hold-out ROC AUC). Hold-out
     labels play no part in the fit: the imputer medians, method index and scaling
     are all learnt from training rows.
     """
@@ -108,7 +108,7 @@ def train_fraud_classifier(payments: DataFrame, orders: DataFrame, holdout_start
     data = data.withColumn("label", F.col("fraude").cast("double"))
     train = data.where(F.col("data_processamento") < F.lit(holdout_start))
     holdout = data.where(F.col("data_processamento") >= F.lit(holdout_start))
-    model: PipelineModel = fraud_pipeline().fit(train)
+    model: PipelineModel = fraud_model_stages().fit(train)
     scored = model.transform(holdout)
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(scored)
     predictions = scored.select(

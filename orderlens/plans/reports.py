@@ -10,7 +10,8 @@ from orderlens.sources import tables
 from orderlens.sources.files import write_parquet
 from orderlens.storage import new_output_dir
 
-# Reference SQL (DuckDB) for the report over tables named pagamentos and pedidos.
+# Equivalent SQL (DuckDB dialect) over tables named pagamentos and pedidos; the tests
+# compare each query with the SQL beside it.
 DECLINED_PAYMENTS_REPORT_SQL = """
 SELECT p.id_pedido, o.uf AS UF, p.forma_pagamento, o.valor_unitario AS VALOR_UNITARIO,
        o.data_criacao AS DATA_CRIACAO
