@@ -1,10 +1,9 @@
 """Fuzzy grouping of product names and matching of orphan payments to orders.
 
-Both are candidate joins on blocking keys followed by a best-candidate pick per
-item (a max over a score, merged map-side). Nothing compares all pairs: a name
-only meets catalogue entries sharing its first word or first letters, and an
-orphan payment only meets orders sharing its normalized id, or its amount within
-a week of its processing date.
+Nothing compares all pairs. A raw name only meets the catalogue entries that share
+its first word or first letters, and keeps the best by a score (a max, merged
+map-side). An orphan payment meets the order sharing its normalized id, or else the
+latest order with its amount created before it, through an as-of lookup.
 """
 
 from __future__ import annotations
@@ -13,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import ACCENTED, UNACCENTED
-from orderlens.functions.utc import utc_date
+from orderlens.functions.utc import MICROS_PER_DAY
+from orderlens.operators.asof import latest_before
 from orderlens.operators.lines import strip_ws
 from orderlens.operators.orders import normalize_product
 from orderlens.operators.report import order_total
@@ -98,11 +98,13 @@ def cluster_product_names(orders: DataFrame, max_distance: float = 0.25) -> Data
 def match_orphan_payments(payments: DataFrame, orders: DataFrame, max_days: int = 7) -> DataFrame:
     """Attach each payment whose id matches no order to its most likely order.
 
-    Candidates: orders whose id equals the payment's id after trimming and
-    lower-casing, and orders whose total equals the payment amount (to the cent)
-    created within ``max_days`` before the payment. The score adds id similarity
-    (edit distance), amount agreement and time proximity; the best candidate is
-    kept. Distinct orphan rows are matched once and keep their number of copies.
+    First by id: an order whose id equals the payment's after trimming and
+    lower-casing (``motivo`` = 'id'). Otherwise by amount and time: the latest order
+    whose total equals the payment amount to the cent, created at most
+    ``max_days`` before the payment (``motivo`` = 'valor_data'), found with an as-of
+    lookup rather than by pairing the payment with every such order. Distinct
+    orphan rows are matched once and keep their number of copies; ``similaridade``
+    is the edit-distance similarity of the two ids (1 for the same text).
     """
     known = orders.where(F.col("id_pedido").isNotNull()).select("id_pedido").distinct()
     orphans = (
@@ -112,40 +114,38 @@ def match_orphan_payments(payments: DataFrame, orders: DataFrame, max_days: int
         .agg(F.count(F.lit(1)).alias("copias"))
         # An exact, NULL-safe key for each distinct orphan row.
         .withColumn("_row", F.to_json(F.struct(*PAYMENT_COLUMNS)))
-        .withColumn("_norm", F.lower(strip_ws(F.col("id_pedido"))))
-        .withColumn("_cents", F.round(F.col("valor_pagamento") * 100).cast("long"))
-        .withColumn("_dia", utc_date("data_processamento"))
     )
     o = (
         orders.where(F.col("id_pedido").isNotNull())
         .groupBy("id_pedido")
         .agg(F.min("data_criacao").alias("data_criacao"), F.max(order_total()).alias("total"))
-        .withColumn("_norm", F.lower(strip_ws(F.col("id_pedido"))))
-        .withColumn("_cents", F.round(F.col("total") * 100).cast("long"))
     )
-    by_id = orphans.join(o.select("_norm", F.col("id_pedido").alias("candidato"), "data_criacao", "total"), "_norm")
-    days = o.where(F.col("_cents").isNotNull() & F.col("data_criacao").isNotNull()).select(
-        "_cents",
-        F.explode(F.sequence(utc_date("data_criacao"), F.date_add(utc_date("data_criacao"), max_days))).alias("_dia"),
-        F.col("id_pedido").alias("candidato"),
-        "data_criacao",
-        "total",
+    # Several orders may share a normalized id; the smallest id is taken.
+    by_norm = o.groupBy(F.lower(strip_ws(F.col("id_pedido"))).alias("_norm")).agg(F.min("id_pedido").alias("_by_id"))
+    with_id = orphans.join(by_norm, F.lower(strip_ws(orphans["id_pedido"])) == by_norm["_norm"], "left").drop("_norm")
+
+    probes = with_id.where(F.col("_by_id").isNull() & F.col("data_processamento").isNotNull() & F.col("valor_pagamento").isNotNull())
+    probes = probes.withColumn("_cents", F.round(F.col("valor_pagamento") * 100).cast("long"))
+    events = o.where(F.col("total").isNotNull()).select(
+        F.round(F.col("total") * 100).cast("long").alias("_cents"),
+        F.col("data_criacao").alias("data_processamento"),
+        "id_pedido",
+    ).withColumnRenamed("id_pedido", "_order")
+    looked_up = latest_before(probes, events, ["_cents"], "data_processamento", "_order", MICROS_PER_DAY)
+    within = (F.unix_micros("data_processamento") - F.unix_micros("asof_time")) <= F.lit(max_days * MICROS_PER_DAY)
+    by_amount = looked_up.select(
+        "_row", F.when(within, F.col("asof_value")).alias("_by_amount")
     )
-    by_amount = orphans.join(days, ["_cents", "_dia"])
-    keep = ["_row", "id_pedido", "valor_pagamento", "data_processamento", "candidato", "data_criacao", "total"]
-    candidates = by_id.select(*keep).unionByName(by_amount.select(*keep))
-    id_sim = 1 - F.levenshtein(F.lower(strip_ws(F.col("id_pedido"))), F.lower(F.col("candidato"))) / F.greatest(
-        F.length(F.col("candidato")), F.lit(1)
+    result = with_id.join(by_amount, "_row", "left")
+    suggestion = F.coalesce(F.col("_by_id"), F.col("_by_amount"))
+    motivo = F.when(F.col("_by_id").isNotNull(), F.lit("id")).when(F.col("_by_amount").isNotNull(), F.lit("valor_data"))
+    similarity = 1 - F.levenshtein(F.col("id_pedido"), suggestion) / F.greatest(
+        F.length(F.col("id_pedido")), F.length(suggestion), F.lit(1)
     )
-    amount = F.when(F.abs(F.col("valor_pagamento") - F.col("total")) <= 0.01, 1.0).otherwise(0.0)
-    gap_days = F.abs(F.unix_micros("data_processamento") - F.unix_micros("data_criacao")) / F.lit(86_400_000_000.0)
-    closeness = F.coalesce(F.exp(-gap_days / F.lit(float(max_days))), F.lit(0.0))
-    scored = candidates.withColumn("pontuacao", 2 * id_sim + amount + closeness)
-    best = scored.groupBy("_row").agg(F.max(F.struct("pontuacao", "candidato")).alias("b"))
-    matched = orphans.join(best, "_row", "left")
-    return matched.select(
+    return result.select(
         *PAYMENT_COLUMNS,
         "copias",
-        F.col("b.candidato").alias("id_pedido_sugerido"),
-        F.col("b.pontuacao").alias("pontuacao"),
+        suggestion.alias("id_pedido_sugerido"),
+        motivo.alias("motivo"),
+        similarity.alias("similaridade"),
     )

@@ -61,8 +61,13 @@ def test_orphans_find_their_order(spark):
         ],
         PAYMENTS,
     )
-    got = {r.id_pedido: r.id_pedido_sugerido for r in M.match_orphan_payments(payments, orders).collect()}
-    assert got == {"ABC-123": "abc-123", "abc-123 ": "abc-123", "nope-000": "zzz-999", "nothing": None}
+    got = {r.id_pedido: (r.id_pedido_sugerido, r.motivo) for r in M.match_orphan_payments(payments, orders).collect()}
+    assert got == {
+        "ABC-123": ("abc-123", "id"),
+        "abc-123 ": ("abc-123", "id"),
+        "nope-000": ("zzz-999", "valor_data"),
+        "nothing": (None, None),
+    }
 
 
 def test_method_normalization(spark):
@@ -79,3 +84,24 @@ def test_method_normalization(spark):
         "CARTEIRA-DIGITAL": "carteira_digital",
         "cheque": None,
     }
+
+
+def test_latest_before_matches_brute_force(spark):
+    import random
+
+    from orderlens.operators.asof import latest_before
+
+    rng = random.Random(3)
+    base = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    events = [(rng.choice([1, 1, 1, 2, 3]), base + dt.timedelta(minutes=rng.randint(0, 20000)), f"o{i}") for i in range(300)]
+    probes = [(rng.choice([1, 2, 3, 4]), base + dt.timedelta(minutes=rng.randint(0, 20000)), i) for i in range(200)]
+    e = spark.createDataFrame(events, "k long, t timestamp, v string")
+    p = spark.createDataFrame(probes, "k long, t timestamp, pid long")
+    got = {r.pid: (r.asof_time, r.asof_value) for r in latest_before(p, e, ["k"], "t", "v", 60 * 60 * 1_000_000).collect()}
+    assert len(got) == len(probes)
+    for k, t, pid in probes:
+        earlier = [(et, ev) for ek, et, ev in events if ek == k and et <= t]
+        want = max(earlier) if earlier else (None, None)
+        g = got[pid]
+        g = (g[0].replace(tzinfo=dt.timezone.utc) if g[0] else None, g[1])
+        assert g == want
