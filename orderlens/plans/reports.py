@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import report as R
+from orderlens.operators.orders import corrected_state
+from orderlens.operators.payments import canonical_method
 from orderlens.sources import tables
 from orderlens.sources.files import write_parquet
 from orderlens.storage import new_output_dir
@@ -173,3 +175,18 @@ def sink_parquet_overwrite(spark: SparkSession, data_dir: str, output_path: str
     write_parquet(orders.limit(0), path)
     write_parquet(orders, path)
     return spark.read.parquet(path)
+
+
+def declined_report_normalized(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """The report with clean grouping values, sorted like the report.
+
+    ``UF`` is the state trimmed and upper-cased when that gives a valid code (else
+    NULL) and ``forma_pagamento`` the canonical method when the spelling maps to
+    one (else the stored spelling), so 'sp ' and 'SP', or 'PIX' and 'pix', fall in
+    one group. Rows and their multiplicity are those of the report.
+    """
+    payments = tables.payments(spark, data_dir).withColumn(
+        "forma_pagamento", F.coalesce(canonical_method(), F.col("forma_pagamento"))
+    )
+    orders = tables.orders(spark, data_dir).withColumn("uf", corrected_state())
+    return R.build_report(payments, orders, year)

@@ -109,3 +109,13 @@ def test_empty_report_keeps_schema(spark, sf_small, tmp_path):
     df = reports.declined_payments_report(spark, sf_small, year=1990, output_path=out)
     assert df.count() == 0
     assert spark.read.parquet(out).columns == ["id_pedido", "UF", "forma_pagamento", "VALOR_UNITARIO", "DATA_CRIACAO"]
+
+
+def test_normalized_report_keeps_rows(spark, odd_dir):
+    plain = reports.declined_payments_report(spark, odd_dir)
+    clean = reports.declined_report_normalized(spark, odd_dir)
+    assert clean.count() == plain.count()
+    states = {r.UF for r in clean.select("UF").distinct().collect()}
+    assert all(s is None or (len(s) == 2 and s.isupper()) for s in states)
+    keys = [(r.UF is not None, r.UF) for r in clean.collect()]
+    assert keys == sorted(keys)
