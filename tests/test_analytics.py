@@ -1,6 +1,6 @@
 import pytest
 
-from orderlens.operators import orders as O, payments as P, sequences as S, sketches as K
+from orderlens.operators import orders as O, payments as P, sequences as S
 from orderlens.plans import analytics as A
 from tests.oracle import assert_same_multiset
 

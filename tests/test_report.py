@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlens.operators import report as R
 from orderlens.plans import reports
