@@ -127,6 +127,13 @@ def price_quantity_anomalies(orders: DataFrame) -> DataFrame:
     )
 
 
+PRODUCT_NAME_NORMALIZATION_SQL = """
+SELECT produto, upper(regexp_replace(trim(produto), '\\s+', ' ', 'g')) AS produto_normalizado, COUNT(*) AS linhas
+FROM pedidos WHERE produto IS NOT NULL
+GROUP BY produto
+"""
+
+
 def product_name_normalization(orders: DataFrame) -> DataFrame:
     """Each raw product name, its canonical spelling, and the order rows behind it."""
     counts = orders.where(F.col("produto").isNotNull()).groupBy("produto").agg(F.count(F.lit(1)).alias("linhas"))

@@ -196,6 +196,17 @@ def incremental_report(
     return spark.read.schema(schema).parquet(output_path)
 
 
+# Equivalent SQL (DuckDB dialect): the union of all day slices once every day ran.
+DECLINED_REPORT_INCREMENTAL_SQL = """
+SELECT p.id_pedido, o.uf AS UF, p.forma_pagamento, o.valor_unitario AS VALOR_UNITARIO,
+       o.data_criacao AS DATA_CRIACAO, CAST(p.data_processamento AT TIME ZONE 'UTC' AS DATE) AS dia
+FROM pagamentos p JOIN pedidos o ON o.id_pedido = p.id_pedido
+WHERE p.status = false AND p.avaliacao_fraude.fraude = false AND p.data_processamento IS NOT NULL
+  AND o.data_criacao >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+  AND o.data_criacao <  TIMESTAMPTZ '2026-01-01 00:00:00+00'
+"""
+
+
 def declined_report_incremental(
     spark: SparkSession, data_dir: str, year: int = 2025, output_path: str | None = None
 ) -> DataFrame:

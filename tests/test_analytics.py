@@ -23,6 +23,7 @@ CASES = [
     (A.cross_year_payments, P.CROSS_YEAR_PAYMENTS_SQL),
     (A.payment_time_anomalies, P.PAYMENT_TIME_ANOMALIES_SQL),
     (A.orders_dedup, O.ORDERS_DEDUP_SQL),
+    (A.product_name_normalization, O.PRODUCT_NAME_NORMALIZATION_SQL),
     (A.conflicting_orders, O.CONFLICTING_ORDERS_SQL),
     (A.invalid_state_codes, O.INVALID_STATE_CODES_SQL),
     (A.price_quantity_anomalies, O.PRICE_QUANTITY_ANOMALIES_SQL),

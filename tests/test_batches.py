@@ -10,14 +10,7 @@ from orderlens.plans import ingest as I
 from orderlens.sources import tables
 from tests.oracle import assert_same_multiset, norm_rows
 
-INCREMENTAL_SQL = """
-SELECT p.id_pedido, o.uf AS UF, p.forma_pagamento, o.valor_unitario AS VALOR_UNITARIO,
-       o.data_criacao AS DATA_CRIACAO, CAST(p.data_processamento AT TIME ZONE 'UTC' AS DATE) AS dia
-FROM pagamentos p JOIN pedidos o ON o.id_pedido = p.id_pedido
-WHERE p.status = false AND p.avaliacao_fraude.fraude = false AND p.data_processamento IS NOT NULL
-  AND o.data_criacao >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
-  AND o.data_criacao <  TIMESTAMPTZ '2026-01-01 00:00:00+00'
-"""
+INCREMENTAL_SQL = B.DECLINED_REPORT_INCREMENTAL_SQL
 
 
 def test_incremental_report_resumes_and_reruns(spark, odd_dir, tmp_path):
