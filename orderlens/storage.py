@@ -15,11 +15,18 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, read from the session."""
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions that expose no SparkContext (Spark Connect)
+        sc = None
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if sc is not None:
+        root = sc.getCheckpointDir() or root
     if not root:
         root = tempfile.mkdtemp(prefix="orderlens-")
-        sc.setCheckpointDir(root)
+        if sc is not None:
+            sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
