@@ -26,35 +26,64 @@ def latest_before(
     time: str,
     value: str,
     width_micros: int,
+    spread: int = 1024,
 ) -> DataFrame:
-    """Add ``asof_time`` and ``asof_value`` to each probe row.
+    """Add ``asof_time`` and ``asof_value`` to every probe row.
 
     They are the ``time`` and ``value`` of the latest ``events`` row with the same
-    keys and ``time`` at or before the probe's (ties on time: the greatest value).
-    ``probes`` and ``events`` must both hold ``keys`` and ``time``; keys and times
-    must be non-NULL to match. Probe rows are returned whole, once each.
+    keys and ``time`` at or before the probe's (ties on time: the greatest value),
+    or NULL. Every probe row comes back exactly once; a probe with a NULL key or
+    time gets NULLs, and such probes are spread over ``spread`` buckets by a hash
+    of the row rather than gathered in one task.
     """
     probe_cols = probes.columns
+    ok = F.col(time).isNotNull()
+    for k in keys:
+        ok = ok & F.col(k).isNotNull()
+    unkeyed_bucket = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in probe_cols]), F.lit(spread))
     p = probes.select(
-        *keys, F.col(time).alias("_t"), F.lit(1).alias("_kind"), F.struct(*probe_cols).alias("_probe"),
+        *keys,
+        F.col(time).alias("_t"),
+        F.lit(1).alias("_kind"),
+        F.struct(*probe_cols).alias("_probe"),
         F.lit(None).cast(events.schema[value].dataType).alias("_v"),
+        F.when(ok, _bucket(F.col(time), width_micros)).otherwise(unkeyed_bucket).alias("_b"),
     )
-    e = events.where(F.col(time).isNotNull()).select(
-        *keys, F.col(time).alias("_t"), F.lit(0).alias("_kind"),
-        F.lit(None).cast(p.schema["_probe"].dataType).alias("_probe"), F.col(value).alias("_v"),
+    e_ok = F.col(time).isNotNull()
+    for k in keys:
+        e_ok = e_ok & F.col(k).isNotNull()
+    e = events.where(e_ok).select(
+        *keys,
+        F.col(time).alias("_t"),
+        F.lit(0).alias("_kind"),
+        F.lit(None).cast(p.schema["_probe"].dataType).alias("_probe"),
+        F.col(value).alias("_v"),
+        _bucket(F.col(time), width_micros).alias("_b"),
     )
-    rows = p.unionByName(e).withColumn("_b", _bucket(F.col("_t"), width_micros))
+    rows = p.unionByName(e)
     event = F.when(F.col("_kind") == 0, F.struct(F.col("_t").alias("t"), F.col("_v").alias("v")))
     # Events sort before probes at equal time, so "at or before" includes ties.
     inside = Window.partitionBy(*keys, "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("_in", F.max(event).over(inside))
     per_bucket = rows.groupBy(*keys, "_b").agg(F.max(event).alias("_last"))
     earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(*keys, "_b", F.max("_last").over(earlier).alias("_before"))
-    found = rows.where(F.col("_kind") == 1).join(per_bucket, [*keys, "_b"], "inner")
-    best = F.coalesce(F.col("_in"), F.col("_before"))
+    per_bucket = per_bucket.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_b").alias("_kb"), F.max("_last").over(earlier).alias("_before"))
+    probe_rows = rows.where(F.col("_kind") == 1)
+    cond = probe_rows["_b"] == per_bucket["_kb"]
+    for k in keys:
+        cond = cond & probe_rows[k].eqNullSafe(per_bucket[f"_k_{k}"])
+    found = probe_rows.join(per_bucket, cond, "inner")
+    best = F.when(ok_of(found, keys), F.coalesce(F.col("_in"), F.col("_before")))
     return found.select(
         *[F.col(f"_probe.{c}").alias(c) for c in probe_cols],
         best["t"].alias("asof_time"),
         best["v"].alias("asof_value"),
     )
+
+
+def ok_of(df: DataFrame, keys: list[str]):
+    """Probe rows that had a key and a time."""
+    ok = F.col("_t").isNotNull()
+    for k in keys:
+        ok = ok & df[k].isNotNull()
+    return ok

@@ -112,8 +112,6 @@ def match_orphan_payments(payments: DataFrame, orders: DataFrame, max_days: int
         .join(known, "id_pedido", "left_anti")
         .groupBy(*PAYMENT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copias"))
-        # An exact, NULL-safe key for each distinct orphan row.
-        .withColumn("_row", F.to_json(F.struct(*PAYMENT_COLUMNS)))
     )
     o = (
         orders.where(F.col("id_pedido").isNotNull())
@@ -124,21 +122,19 @@ def match_orphan_payments(payments: DataFrame, orders: DataFrame, max_days: int
     by_norm = o.groupBy(F.lower(strip_ws(F.col("id_pedido"))).alias("_norm")).agg(F.min("id_pedido").alias("_by_id"))
     with_id = orphans.join(by_norm, F.lower(strip_ws(orphans["id_pedido"])) == by_norm["_norm"], "left").drop("_norm")
 
-    probes = with_id.where(F.col("_by_id").isNull() & F.col("data_processamento").isNotNull() & F.col("valor_pagamento").isNotNull())
-    probes = probes.withColumn("_cents", F.round(F.col("valor_pagamento") * 100).cast("long"))
+    # Every orphan row goes through the as-of lookup once; rows without an amount
+    # or time simply find nothing, and an id match takes precedence.
+    probes = with_id.withColumn("_cents", F.round(F.col("valor_pagamento") * 100).cast("long"))
     events = o.where(F.col("total").isNotNull()).select(
         F.round(F.col("total") * 100).cast("long").alias("_cents"),
         F.col("data_criacao").alias("data_processamento"),
-        "id_pedido",
-    ).withColumnRenamed("id_pedido", "_order")
-    looked_up = latest_before(probes, events, ["_cents"], "data_processamento", "_order", MICROS_PER_DAY)
-    within = (F.unix_micros("data_processamento") - F.unix_micros("asof_time")) <= F.lit(max_days * MICROS_PER_DAY)
-    by_amount = looked_up.select(
-        "_row", F.when(within, F.col("asof_value")).alias("_by_amount")
+        F.col("id_pedido").alias("_order"),
     )
-    result = with_id.join(by_amount, "_row", "left")
-    suggestion = F.coalesce(F.col("_by_id"), F.col("_by_amount"))
-    motivo = F.when(F.col("_by_id").isNotNull(), F.lit("id")).when(F.col("_by_amount").isNotNull(), F.lit("valor_data"))
+    result = latest_before(probes, events, ["_cents"], "data_processamento", "_order", MICROS_PER_DAY)
+    within = (F.unix_micros("data_processamento") - F.unix_micros("asof_time")) <= F.lit(max_days * MICROS_PER_DAY)
+    by_amount = F.when(within, F.col("asof_value"))
+    suggestion = F.coalesce(F.col("_by_id"), by_amount)
+    motivo = F.when(F.col("_by_id").isNotNull(), F.lit("id")).when(by_amount.isNotNull(), F.lit("valor_data"))
     similarity = 1 - F.levenshtein(F.col("id_pedido"), suggestion) / F.greatest(
         F.length(F.col("id_pedido")), F.length(suggestion), F.lit(1)
     )

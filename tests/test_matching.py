@@ -95,12 +95,14 @@ def test_latest_before_matches_brute_force(spark):
     base = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     events = [(rng.choice([1, 1, 1, 2, 3]), base + dt.timedelta(minutes=rng.randint(0, 20000)), f"o{i}") for i in range(300)]
     probes = [(rng.choice([1, 2, 3, 4]), base + dt.timedelta(minutes=rng.randint(0, 20000)), i) for i in range(200)]
+    # Probes without a key or a time come back with no match.
+    probes += [(None, base + dt.timedelta(minutes=5), 1000), (1, None, 1001), (None, None, 1002)]
     e = spark.createDataFrame(events, "k long, t timestamp, v string")
     p = spark.createDataFrame(probes, "k long, t timestamp, pid long")
     got = {r.pid: (r.asof_time, r.asof_value) for r in latest_before(p, e, ["k"], "t", "v", 60 * 60 * 1_000_000).collect()}
     assert len(got) == len(probes)
     for k, t, pid in probes:
-        earlier = [(et, ev) for ek, et, ev in events if ek == k and et <= t]
+        earlier = [(et, ev) for ek, et, ev in events if k is not None and t is not None and ek == k and et <= t]
         want = max(earlier) if earlier else (None, None)
         g = got[pid]
         g = (g[0].replace(tzinfo=dt.timezone.utc) if g[0] else None, g[1])
