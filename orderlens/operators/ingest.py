@@ -35,12 +35,19 @@ QUARANTINE_COLUMNS = ["arquivo", "linha", "texto", "motivo"]
 def parse_iso_timestamp(text: Column) -> Column:
     """ISO-8601 date or date-time text as a timestamp; no offset means UTC.
 
-    NULL unless the whole text has the ISO shape and names a real instant.
+    NULL unless the whole text has the ISO shape and names a real instant. Times
+    without seconds get ``:00`` and a missing offset becomes ``Z`` before parsing,
+    so the session time zone plays no part.
     """
-    with_zone = F.when(text.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$") & text.contains(":"), text).otherwise(
-        F.concat(text, F.when(text.contains(":") | text.contains("T") | text.contains(" "), F.lit("Z")).otherwise(F.lit(" 00:00:00Z")))
+    with_seconds = F.regexp_replace(text, r"([T ][0-9]{2}:[0-9]{2})(?=$|Z|[+-])", "$1:00")
+    has_time = text.contains(":")
+    has_zone = has_time & text.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
+    full = (
+        F.when(~has_time, F.concat(text, F.lit(" 00:00:00Z")))
+        .when(has_zone, with_seconds)
+        .otherwise(F.concat(with_seconds, F.lit("Z")))
     )
-    return F.when(text.rlike(ISO_TIMESTAMP), F.try_to_timestamp(with_zone))
+    return F.when(text.rlike(ISO_TIMESTAMP), F.try_to_timestamp(full))
 
 
 def _cells(texto: Column) -> Column:

@@ -1,8 +1,10 @@
+import datetime as dt
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlens.operators import lines as L
-from orderlens.operators.ingest import validate_order_lines
+from orderlens.operators.ingest import parse_iso_timestamp, validate_order_lines
 from orderlens.operators import report as R
 from orderlens.operators import sequences as S
 from orderlens.plans import batches as B
@@ -107,3 +109,29 @@ def test_validation_rules_on_made_up_lines(spark):
 def test_report_carry_keeps_payment_columns(spark, sf_small):
     rows = R.report_rows(tables.payments(spark, sf_small), tables.orders(spark, sf_small), carry=("data_processamento",))
     assert rows.columns[-1] == "data_processamento"
+
+
+def test_iso_timestamp_parser(spark):
+    utc = dt.timezone.utc
+    cases = {
+        "2025-01-02T03:04:05": dt.datetime(2025, 1, 2, 3, 4, 5, tzinfo=utc),
+        "2025-01-02 03:04:05": dt.datetime(2025, 1, 2, 3, 4, 5, tzinfo=utc),
+        "2025-01-02T03:04:05.25": dt.datetime(2025, 1, 2, 3, 4, 5, 250000, tzinfo=utc),
+        "2025-01-02T03:04:05Z": dt.datetime(2025, 1, 2, 3, 4, 5, tzinfo=utc),
+        "2025-01-02T03:04:05+02:00": dt.datetime(2025, 1, 2, 1, 4, 5, tzinfo=utc),
+        "2025-01-02T03:04:05-03": dt.datetime(2025, 1, 2, 6, 4, 5, tzinfo=utc),
+        "2025-01-02T03:04": dt.datetime(2025, 1, 2, 3, 4, tzinfo=utc),
+        "2025-01-02": dt.datetime(2025, 1, 2, tzinfo=utc),
+        "2025-02-30": None,
+        "2025-13-01": None,
+        "2025-01-02T25:00:00": None,
+        "02/01/2025": None,
+        "2025-1-2": None,
+        "2025-01-02T03": None,
+        "": None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "s string")
+    got = {r.s: r.t for r in df.select("s", F.unix_micros(parse_iso_timestamp(F.col("s"))).alias("t")).collect()}
+    for text, want in cases.items():
+        expected = None if want is None else int(want.timestamp() * 1_000_000)
+        assert got[text] == expected, text
