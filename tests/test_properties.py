@@ -79,3 +79,51 @@ def test_status_history_matches_brute_force(spark, payments):
         for r in S.payment_status_history(p).collect()
     )
     assert got == _history_brute(payments)
+
+
+minutes = st.integers(0, 200).map(lambda m: BASE + dt.timedelta(minutes=m))
+burst_payment = st.tuples(st.sampled_from(["a", "b", None]), st.just("pix"), st.just(1.0), flags, st.one_of(st.none(), minutes), st.none())
+
+
+def _bursts_brute(payments, threshold):
+    rows = [p for p in payments if p[0] is not None and p[4] is not None]
+    out = {}
+    for key in {p[0] for p in rows}:
+        ts = [p[4] for p in rows if p[0] == key]
+        counts = [(sum(1 for s in ts if r <= s < r + dt.timedelta(hours=1)), r) for r in ts]
+        peak = max(c for c, _ in counts)
+        if peak >= threshold:
+            out[key] = (peak, min(r for c, r in counts if c == peak), len(ts))
+    return out
+
+
+@SETTINGS
+@given(st.lists(burst_payment, max_size=25))
+def test_retry_bursts_match_brute_force(spark, payments):
+    p = spark.createDataFrame(payments, PAYMENTS)
+    got = {r.id_pedido: (r.pico, r.inicio.replace(tzinfo=UTC), r.tentativas) for r in S.retry_bursts(p, threshold=3).collect()}
+    assert got == _bursts_brute(payments, 3)
+
+
+def _after_decline_brute(payments):
+    rows = {p for p in payments if p[0] is not None and p[3] is not None and p[4] is not None}
+    out = Counter()
+    for d in rows:
+        if d[3] is not False:
+            continue
+        later = [n[4] for n in rows if n[0] == d[0] and n[4] > d[4]]
+        if not later:
+            continue
+        first = min(later)
+        for n in rows:
+            if n[0] == d[0] and n[4] == first:
+                out[(d[1], n[1], n[3])] += 1
+    return out
+
+
+@SETTINGS
+@given(st.lists(payment, max_size=16))
+def test_method_after_decline_matches_brute_force(spark, payments):
+    p = spark.createDataFrame(payments, PAYMENTS)
+    got = Counter({(r.forma_recusada, r.forma_seguinte, r.status_seguinte): r.pares for r in S.method_after_decline(p).collect()})
+    assert got == _after_decline_brute(payments)
