@@ -73,7 +73,7 @@ def latest_before(
     for k in keys:
         cond = cond & probe_rows[k].eqNullSafe(per_bucket[f"_k_{k}"])
     found = probe_rows.join(per_bucket, cond, "inner")
-    best = F.when(ok_of(found, keys), F.coalesce(F.col("_in"), F.col("_before")))
+    best = F.when(_had_key(found, keys), F.coalesce(F.col("_in"), F.col("_before")))
     return found.select(
         *[F.col(f"_probe.{c}").alias(c) for c in probe_cols],
         best["t"].alias("asof_time"),
@@ -81,7 +81,7 @@ def latest_before(
     )
 
 
-def ok_of(df: DataFrame, keys: list[str]):
+def _had_key(df: DataFrame, keys: list[str]):
     """Probe rows that had a key and a time."""
     ok = F.col("_t").isNotNull()
     for k in keys:

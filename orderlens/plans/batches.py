@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -29,11 +30,15 @@ from orderlens.storage import new_output_dir
 _LOG_SCHEMA = StructType([StructField("versao", LongType(), False), StructField("lote", StringType(), False)])
 
 
+def _missing(err: AnalysisException) -> bool:
+    return err.getCondition() == "PATH_NOT_FOUND"
+
+
 def _log(spark: SparkSession, table_path: str) -> DataFrame | None:
     try:
         return spark.read.schema(_LOG_SCHEMA).json(f"{table_path}/_log")
-    except Exception as err:  # a table that was never written has no log yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except AnalysisException as err:
+        if _missing(err):  # a table that was never written has no log yet
             return None
         raise
 
@@ -170,8 +175,8 @@ def incremental_report(
         try:
             finished = spark.read.schema(_DAYS_SCHEMA).json(f"{output_path}/_progress")
             present = present.join(finished, "dia", "left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        except AnalysisException as err:
+            if not _missing(err):  # the first run has no progress log yet
                 raise
         days = [r.dia for r in present.collect()]
     if days:
