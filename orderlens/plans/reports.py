@@ -169,10 +169,10 @@ def report_top_n(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def sink_parquet_overwrite(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Write the orders table twice to one path; only the second write remains."""
+    """Write the 2025 orders, then all orders, to one path; only the second write remains."""
     path = output_path or new_output_dir(spark, "sink")
     orders = tables.orders(spark, data_dir)
-    write_parquet(orders.limit(0), path)
+    write_parquet(R.created_in_year(orders, 2025), path)
     write_parquet(orders, path)
     return spark.read.parquet(path)
 
