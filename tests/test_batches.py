@@ -4,7 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlens.operators import lines as L
-from orderlens.operators.ingest import parse_iso_timestamp, validate_order_lines
+from orderlens.operators.ingest import parse_iso_timestamp, validate_order_lines, validate_payment_lines
 from orderlens.operators import report as R
 from orderlens.operators import sequences as S
 from orderlens.plans import batches as B
@@ -135,3 +135,32 @@ def test_iso_timestamp_parser(spark):
     for text, want in cases.items():
         expected = None if want is None else int(want.timestamp() * 1_000_000)
         assert got[text] == expected, text
+
+
+def test_payment_validation_rules_on_made_up_lines(spark):
+    # Made-up payment lines for the test: valid objects and arrays, and one of each defect.
+    ok = '{"id_pedido":"p1","forma_pagamento":"pix","valor_pagamento":10,"status":true,"data_processamento":"2025-01-02 03:04:05","avaliacao_fraude":{"fraude":false,"score":0.5},"canal":"app"}'
+    rows = [
+        ("a.json.gz", 1, ok),
+        ("a.json.gz", 2, '[{"id_pedido":"p2"},{"id_pedido":"p3","status":null}]'),
+        ("a.json.gz", 3, '{"id_pedido":"p4","status":"true"}'),
+        ("a.json.gz", 4, '{"id_pedido":"p5","valor_pagamento":"10,5"}'),
+        ("a.json.gz", 5, '{"id_pedido":"p6","data_processamento":"02/01/2025"}'),
+        ("a.json.gz", 6, '{"id_pedido":""}'),
+        ("a.json.gz", 7, '{"id_pedido":7}'),
+        ("a.json.gz", 8, '{"id_pedido":"p8"} trailing'),
+        ("a.json.gz", 9, '{"id_pedido":"p9","avaliacao_fraude":{"fraude":"no"}}'),
+        ("a.json.gz", 10, '[{"id_pedido":"p10"}, 3]'),
+        ("a.json.gz", 11, "   "),
+        ("a.json.gz", 12, '{"id_pedido":"p12","Status":"x"}'),
+    ]
+    lines = spark.createDataFrame(rows, "arquivo string, linha long, texto string")
+    valid, quarantine = validate_payment_lines(lines)
+    got = {(r.linha, r.posicao): r for r in valid.collect()}
+    assert set(got) == {(1, 0), (2, 0), (2, 1), (12, 0)}
+    assert got[(1, 0)].data_processamento == dt.datetime(2025, 1, 2, 3, 4, 5)
+    assert got[(2, 1)].id_pedido == "p3" and got[(12, 0)].status is None
+    reasons = {r.linha: r.motivo for r in quarantine.collect()}
+    assert set(reasons) == {3, 4, 5, 6, 7, 8, 9, 10}
+    assert reasons[3] == "status_invalido" and reasons[4] == "valor_pagamento_invalido"
+    assert reasons[7] == "id_pedido_invalido" and reasons[8] == "json_invalido"

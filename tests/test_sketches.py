@@ -77,6 +77,8 @@ def test_unknown_keys_on_made_up_lines(spark):
         ("p.json.gz", 3, '{"id_pedido":"d","canal":'),
         ("p.json.gz", 4, ""),
         ("p.json.gz", 5, '{"id_pedido":"e","canal":"app","canal":"app"}'),
+        ("p.json.gz", 6, '{"id_pedido":"f","canal":"app"} trailing'),
+        ("p.json.gz", 7, '[{"id_pedido":"g","canal":"app"}, 3]'),
         ("x.txt", 1, '{"other":1}'),
     ]
     lines = spark.createDataFrame(rows, "arquivo string, linha long, texto string")
