@@ -123,6 +123,19 @@ def upsert_orders_from_lines(
 _PERIODS = {"day": utc_date, "month": utc_month_start, "year": utc_year}
 
 
+def _period_bounds(name: str, period: str) -> tuple[datetime, datetime]:
+    """UTC start and end instants of a batch named by its day, month start or year."""
+    if period == "year":
+        y = int(name)
+        return datetime(y, 1, 1, tzinfo=timezone.utc), datetime(y + 1, 1, 1, tzinfo=timezone.utc)
+    first = date.fromisoformat(name)
+    start = datetime(first.year, first.month, first.day, tzinfo=timezone.utc)
+    if period == "day":
+        return start, start + timedelta(days=1)
+    nxt = date(first.year + (first.month == 12), first.month % 12 + 1, 1)
+    return start, datetime(nxt.year, nxt.month, nxt.day, tzinfo=timezone.utc)
+
+
 def upsert_payment_state(spark: SparkSession, payments: DataFrame, table_path: str, period: str = "month") -> DataFrame:
     """Merge payment attempts into the current payment state of each order, one period per batch.
 
@@ -139,7 +152,18 @@ def upsert_payment_state(spark: SparkSession, payments: DataFrame, table_path: s
         partial = payment_state_partials(batch)
         return partial if state is None else merge_payment_state(state, partial)
 
-    batches = ((n, (lambda n=n: tagged.where(F.col("_lote") == n).drop("_lote"))) for n in names)
+    def rows(name: str) -> DataFrame:
+        # The period's time range reaches the scan as pushed filters; the tag keeps
+        # the batch exact.
+        ts = F.col("data_processamento")
+        if name == "sem_data":
+            in_range = ts.isNull()
+        else:
+            start, end = _period_bounds(name, period)
+            in_range = (ts >= F.lit(start)) & (ts < F.lit(end))
+        return tagged.where(in_range & (F.col("_lote") == name)).drop("_lote")
+
+    batches = ((n, (lambda n=n: rows(n))) for n in names)
     latest = merge_batches(spark, table_path, batches, merge)
     return finish_payment_state(spark.read.parquet(latest))
 

@@ -164,3 +164,10 @@ def test_payment_validation_rules_on_made_up_lines(spark):
     assert set(reasons) == {3, 4, 5, 6, 7, 8, 9, 10}
     assert reasons[3] == "status_invalido" and reasons[4] == "valor_pagamento_invalido"
     assert reasons[7] == "id_pedido_invalido" and reasons[8] == "json_invalido"
+
+
+def test_period_bounds():
+    utc = dt.timezone.utc
+    assert B._period_bounds("2025", "year") == (dt.datetime(2025, 1, 1, tzinfo=utc), dt.datetime(2026, 1, 1, tzinfo=utc))
+    assert B._period_bounds("2025-12-01", "month") == (dt.datetime(2025, 12, 1, tzinfo=utc), dt.datetime(2026, 1, 1, tzinfo=utc))
+    assert B._period_bounds("2024-02-29", "day") == (dt.datetime(2024, 2, 29, tzinfo=utc), dt.datetime(2024, 3, 1, tzinfo=utc))
