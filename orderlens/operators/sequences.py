@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from orderlens.functions.utc import MICROS_PER_DAY, MICROS_PER_HOUR, micros
 from orderlens.operators.ordered import neighbours
 
-# Bucket widths for splitting one key's timeline: a minute for payment attempts
-# (a retry storm is dense in time), a day for a customer's orders.
-ATTEMPT_BUCKET = 60 * 1_000_000
-ORDER_BUCKET = MICROS_PER_DAY
+# Bucket widths for splitting one key's timeline. A bucket's rows go to one task
+# and a key's buckets form one summary partition, so the width balances the two:
+# a second for payment attempts (a retry storm can pack a huge share of all rows
+# into one hour, while a month has only 2.6 million seconds), an hour for a
+# customer's orders (a few years hold about 30 thousand hours).
+ATTEMPT_BUCKET = 1_000_000
+ORDER_BUCKET = MICROS_PER_HOUR
 
 CURRENT_PAYMENT_STATE_SQL = """
 WITH r AS (SELECT id_pedido, data_processamento,
