@@ -35,10 +35,12 @@ def ingest_payment_lines(spark: SparkSession, lines: DataFrame, output_path: str
 
 
 def orders_ingest_validated(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Validate the order CSV lines of a table folder; write loaded rows and the quarantine."""
     path = output_path or new_output_dir(spark, "orders_ingest")
     return ingest_order_lines(spark, tables.order_lines(spark, data_dir), path)
 
 
 def payments_ingest_validated(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Validate the payment JSON lines of a table folder; write loaded rows and the quarantine."""
     path = output_path or new_output_dir(spark, "payments_ingest")
     return ingest_payment_lines(spark, tables.payment_lines(spark, data_dir), path)

@@ -11,6 +11,7 @@ from orderlens.storage import new_output_dir
 
 
 def fraud_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Isotonic map from each distinct fraud score to the observed fraud rate."""
     return M.fraud_score_calibration(tables.payments(spark, data_dir))
 
 
