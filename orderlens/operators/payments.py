@@ -242,7 +242,7 @@ def orphan_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """
     known = orders.where(F.col("id_pedido").isNotNull()).select("id_pedido").distinct()
     orphans = payments.where(F.col("id_pedido").isNotNull()).join(known, "id_pedido", "left_anti")
-    near = orders.where(F.col("id_pedido").isNotNull()).select(normalized_id().alias("_norm")).distinct()
+    near = known.select(normalized_id().alias("_norm")).distinct()
     flagged = orphans.join(
         near.withColumn("quase", F.lit(True)), on=normalized_id() == F.col("_norm"), how="left"
     )
