@@ -190,10 +190,12 @@ def incremental_report(
     Without ``days``, every day present in ``payments`` that the progress log
     does not list yet is run; with ``days``, exactly those days are (re)run.
     Each run writes with dynamic partition overwrite, so it replaces only its own
-    days' slices, then records them in ``_progress``. Payments without a time
-    belong to no day and are never reported.
+    days' slices, then records them in ``_progress``. When days are rerun on
+    request, a day whose new slice is empty gets an empty slice in place of its
+    old one. Payments without a time belong to no day and are never reported.
     """
     dia = utc_date("data_processamento")
+    rerun = days is not None
     if days is None:
         present = payments.where(F.col("data_processamento").isNotNull()).select(dia.alias("dia")).distinct()
         try:
@@ -218,6 +220,13 @@ def incremental_report(
             .partitionBy("dia")
             .parquet(output_path)
         )
+        if rerun:
+            # Only a rerun can leave an earlier slice behind: days that now give no
+            # rows get an empty slice (schema only) instead.
+            filled = {r.dia for r in rows.select("dia").distinct().collect()}
+            empty = spark.createDataFrame([], REPORT_SCHEMA)
+            for day in sorted(set(days) - filled):
+                empty.write.mode("overwrite").parquet(f"{output_path}/dia={day.isoformat()}")
         spark.createDataFrame([(d,) for d in days], _DAYS_SCHEMA).coalesce(1).write.mode("append").json(
             f"{output_path}/_progress"
         )

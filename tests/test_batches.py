@@ -171,3 +171,17 @@ def test_period_bounds():
     assert B._period_bounds("2025", "year") == (dt.datetime(2025, 1, 1, tzinfo=utc), dt.datetime(2026, 1, 1, tzinfo=utc))
     assert B._period_bounds("2025-12-01", "month") == (dt.datetime(2025, 12, 1, tzinfo=utc), dt.datetime(2026, 1, 1, tzinfo=utc))
     assert B._period_bounds("2024-02-29", "day") == (dt.datetime(2024, 2, 29, tzinfo=utc), dt.datetime(2024, 3, 1, tzinfo=utc))
+
+
+def test_rerun_with_emptied_day_clears_its_slice(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "inc_empty")
+    payments = tables.payments(spark, odd_dir)
+    orders = tables.orders(spark, odd_dir)
+    B.incremental_report(spark, payments, orders, out)
+    per_day = {r.dia: r["count"] for r in spark.read.parquet(out).groupBy("dia").count().collect()}
+    day = max(per_day, key=per_day.get)
+    # The day's payments disappear upstream; rerunning that day leaves it empty.
+    gone = payments.where(F.to_date("data_processamento") != F.lit(day))
+    again = B.incremental_report(spark, gone, orders, out, days=[day])
+    assert again.where(F.col("dia") == F.lit(day)).count() == 0
+    assert again.count() == sum(per_day.values()) - per_day[day]
