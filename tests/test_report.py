@@ -3,9 +3,9 @@ import datetime as dt
 import pytest
 
 from orderlens.operators import report as R
-from orderlens.plans import reports
+from orderlens.plans import analytics, reports
 from orderlens.sources import tables
-from tests.oracle import assert_same_multiset, assert_same_sequence, plan_text
+from tests.oracle import assert_same_multiset, assert_same_sequence, duck_rows, plan_text
 
 
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
@@ -118,3 +118,17 @@ def test_normalized_report_keeps_rows(spark, odd_dir):
     assert all(s is None or (len(s) == 2 and s.isupper()) for s in states)
     keys = [(r.UF is not None, r.UF) for r in clean.collect()]
     assert keys == sorted(keys)
+
+
+def test_orders_dedup_writes_conflicts(spark, odd_dir, tmp_path):
+    out = tmp_path / "dedup"
+    clean = analytics.orders_dedup(spark, odd_dir, output_path=str(out))
+    conflicts = spark.read.parquet(str(out / "conflitos"))
+    want = duck_rows(
+        odd_dir,
+        "SELECT COUNT(*) FROM (SELECT DISTINCT * FROM pedidos WHERE id_pedido IN ("
+        " SELECT id_pedido FROM (SELECT DISTINCT * FROM pedidos WHERE id_pedido IS NOT NULL)"
+        " GROUP BY id_pedido HAVING COUNT(*) > 1))",
+    )[0][0]
+    assert conflicts.count() == want > 0
+    assert clean.join(conflicts, "id_pedido", "left_semi").count() == 0
