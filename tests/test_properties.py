@@ -127,3 +127,85 @@ def test_method_after_decline_matches_brute_force(spark, payments):
     p = spark.createDataFrame(payments, PAYMENTS)
     got = Counter({(r.forma_recusada, r.forma_seguinte, r.status_seguinte): r.pares for r in S.method_after_decline(p).collect()})
     assert got == _after_decline_brute(payments)
+
+
+customer_order = st.tuples(
+    st.sampled_from(["o1", "o2", "o3", "o4", None]),
+    st.just("MESA"),
+    st.just(1.0),
+    st.just(1),
+    st.one_of(st.none(), st.integers(0, 30).map(lambda h: BASE + dt.timedelta(hours=h))),
+    st.just("SP"),
+    st.sampled_from([1, 2, None]),
+)
+
+
+def _sequence_brute(orders):
+    first = {}
+    for o in orders:
+        if o[0] is None or o[4] is None or o[6] is None:
+            continue
+        key = (o[6], o[0])
+        first[key] = min(first.get(key, o[4]), o[4])
+    out = {}
+    for (cust, oid), t in first.items():
+        earlier = [u for (c, i), u in first.items() if c == cust and i != oid and u < t]
+        gap = (t - max(earlier)).total_seconds() / 86400 if earlier else None
+        out[(cust, oid)] = (t, 1 + len(earlier), gap)
+    return out
+
+
+@SETTINGS
+@given(st.lists(customer_order, max_size=14))
+def test_customer_order_sequence_matches_brute_force(spark, orders):
+    o = spark.createDataFrame(orders, ORDERS)
+    got = {
+        (r.id_cliente, r.id_pedido): (r.data_criacao.replace(tzinfo=UTC), r.ordem, r.dias_desde_anterior)
+        for r in S.customer_order_sequence(o).collect()
+    }
+    want = _sequence_brute(orders)
+    assert set(got) == set(want)
+    for k, (t, n, gap) in want.items():
+        assert got[k][0] == t and got[k][1] == n
+        assert (got[k][2] is None and gap is None) or abs(got[k][2] - gap) < 1e-9
+
+
+def _recovered_brute(payments):
+    rows = [p for p in payments if p[0] is not None and p[3] is not None and p[4] is not None]
+    out = {}
+    for key in {p[0] for p in rows}:
+        declines = [p[4] for p in rows if p[0] == key and p[3] is False]
+        if not declines:
+            continue
+        first = min(declines)
+        later = [p[4] for p in rows if p[0] == key and p[3] is True and p[4] > first]
+        if later:
+            out[key] = (first, min(later))
+    return out
+
+
+def _state_brute(payments):
+    rank = {True: 2, False: 1, None: 0}
+    out = {}
+    for key in {p[0] for p in payments if p[0] is not None}:
+        rows = [p for p in payments if p[0] == key]
+        times = [p[4] for p in rows if p[4] is not None]
+        latest = max(times) if times else None
+        at = [p for p in rows if p[4] == latest]
+        best = max(rank[p[3]] for p in at)
+        status = {2: True, 1: False, 0: None}[best]
+        out[key] = (latest, status, any(p[3] is True for p in rows))
+    return out
+
+
+@SETTINGS
+@given(st.lists(payment, max_size=16))
+def test_recovery_and_state_match_brute_force(spark, payments):
+    p = spark.createDataFrame(payments, PAYMENTS)
+    got = {r.id_pedido: (r.primeira_recusa.replace(tzinfo=UTC), r.aprovacao.replace(tzinfo=UTC)) for r in S.recovered_after_decline(p).collect()}
+    assert got == _recovered_brute(payments)
+    state = {
+        r.id_pedido: (r.data_processamento.replace(tzinfo=UTC) if r.data_processamento else None, r.status, r.aprovado)
+        for r in S.current_payment_state(p).collect()
+    }
+    assert state == _state_brute(payments)
