@@ -1,10 +1,12 @@
 import datetime as dt
+import re
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from orderlens.operators import report as R
+from orderlens.operators.ingest import validate_order_lines
 from orderlens.operators import sequences as S
 from orderlens.schemas import ORDERS, PAYMENTS
 
@@ -209,3 +211,67 @@ def test_recovery_and_state_match_brute_force(spark, payments):
         for r in S.current_payment_state(p).collect()
     }
     assert state == _state_brute(payments)
+
+
+# Cell pools for generated order lines; the values are made up for the test.
+ID_CELLS = ["x1", "x2", "", " x3"]
+PRICE_CELLS = ["10", "10.5", "10,5", "", "-1.25", "abc"]
+INT_CELLS = ["1", "2.0", "", "-3", "7<br>"]
+DATE_CELLS = ["2025-01-02", "2025-01-02T03:04:05", "2025-01-02 03:04", "02/01/2025", "2025-02-30", ""]
+TEXT_CELLS = ["MESA", '"MESA; PRETA"', "", "sp"]
+
+
+def _split_outside_quotes(line):
+    cells, cur, quoted = [], "", False
+    for ch in line:
+        if ch == '"':
+            quoted = not quoted
+        elif ch == ";" and not quoted:
+            cells.append(cur)
+            cur = ""
+        else:
+            cur += ch
+    return cells + [cur]
+
+
+def _valid_line(line):
+    cells = _split_outside_quotes(line)
+    if len(cells) != 7 or cells[0] == "":
+        return False
+    price, qty, when, cli = cells[2], cells[3], cells[4], cells[6]
+    if price and not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", price):
+        return False
+    for cell in (qty, cli):
+        if cell and not re.fullmatch(r"[+-]?[0-9]+", cell):
+            return False
+    if when:
+        m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})([T ]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?)?", when)
+        if not m:
+            return False
+        try:
+            dt.datetime(int(m[1]), int(m[2]), int(m[3]), int(m[5] or 0), int(m[6] or 0), int(m[8] or 0))
+        except ValueError:
+            return False
+    return True
+
+
+order_line = st.one_of(
+    st.tuples(
+        st.sampled_from(ID_CELLS), st.sampled_from(TEXT_CELLS), st.sampled_from(PRICE_CELLS), st.sampled_from(INT_CELLS),
+        st.sampled_from(DATE_CELLS), st.sampled_from(TEXT_CELLS), st.sampled_from(INT_CELLS),
+    ).map(";".join),
+    st.sampled_from(["x9;MESA;1;1;2025-01-02", "x9;MESA;1;1;2025-01-02;SP;1;extra"]),
+)
+
+
+@SETTINGS
+@given(st.lists(order_line, min_size=1, max_size=15))
+def test_order_validation_matches_rules(spark, lines):
+    header = "id_pedido;produto;valor_unitario;quantidade;data_criacao;uf;id_cliente"
+    rows = [("f.csv.gz", 1, header)] + [("f.csv.gz", i + 2, t) for i, t in enumerate(lines)]
+    valid, quarantine = validate_order_lines(spark.createDataFrame(rows, "arquivo string, linha long, texto string"))
+    loaded = {r.linha for r in valid.collect()}
+    rejected = {r.linha for r in quarantine.collect()}
+    want = {i + 2 for i, t in enumerate(lines) if _valid_line(t)}
+    assert loaded == want
+    assert rejected == {i + 2 for i in range(len(lines))} - want
