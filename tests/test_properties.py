@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 import re
 from collections import Counter
 
@@ -6,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from orderlens.operators import report as R
-from orderlens.operators.ingest import validate_order_lines
+from orderlens.operators.ingest import validate_order_lines, validate_payment_lines
 from orderlens.operators import sequences as S
 from orderlens.schemas import ORDERS, PAYMENTS
 
@@ -275,3 +276,93 @@ def test_order_validation_matches_rules(spark, lines):
     want = {i + 2 for i, t in enumerate(lines) if _valid_line(t)}
     assert loaded == want
     assert rejected == {i + 2 for i in range(len(lines))} - want
+
+
+MISSING = object()
+# Field values for generated payment objects; the values are made up for the test.
+FIELD_VALUES = {
+    "id_pedido": ["p1", "", 7, None, MISSING],
+    "forma_pagamento": ["pix", 3, None, MISSING],
+    "valor_pagamento": [10, 10.5, "10,5", True, None, MISSING],
+    "status": [True, False, "true", 1, None, MISSING],
+    "data_processamento": ["2025-01-02T03:04:05", "2025-01-02", "02/01/2025", "2025-02-30", 5, None, MISSING],
+    "avaliacao_fraude": [{"fraude": False, "score": 0.5}, {"fraude": "no"}, {"score": "0,5"}, {}, "x", None, MISSING],
+    "canal": ["app", MISSING],
+}
+
+
+def _object(values):
+    return {k: v for k, v in zip(FIELD_VALUES, values) if v is not MISSING}
+
+
+payment_object = st.tuples(*[st.sampled_from(v) for v in FIELD_VALUES.values()]).map(_object)
+
+
+def _payment_line(draw_kind, objs):
+    text = json.dumps(objs[0]) if draw_kind == "object" else json.dumps(objs)
+    if draw_kind == "truncated":
+        return text[:-1]
+    if draw_kind == "trailing":
+        return text + " x"
+    return text
+
+
+payment_line = st.builds(
+    _payment_line,
+    st.sampled_from(["object", "array", "truncated", "trailing"]),
+    st.lists(payment_object, min_size=1, max_size=2),
+)
+
+
+def _valid_object(o):
+    def is_num(v):
+        return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+    if not isinstance(o, dict):
+        return False
+    if not isinstance(o.get("id_pedido"), str) or o["id_pedido"] == "":
+        return False
+    if o.get("forma_pagamento") is not None and not isinstance(o["forma_pagamento"], str):
+        return False
+    if o.get("valor_pagamento") is not None and not is_num(o["valor_pagamento"]):
+        return False
+    if o.get("status") is not None and not isinstance(o["status"], bool):
+        return False
+    when = o.get("data_processamento")
+    if when is not None:
+        if not isinstance(when, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2})?", when):
+            return False
+        try:
+            dt.datetime.fromisoformat(when)
+        except ValueError:
+            return False
+    fraud = o.get("avaliacao_fraude")
+    if fraud is not None:
+        if not isinstance(fraud, dict):
+            return False
+        if fraud.get("fraude") is not None and not isinstance(fraud["fraude"], bool):
+            return False
+        if fraud.get("score") is not None and not is_num(fraud["score"]):
+            return False
+    return True
+
+
+def _valid_payment_line(text):
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return False
+    items = value if isinstance(value, list) else [value]
+    return len(items) > 0 and all(_valid_object(o) for o in items)
+
+
+@SETTINGS
+@given(st.lists(payment_line, min_size=1, max_size=12))
+def test_payment_validation_matches_rules(spark, lines):
+    rows = [("p.json.gz", i + 1, t) for i, t in enumerate(lines)]
+    valid, quarantine = validate_payment_lines(spark.createDataFrame(rows, "arquivo string, linha long, texto string"))
+    loaded = {r.linha for r in valid.collect()}
+    rejected = {r.linha for r in quarantine.collect()}
+    want = {i + 1 for i, t in enumerate(lines) if _valid_payment_line(t)}
+    assert loaded == want
+    assert rejected == {i + 1 for i in range(len(lines))} - want
