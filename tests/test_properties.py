@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from orderlens.operators import report as R
 from orderlens.operators.ingest import validate_order_lines, validate_payment_lines
+from orderlens.operators.lines import unknown_json_keys
 from orderlens.operators import sequences as S
 from orderlens.schemas import ORDERS, PAYMENTS
 
@@ -366,3 +367,49 @@ def test_payment_validation_matches_rules(spark, lines):
     want = {i + 1 for i, t in enumerate(lines) if _valid_payment_line(t)}
     assert loaded == want
     assert rejected == {i + 1 for i in range(len(lines))} - want
+
+
+KNOWN_TOP = {"id_pedido", "forma_pagamento", "valor_pagamento", "status", "data_processamento", "avaliacao_fraude"}
+# Key names for generated objects, including drifted spellings; made up for the test.
+drift_object = st.fixed_dictionaries(
+    {"id_pedido": st.just("p")},
+    optional={
+        "Status": st.just(True),
+        "canal": st.just("app"),
+        "status": st.just(False),
+        "avaliacao_fraude": st.one_of(
+            st.fixed_dictionaries({}, optional={"fraude": st.just(False), "modelo": st.just("v2"), "Score": st.just(1)}),
+            st.just("x"),
+        ),
+    },
+)
+drift_line = st.builds(
+    _payment_line, st.sampled_from(["object", "array", "truncated", "trailing"]), st.lists(drift_object, min_size=1, max_size=2)
+)
+
+
+def _unknown_keys_brute(lines):
+    counts = Counter()
+    for text in lines:
+        try:
+            value = json.loads(text)
+        except ValueError:
+            continue
+        items = value if isinstance(value, list) else [value]
+        if not items or not all(isinstance(o, dict) for o in items):
+            continue
+        for o in items:
+            names = {k for k in o if k not in KNOWN_TOP}
+            fraud = o.get("avaliacao_fraude")
+            if isinstance(fraud, dict):
+                names |= {f"avaliacao_fraude.{k}" for k in fraud if k not in ("fraude", "score")}
+            counts.update(names)
+    return counts
+
+
+@SETTINGS
+@given(st.lists(drift_line, min_size=1, max_size=10))
+def test_unknown_keys_match_brute_force(spark, lines):
+    rows = [("p.json.gz", i + 1, t) for i, t in enumerate(lines)]
+    got = Counter({r.chave: r.objetos for r in unknown_json_keys(spark.createDataFrame(rows, "arquivo string, linha long, texto string")).collect()})
+    assert got == _unknown_keys_brute(lines)
