@@ -1,4 +1,5 @@
 import datetime as dt
+import gzip
 import json
 import re
 from collections import Counter
@@ -8,7 +9,8 @@ from hypothesis import strategies as st
 
 from orderlens.operators import report as R
 from orderlens.operators.ingest import validate_order_lines, validate_payment_lines
-from orderlens.operators.lines import unknown_json_keys
+from orderlens.operators.lines import parse_order_lines, unknown_json_keys
+from orderlens.plans.files import scan_orders_csv
 from orderlens.operators import sequences as S
 from orderlens.schemas import ORDERS, PAYMENTS
 
@@ -413,3 +415,19 @@ def test_unknown_keys_match_brute_force(spark, lines):
     rows = [("p.json.gz", i + 1, t) for i, t in enumerate(lines)]
     got = Counter({r.chave: r.objetos for r in unknown_json_keys(spark.createDataFrame(rows, "arquivo string, linha long, texto string")).collect()})
     assert got == _unknown_keys_brute(lines)
+
+
+csv_line = st.one_of(order_line, st.sampled_from(["", "   ", "x8;MESA;1;1;2025-01-02;SP;1<br>", 'x7;"A;B";1;1;2025-01-02;SP;1']))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(csv_line, min_size=1, max_size=12))
+def test_line_parser_equals_file_reader(spark, tmp_path_factory, lines):
+    folder = tmp_path_factory.mktemp("csv")
+    header = "ID_PEDIDO;produto;valor_unitario;quantidade;data_criacao;uf;id_cliente"
+    with gzip.open(folder / "pedidos-1.csv.gz", "wt", encoding="utf-8") as f:
+        f.write("\n".join([header, *lines]))
+    rows = [("pedidos-1.csv.gz", i + 1, t) for i, t in enumerate([header, *lines])]
+    parsed = parse_order_lines(spark.createDataFrame(rows, "arquivo string, linha long, texto string")).drop("arquivo", "linha")
+    scanned = scan_orders_csv(spark, str(folder))
+    assert Counter(map(tuple, parsed.collect())) == Counter(map(tuple, scanned.collect()))
