@@ -2,17 +2,19 @@
 
 Merges are found with a segment tree over the ranks of adjacent pairs: its root names the
 leftmost pair of the lowest rank, and each merge updates a few leaves in logarithmic time.
-Pieces of text repeat a lot, so each Python worker remembers the ids of recent pieces.
+Words repeat a lot, so each Python worker remembers the ids of recent ones.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 import sys
 from array import array
 from functools import cache
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,14 @@ from orderlens.sources.tables import read_table
 
 #: How byte-level BPE cuts text into pieces before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Pieces remembered in each Python worker; the memory is emptied when full.
-REMEMBERED = 400_000
+#: A space before a visible character always begins a new piece, so texts are first cut there.
+CHUNKS = re.compile(r"(?= \S)")
+#: A space without a visible character after it, where cutting at each space would be wrong.
+UNEVEN = re.compile(r" (?!\S)")
+#: Pieces of at most so many bytes (a quarter as many characters) are merged many at a time.
+SHORT = 64
+#: Chunks remembered in each Python worker; the memory is emptied when full.
+REMEMBERED = 600_000
 NO_PAIR = 1 << 60
 
 
@@ -48,6 +56,11 @@ class Tokenizer:
         for rank, pair in enumerate(parts["model"]["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
             self.merge[vocabulary[left], vocabulary[right]] = (rank, vocabulary[left + right])
+        pairs = sorted((left * len(vocabulary) + right, *found) for (left, right), found in self.merge.items())
+        self.width = len(vocabulary)
+        self.pair, self.rank = np.array([p[:2] for p in pairs], np.int64).reshape(-1, 2).T.copy()
+        self.merged = np.array([i for _, i in sorted(self.merge.values())], np.int64)
+        self.byte_ids = np.array(self.byte_id, np.int64)
         self.bytes_of = {i: bytes(value[c] for c in token) for token, i in vocabulary.items()}
         self.bytes_of |= {i: content.encode() for content, i in self.special.items()}
         names = sorted(self.special, key=len, reverse=True)
@@ -99,27 +112,116 @@ class Tokenizer:
                 put(h, merge.get((ids[h], ids[i]), none)[0])
         return [i for i in ids if i >= 0]
 
-    def _packed(self, piece: str) -> bytes:
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        ids = array("I", self.merge_piece(piece.encode("utf-8", "replace")))
-        if sys.byteorder == "big":
-            ids.byteswap()
-        packed = ids.tobytes()
-        if len(piece) <= 64:
-            self.known[piece] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        out: list[bytes] = []
-        known = self.known
-        for part in self.split.split(text) if self.split else [text]:
+    def merge_short(self, pieces: list[bytes]) -> list[bytes]:
+        """``merge_piece`` for many short pieces at once, packed.
+
+        Each piece has a tree of one wide node: a column of pair leaves under their minimum.
+        """
+        count = len(pieces)
+        n = np.fromiter(map(len, pieces), np.int64, count)
+        size = int(n.max()) + 1
+        ids = np.full((size + 1, count), -1, np.int64)
+        ids[:size][np.arange(size)[:, None] < n] = self.byte_ids[
+            np.frombuffer(b"".join(pieces), np.uint8)[np.argsort(_places(n), kind="stable")]
+        ]
+        after = np.minimum(np.arange(1, size + 2)[:, None], n)
+        before = np.repeat(np.arange(-1, size)[:, None], count, axis=1)
+        none = NO_PAIR // size
+
+        def leaf(left, right, at):
+            key = left * self.width + right
+            found = np.minimum(np.searchsorted(self.pair, key), len(self.pair) - 1)
+            return np.where((self.pair[found] == key) & (right >= 0), self.rank[found], none) * size + at
+
+        leaves = leaf(ids[:-1], ids[1:], np.arange(size)[:, None])
+        rows = np.arange(count)
+        while True:
+            root = leaves.min(axis=0)[rows]
+            going = root < none * size
+            rows, root = rows[going], root[going]
+            if not len(rows):
+                break
+            rank, i = np.divmod(root, size)
+            j, h = after[i, rows], before[i, rows]
+            k = after[j, rows]
+            new = self.merged[rank]
+            ids[i, rows], ids[j, rows] = new, -1
+            after[i, rows], before[k, rows] = k, i
+            leaves[j, rows] = none * size
+            leaves[i, rows] = leaf(new, ids[k, rows], i)
+            led = np.flatnonzero(h >= 0)
+            h, at = h[led], rows[led]
+            leaves[h, at] = leaf(ids[h, at], new[led], h)
+        ids = ids.T
+        kept = ids >= 0
+        flat, ends = ids[kept].astype("<u4").tobytes(), (4 * kept.sum(axis=1).cumsum()).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+    def _learn(self, chunks: list[str]) -> list[bytes]:
+        """Packed ids of distinct chunks."""
+        # Letters alone, with or without a leading space, are one piece.
+        cut = {c: PIECES.findall(c) for c in chunks if not (c.isalpha() or c[1:].isalpha() and c[0] == " ")}
+        pieces = {c for c in chunks if c not in cut}.union(*cut.values())
+        ids: dict[str, bytes] = {"": b""}
+        by_size: list[list[str]] = [[] for _ in range(SHORT.bit_length() + 1)]
+        for piece in pieces:
+            if len(piece) <= SHORT // 4:
+                by_size[len(piece).bit_length()].append(piece)
+            else:
+                ids[piece] = np.array(self.merge_piece(piece.encode("utf-8", "replace")), "<u4").tobytes()
+        for group in by_size:
+            for at in range(0, len(group), 8000):
+                part = group[at : at + 8000]
+                ids |= zip(part, self.merge_short([p.encode("utf-8", "replace") for p in part]), strict=True)
+        return [b"".join([ids[p] for p in cut[c]]) if c in cut else ids[c] for c in chunks]
+
+    def _segments(self, text: str) -> list[str | list[str]]:
+        """Special tokens as they are; other parts as chunks, all but the first without their leading space."""
+        parts = self.split.split(text) if self.split and any(s in text for s in self.special) else [text]
+        found: list[str | list[str]] = []
+        for part in parts:
             if part in self.special:
-                out.append(self.special[part].to_bytes(4, "little"))
+                found.append(part)
+            elif UNEVEN.search(part):
+                first, *rest = CHUNKS.split(part)
+                found.append([first, *(c[1:] for c in rest)])
             else:
-                out += [known.get(p) or self._packed(p) for p in PIECES.findall(part)]
-        return b"".join(out)
+                found.append(part.split(" "))
+        return found
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        out: list[bytes] = []
+        group: list[list[str | list[str]]] = []
+        size = 0
+        for text in texts:
+            group.append(self._segments(text))
+            size += len(text)
+            if size > 2_000_000:
+                out += self._encode_group(group)
+                group, size = [], 0
+        return out + self._encode_group(group)
+
+    def _encode_group(self, group: list[list[str | list[str]]]) -> list[bytes]:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        chunks = [s for segments in group for s in segments if isinstance(s, list)]
+        heads = list({s[0] for s in chunks})
+        first = dict(zip(heads, self._learn(heads), strict=True))
+        new = list(set().union(*chunks).difference(self.known))
+        self.known |= zip(new, self._learn([" " + c for c in new]), strict=True)
+        known = self.known.__getitem__
+        out = [
+            b"".join(
+                self.special[s].to_bytes(4, "little") if isinstance(s, str) else b"".join([first[s[0]], *map(known, s[1:])])
+                for s in segments
+            )
+            for segments in group
+        ]
+        for chunk in new:
+            if len(chunk) > SHORT:
+                del self.known[chunk]
+        return out
 
     def decode(self, packed: bytes) -> str:
         """The text of packed ids, special tokens included."""
@@ -129,6 +231,11 @@ class Tokenizer:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
+def _places(n: np.ndarray) -> np.ndarray:
+    """0, 1, ... n - 1 for each n in turn."""
+    return np.arange(n.sum()) - np.repeat(n.cumsum() - n, n)
+
+
 @cache
 def _tokenizer(description: str) -> Tokenizer:
     return Tokenizer(description)
@@ -150,7 +257,7 @@ def encode_texts(docs: DataFrame, description: str, columns: list[str]) -> DataF
 
     def work(batch):
         tokenizer = _tokenizer(shared.value)
-        return {"ids": [tokenizer.encode(text or "") for text in batch["__text"]]}
+        return {"ids": tokenizer.encode_all([text or "" for text in batch["__text"]])}
 
     return map_texts(docs, columns, "ids binary", work)
 
