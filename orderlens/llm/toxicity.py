@@ -21,14 +21,19 @@ from orderlens.sources.tables import read_table
 WORD_BITS = 22
 #: The fit takes at most about so many toxic texts and so many unlabelled ones, drawn by a hash of doc_id.
 MAX_TRAINING_TEXTS = 8000
-#: Words that set the toxic texts apart most clearly are the classifier's inputs.
-N_INPUTS = 256
+#: The classifier's inputs are at most so many words, those that set the toxic texts apart most clearly:
+#: their share must differ by so many standard errors and be so many times that of unlabelled texts.
+N_INPUTS, MIN_CONTRAST, MIN_LIFT = 256, 5.0, 4.0
 ROUNDS, STEP = 400, 0.5
 
 
 def word_codes(text: str | None) -> np.ndarray:
-    """Sorted codes of a text's distinct words, lower-cased."""
+    """Sorted codes of a text's distinct lower-cased words and of their first four and five bytes.
+
+    The beginnings let inflected and compound forms count together.
+    """
     words = set(utf8(text).translate(WORD_BYTES).split())
+    words |= {w[:4] + b"-" for w in words} | {w[:5] + b"-" for w in words}
     codes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
     return np.unique(codes >> np.uint32(32 - WORD_BITS))
 
@@ -57,23 +62,25 @@ def fit_toxicity(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: f
     u = np.bincount(np.concatenate(unlabelled), minlength=size) / len(unlabelled)
     both = (p * len(toxic) + u * len(unlabelled) + 1) / (len(toxic) + len(unlabelled) + 2)
     contrast = (p - u) / np.sqrt(both * (1 - both) * (1 / len(toxic) + 1 / len(unlabelled)))
-    model.codes = np.sort(np.argsort(-contrast, kind="stable")[:N_INPUTS]).astype(np.uint32)
+    contrast[p < MIN_LIFT * u] = 0
+    best = np.argsort(-contrast, kind="stable")[:N_INPUTS]
+    model.codes = np.sort(best[contrast[best] >= MIN_CONTRAST]).astype(np.uint32)
 
     def table(texts: list[np.ndarray]) -> np.ndarray:
         return np.array([[*np.isin(model.codes, t, assume_unique=True), True] for t in texts], np.float32)
 
     x_p, x_u = table(toxic), table(unlabelled)
-    w = np.zeros(N_INPUTS + 1, np.float32)
+    w = np.zeros(len(model.codes) + 1, np.float32)
     w[-1] = -1
     mean = second = np.zeros_like(w)
     for step in range(1, ROUNDS + 1):
-        s_p, s_u = 1 / (1 + np.exp(-(x_p @ w))), 1 / (1 + np.exp(-(x_u @ w)))
+        s_p, s_u = (1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) for x in (x_p, x_u))
         # Logistic losses: toxic texts as toxic, and as clean; unlabelled texts as clean.
         clean_risk = -np.log1p(-np.minimum(s_u, 1 - 1e-6)).mean() + prior * np.log1p(-np.minimum(s_p, 1 - 1e-6)).mean()
         as_clean = x_u.T @ s_u / len(x_u) - prior * (x_p.T @ s_p) / len(x_p)
         as_toxic = prior * (x_p.T @ (s_p - 1)) / len(x_p)
         slope = as_toxic + as_clean if clean_risk >= 0 else -as_clean
-        slope[:-1] += 1e-4 * w[:-1]
+        slope[:-1] += 1e-5 * w[:-1]
         mean, second = 0.9 * mean + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         w = w - STEP / step**0.5 * (mean / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
     model.weights, model.offset = w[:-1].astype(float), float(w[-1])
