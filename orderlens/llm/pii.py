@@ -145,6 +145,17 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
     return found
 
 
+def all_spans(tagger: Tagger, texts: list[str]) -> list[list[dict]]:
+    """Pattern matches and the tagger's further finds in each text, by start."""
+    out = []
+    for text, guesses in zip(texts, tagged_spans(tagger, texts), strict=True):
+        exact = pattern_spans(text) if SIGNAL.search(text) else []
+        more = [g for g in guesses if all(g[2] <= start or end <= g[0] for start, _, end in exact)]
+        spans = sorted([*((*s, True) for s in exact), *((*s, False) for s in more)])
+        out.append([{"kind": KINDS[k], "start": a, "end": b, "exact": sure} for a, k, b, sure in spans])
+    return out
+
+
 def find_personal_data(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` and spans (kind, start, end, exact) of every whole text, one row per input row.
 
@@ -152,18 +163,20 @@ def find_personal_data(docs: DataFrame, columns: list[str]) -> DataFrame:
     tagger's finds that touch a pattern match are dropped. Null and empty texts have no spans.
     """
     tagger = train_tagger(docs)
+    kind = "spans array<struct<kind: string, start: bigint, end: bigint, exact: boolean>>"
+    return map_texts(docs, columns, kind, lambda b: {"spans": all_spans(tagger, [t or "" for t in b["__text"]])})
+
+
+def mask_personal_data(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` and text with all personal data masked; null texts stay null."""
+    tagger = train_tagger(docs)
 
     def work(batch):
-        texts = [text or "" for text in batch["__text"]]
-        out = []
-        for text, guesses in zip(texts, tagged_spans(tagger, texts), strict=True):
-            exact = pattern_spans(text) if SIGNAL.search(text) else []
-            more = [g for g in guesses if all(g[2] <= start or end <= g[0] for start, _, end in exact)]
-            spans = sorted([*((*s, True) for s in exact), *((*s, False) for s in more)])
-            out.append([{"kind": KINDS[k], "start": a, "end": b, "exact": sure} for a, k, b, sure in spans])
-        return {"spans": out}
-
-    return map_texts(docs, columns, "spans array<struct<kind: string, start: bigint, end: bigint, exact: boolean>>", work)
+        texts = list(batch["__text"])
+        spans = all_spans(tagger, [t or "" for t in texts])
+        return {"text": [mask(t, s) if s else t for t, s in zip(texts, spans, strict=True)]}
+
+    return map_texts(docs, columns, "text string", work)
 
 
 def mask(text: str, spans: list[dict]) -> str:
