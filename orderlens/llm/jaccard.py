@@ -24,10 +24,10 @@ SHINGLE = 5
 #: Parts in the size band from n to 2n, as a share of n.
 PARTS = 0.65
 #: Signatures are dealt out in so many buckets for each GB of text, so that one fits in a task's memory.
-BUCKETS_PER_GB = 200
+BUCKETS_PER_GB = 100
 #: All pairs of a candidate group are checked up to this size. In larger groups the members are
 #: checked against so many hubs, after those that are already connected have been put together.
-SMALL_GROUP, HUBS = 16, 8
+SMALL_GROUP, HUBS = 100, 16
 #: Documents to check are found with a broadcast of their ids up to this number, about 100 MB.
 MAX_BROADCAST_IDS = 5_000_000
 REMEMBERED_WORDS = 300_000
@@ -90,13 +90,29 @@ def _key(codes: np.ndarray) -> int:
     return int((_mix(codes + U64(7)).sum(dtype=U64) >> U64(1)).astype(np.int64)) if len(codes) else -1
 
 
-def _candidate_groups(docs: DataFrame, buckets: int) -> DataFrame:
-    """members: distinct sorted lists of set keys that share a signature."""
+def _counts(codes: np.ndarray) -> bytes:
+    """How many of a set's shingles lie in each of 256 parts, at most 255.
+
+    The counts of two sets differ by at most as much in total as the sets do.
+    """
+    return np.minimum(np.bincount((codes >> U64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
+
+
+SIGNED = "bucket bigint, signs binary, keys binary, doc_id bigint, n_shingles bigint, key bigint, counts binary"
+
+
+def _sign(docs: DataFrame, buckets: int) -> DataFrame:
+    """A row for each document with its set's size, key and counts, and rows with packed signatures by bucket."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 2000):
-                sets = {_key(s): s for s in map(shingle_set, batch["text"].iloc[at : at + 2000]) if len(s)}
+                part = batch.iloc[at : at + 2000]
+                each = [shingle_set(t) for t in part["text"]]
+                names = [_key(s) for s in each]
+                rows = {"doc_id": part["doc_id"].to_numpy(), "n_shingles": [len(s) for s in each], "key": names}
+                yield _filled(rows | {"counts": [_counts(s) for s in each]})
+                sets = {k: s for k, s in zip(names, each, strict=True) if len(s)}
                 if not sets:
                     continue
                 signed = [signatures(s) for s in sets.values()]
@@ -104,15 +120,22 @@ def _candidate_groups(docs: DataFrame, buckets: int) -> DataFrame:
                 signs = np.concatenate(signed)
                 bucket = ((signs >> U64(32)) % U64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                names, starts = np.unique(bucket[order], return_index=True)
-                ends = [*starts[1:], len(order)]
-                yield pd.DataFrame(
-                    {
-                        "bucket": names,
-                        "signs": [signs[order[a:b]].astype(np.uint32).tobytes() for a, b in zip(starts, ends, strict=True)],
-                        "keys": [keys[order[a:b]].tobytes() for a, b in zip(starts, ends, strict=True)],
-                    }
-                )
+                found, starts = np.unique(bucket[order], return_index=True)
+                spans = list(zip(starts, [*starts[1:], len(order)], strict=True))
+                packed = [signs[order[a:b]].astype(np.uint32).tobytes() for a, b in spans]
+                yield _filled({"bucket": found, "signs": packed, "keys": [keys[order[a:b]].tobytes() for a, b in spans]})
+
+    return docs.select("doc_id", "text").mapInPandas(sign, SIGNED)
+
+
+def _filled(columns: dict) -> pd.DataFrame:
+    return pd.DataFrame(columns).reindex(columns=[c.split()[0] for c in SIGNED.split(", ")]).astype(
+        {c: "Int64" for c in ("bucket", "doc_id", "n_shingles", "key")}
+    )
+
+
+def _candidate_groups(signed: DataFrame) -> DataFrame:
+    """members: distinct sorted lists of set keys that share a signature."""
 
     def meet(pieces: pd.DataFrame) -> pd.DataFrame:
         signs = np.frombuffer(b"".join(pieces["signs"]), np.uint32)
@@ -128,12 +151,22 @@ def _candidate_groups(docs: DataFrame, buckets: int) -> DataFrame:
         groups = {np.unique(keys[a:b]).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)}
         return pd.DataFrame({"members": [np.frombuffer(g, np.int64) for g in groups if len(g) > 8]})
 
-    packed = docs.select("text").mapInPandas(sign, "bucket bigint, signs binary, keys binary")
+    packed = signed.where("bucket is not null").select("bucket", "signs", "keys")
     return packed.groupBy("bucket").applyInPandas(meet, "members array<bigint>").distinct()
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) of set keys whose sets are similar enough."""
+def _links(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) of set keys whose sets are similar enough.
+
+    The counts rule out most pairs exactly; only the others' texts are read again. ``described`` has
+    doc_id, key and counts of one document for each set.
+    """
+
+    def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, 256).astype(np.int16) for c in ("x", "y"))
+            size = (batch["n"] + batch["m"]).to_numpy()
+            yield batch.loc[7 * np.abs(x - y).sum(axis=1, dtype=np.int64) <= size, ["a", "b"]]
 
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -144,8 +177,21 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(100 * both >= 75 * (len(x) + len(y) - both))
             yield batch.loc[keep, ["a", "b"]]
 
+    def codes(batch):
+        sets = [shingle_set(t) for t in batch["__text"]]
+        return {"key": [_key(s) for s in sets], "codes": [s.tobytes() for s in sets]}
+
+    x = described.select(F.col("key").alias("a"), F.col("counts").alias("x"), F.col("n_shingles").alias("n"))
+    y = described.select(F.col("key").alias("b"), F.col("counts").alias("y"), F.col("n_shingles").alias("m"))
+    near = pairs.join(x, "a").join(y, "b").where("4 * least(n, m) >= 3 * greatest(n, m)")
+    near = near.mapInPandas(possible, "a bigint, b bigint").checkpoint()
+    keys = near.select(F.col("a").alias("key")).union(near.select("b")).distinct()
+    wanted = described.join(keys, "key").select("doc_id").distinct().checkpoint()
+    small = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_IDS else wanted
+    sets = map_texts(docs.join(small, "doc_id", "left_semi"), [], "key bigint, codes binary", codes)
+    sets = sets.dropDuplicates(["key"])
     a, b = (sets.select(F.col("key").alias(s), F.col("codes").alias(f"codes_{s}")) for s in "ab")
-    return pairs.join(a, "a").join(b, "b").mapInPandas(similar, "a bigint, b bigint")
+    return near.join(a, "a").join(b, "b").mapInPandas(similar, "a bigint, b bigint").checkpoint()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -157,31 +203,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     path = new_output_dir(spark, "shingle-sets")
-
-    def describe(batch):
-        sets = [shingle_set(t) for t in batch["__text"]]
-        return {"n_shingles": [len(s) for s in sets], "key": [_key(s) for s in sets]}
-
-    map_texts(docs, ["doc_id"], "n_shingles bigint, key bigint", describe).write.parquet(path)
-    known = spark.read.schema("doc_id bigint, n_shingles bigint, key bigint").parquet(path)
-    size = known.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0] * 6 / 1e9
-    groups = _candidate_groups(docs, max(24, int(BUCKETS_PER_GB * size))).checkpoint()
-
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] / 1e9
+    _sign(docs, max(24, int(BUCKETS_PER_GB * size))).write.parquet(path)
+    signed = spark.read.schema(SIGNED).parquet(path)
+    known = signed.where("bucket is null").select("doc_id", "n_shingles", "key")
+    groups = _candidate_groups(signed).checkpoint()
+
+    described = signed.where("bucket is null and n_shingles > 0 and doc_id is not null")
+    described = described.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles", "counts")).alias("d")).select("key", "d.*")
     first = known.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    wanted = groups.select(F.explode("members").alias("key")).distinct().join(first, "key").select("doc_id").distinct()
-    wanted = wanted.checkpoint()
-    small = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_IDS else wanted
-
-    def codes(batch):
-        sets = [shingle_set(t) for t in batch["__text"]]
-        return {"key": [_key(s) for s in sets], "codes": [s.tobytes() for s in sets]}
-
-    sets = map_texts(docs.join(small, "doc_id", "left_semi"), [], "key bigint, codes binary", codes)
-    sets = sets.dropDuplicates(["key"]).checkpoint()
 
     hub = F.col("members")[0]
     pairs = groups.select(hub.alias("a"), F.explode(F.slice("members", 2, F.size("members"))).alias("b")).distinct()
-    links = _links(pairs, sets).checkpoint()
+    links = _links(pairs, docs, described)
     joined = components(links)
     # What the first hubs left apart: one member for each component suffices only if the pair links, so
     # members keep their own sets, and pairs inside a component are left out.
@@ -197,7 +231,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     hubs = hubs.select("group", F.col("place").alias("from"), F.col("key").alias("a"), F.col("component").alias("of"))
     more = hubs.join(placed, "group").where("place > `from` and component <> `of`")
     more = more.select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")).distinct()
-    joined = components(links.union(_links(more, sets)).checkpoint())
+    joined = components(links.union(_links(more, docs, described)))
 
     named = (
         first.join(joined, F.col("key") == F.col("node"), "left")
