@@ -43,6 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--output", required=True, help="Parquet output folder, replaced by each run")
     rep.add_argument("--year", type=int, default=2025)
     rep.add_argument("--with-total", action="store_true", help="append VALOR_TOTAL (unit price x quantity)")
+    rep.add_argument("--sep", default=";", help="separator of the order files")
+    rep.add_argument("--no-header", action="store_true", help="the order files have no header line")
     rep.add_argument("--no-cluster-settings", action="store_true")
     qry = sub.add_parser("query", help="run one query over a folder of Parquet tables and write its result")
     qry.add_argument("name", help="query name, e.g. daily_summary or payment_status_history")
@@ -56,7 +58,16 @@ def main(argv: list[str] | None = None) -> int:
         builder = configure(builder)
     spark = builder.getOrCreate()
     if args.command == "report":
-        report = report_from_files(spark, args.orders, args.payments, args.output, args.year, args.with_total)
+        report = report_from_files(
+            spark,
+            args.orders,
+            args.payments,
+            args.output,
+            args.year,
+            args.with_total,
+            header=not args.no_header,
+            sep=args.sep,
+        )
         print(f"{report.count()} report rows written to {args.output}")
         return 0
     result = find_query(args.name)(spark, args.data)

@@ -113,22 +113,15 @@ _RAW = "struct<" + ",".join(f"{f.name}:string" for f in PAYMENTS.fields) + ">"
 _RAW_FRAUD = "struct<fraude:string,score:string>"
 
 
-_TEXT_KEYS = ("id_pedido", "forma_pagamento", "data_processamento")
-
-
-def _probe(obj: Column, type_name: str) -> Column:
-    """The text-valued keys parsed as ``type_name``; non-NULL only for values of that JSON type."""
-    return F.from_json(obj, "struct<" + ",".join(f"{k}:{type_name}" for k in _TEXT_KEYS) + ">")
-
-
 def _not_text(obj: Column, key: str) -> Column:
-    """The key holds a number or a boolean rather than a string."""
-    return _probe(obj, "double")[key].isNotNull() | _probe(obj, "boolean")[key].isNotNull()
+    """The key holds a JSON value other than a string or null."""
+    kind = F.schema_of_variant(F.variant_get(F.try_parse_json(obj), f"$.{key}", "variant"))
+    return F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False))
 
 
 def _object_checks(obj: Column) -> Column:
     """NULL if the JSON object is a valid payment record, else the first reason."""
-    typed = F.from_json(obj, PAYMENTS, {"timeZone": "UTC"})
+    typed = F.from_json(obj, PAYMENTS, {"timeZone": "UTC", "allowNonNumericNumbers": "false"})
     raw = F.from_json(obj, _RAW)
     raw_fraud = F.from_json(raw["avaliacao_fraude"], _RAW_FRAUD)
     typed_fraud = typed["avaliacao_fraude"]

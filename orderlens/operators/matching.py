@@ -79,9 +79,11 @@ def cluster_product_names(orders: DataFrame, max_distance: float = 0.25) -> Data
         F.length("chave").alias("comprimento"),
         (-F.levenshtein(head, F.col("chave")).cast("double")).alias("proximidade"),
         distance.alias("distancia"),
+        # The longest of the names that a title starts with; among misspellings only closeness counts.
+        F.when(is_prefix, F.length("chave")).otherwise(0).alias("ordem"),
     ).where((F.col("nivel") >= 2) | (F.col("distancia") <= max_distance))
     best = scored.groupBy("produto").agg(
-        F.max(F.struct("nivel", "comprimento", "proximidade", F.col("produto_catalogo"))).alias("b")
+        F.max(F.struct("nivel", "ordem", "proximidade", "comprimento", "produto_catalogo")).alias("b")
     )
     metodo = F.when(F.col("b.nivel") == 3, "exato").when(F.col("b.nivel") == 2, "prefixo").when(
         F.col("b.nivel") == 1, "aproximado"
@@ -95,13 +97,13 @@ def cluster_product_names(orders: DataFrame, max_distance: float = 0.25) -> Data
     )
 
 
-def match_orphan_payments(payments: DataFrame, orders: DataFrame, max_days: int = 7) -> DataFrame:
+def match_orphan_payments(payments: DataFrame, orders: DataFrame, max_days: int | None = None) -> DataFrame:
     """Attach each payment whose id matches no order to its most likely order.
 
     First by id: an order whose id equals the payment's after trimming and
     lower-casing (``motivo`` = 'id'). Otherwise by amount and time: the latest order
-    whose total equals the payment amount to the cent, created at most
-    ``max_days`` before the payment (``motivo`` = 'valor_data'), found with an as-of
+    whose total equals the payment amount to the cent, created before
+    the payment, if given at most ``max_days`` before (``motivo`` = 'valor_data'), found with an as-of
     lookup rather than by pairing the payment with every such order. Distinct
     orphan rows are matched once and keep their number of copies; ``similaridade``
     is the edit-distance similarity of the two ids (1 for the same text).
@@ -131,8 +133,10 @@ def match_orphan_payments(payments: DataFrame, orders: DataFrame, max_days: int
         F.col("id_pedido").alias("_order"),
     )
     result = latest_before(probes, events, ["_cents"], "data_processamento", "_order", MICROS_PER_DAY)
-    within = (F.unix_micros("data_processamento") - F.unix_micros("asof_time")) <= F.lit(max_days * MICROS_PER_DAY)
-    by_amount = F.when(within, F.col("asof_value"))
+    by_amount = F.col("asof_value")
+    if max_days is not None:
+        age = F.unix_micros("data_processamento") - F.unix_micros("asof_time")
+        by_amount = F.when(age <= max_days * MICROS_PER_DAY, by_amount)
     suggestion = F.coalesce(F.col("_by_id"), by_amount)
     motivo = F.when(F.col("_by_id").isNotNull(), F.lit("id")).when(by_amount.isNotNull(), F.lit("valor_data"))
     similarity = 1 - F.levenshtein(F.col("id_pedido"), suggestion) / F.greatest(

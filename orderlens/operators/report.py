@@ -92,14 +92,15 @@ def report_order() -> list[Column]:
     ]
 
 
-def sort_report(report: DataFrame) -> DataFrame:
+def sort_report(report: DataFrame, *last: Column | str) -> DataFrame:
     """Global sort: state ascending, method descending, creation time descending.
 
     The id and price break the remaining ties, so rows equal in all sort keys
     are equal in every column and the order is fully determined. Strings compare
-    by code point.
+    by code point. ``last`` adds keys that differ between equal rows, so that the
+    many retries of one order can be split over several tasks.
     """
-    return report.orderBy(*report_order())
+    return report.orderBy(*report_order(), *last)
 
 
 def top_n(report: DataFrame, n: int = 20) -> DataFrame:
@@ -132,7 +133,13 @@ def build_report(
     include_total: bool = False,
 ) -> DataFrame:
     """The sorted declined-payment report for one creation year."""
-    return sort_report(report_rows(payments, orders, year, include_total))
+    rows = report_rows(payments, orders, year, include_total, carry=("data_processamento",))
+    return sort_report(rows, "data_processamento").drop("data_processamento")
+
+
+def sort_stored_report(report: DataFrame) -> DataFrame:
+    """Sort a report read from files; a row's place in the files tells equal rows apart."""
+    return sort_report(report, F.monotonically_increasing_id())
 
 
 def report_by_year(payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -181,6 +188,7 @@ __all__ = [
     "report_by_year",
     "report_rows",
     "sort_report",
+    "sort_stored_report",
     "top_n",
     "with_order_total",
 ]

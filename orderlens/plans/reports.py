@@ -58,7 +58,7 @@ def _write_sorted_report(spark: SparkSession, report: DataFrame, output_path: st
     path = output_path or new_output_dir(spark, name)
     write_parquet(report, path)
     # Reading back does not promise file order, so the result is sorted again.
-    return R.sort_report(spark.read.parquet(path))
+    return R.sort_stored_report(spark.read.parquet(path))
 
 
 def declined_payments_report(

@@ -23,6 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if sc is not None:
         root = sc.getCheckpointDir() or root
+    if not root and sc is not None and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="orderlens-")
         if sc is not None:
