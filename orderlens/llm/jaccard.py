@@ -181,9 +181,11 @@ def _links(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame
         sets = [shingle_set(t) for t in batch["__text"]]
         return {"key": [_key(s) for s in sets], "codes": [s.tobytes() for s in sets]}
 
-    x = described.select(F.col("key").alias("a"), F.col("counts").alias("x"), F.col("n_shingles").alias("n"))
-    y = described.select(F.col("key").alias("b"), F.col("counts").alias("y"), F.col("n_shingles").alias("m"))
-    near = pairs.join(x, "a").join(y, "b").where("4 * least(n, m) >= 3 * greatest(n, m)")
+    # Sizes first: they are small and leave fewer pairs to carry the counts.
+    n, m = (described.select(F.col("key").alias(k), F.col("n_shingles").alias(v)) for k, v in ("an", "bm"))
+    x, y = (described.select(F.col("key").alias(k), F.col("counts").alias(v)) for k, v in ("ax", "by"))
+    sized = pairs.join(n, "a").join(m, "b").where("4 * least(n, m) >= 3 * greatest(n, m)")
+    near = sized.join(x, "a").join(y, "b")
     near = near.mapInPandas(possible, "a bigint, b bigint").checkpoint()
     keys = near.select(F.col("a").alias("key")).union(near.select("b")).distinct()
     wanted = described.join(keys, "key").select("doc_id").distinct().checkpoint()
