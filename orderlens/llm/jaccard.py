@@ -4,11 +4,15 @@ Two sets of similarity 0.75 or more differ in at most a third of the smaller set
 the space of shingles is cut into enough parts, at least one part holds the same shingles in both.
 Each set therefore signs the content of each part, in every size band that a similar set can lie in.
 Sets that share a signature are candidates, and each candidate is checked on the full sets.
+
+A part that holds only common phrases can be the same in very many sets. Pairs that only such a part
+brings together are found by a second set of signatures: the rarest quarter of each set's shingles, of
+which two similar sets share at least one. Members already known to be connected are never compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,9 +29,10 @@ SHINGLE = 5
 PARTS = 0.65
 #: Signatures are dealt out in so many buckets for each GB of text, so that one fits in a task's memory.
 BUCKETS_PER_GB = 100
-#: All pairs of a candidate group are checked up to this size. In larger groups the members are
-#: checked against so many hubs, after those that are already connected have been put together.
-SMALL_GROUP, HUBS = 100, 16
+#: Groups of up to so many candidates are compared in one go; larger ones get second signatures first.
+SMALL_GROUP = 100
+#: How common a shingle is gets counted in a table of this many places, so that its size is fixed.
+LOADS, SLICES = 1 << 18, 64
 #: Documents to check are found with a broadcast of their ids up to this number, about 100 MB.
 MAX_BROADCAST_IDS = 5_000_000
 REMEMBERED_WORDS = 300_000
@@ -86,6 +91,37 @@ def signatures(codes: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
+def rare_shingles(codes: np.ndarray, load: np.ndarray) -> np.ndarray:
+    """The rarest quarter of a sorted set, and one more: sets with similarity 0.75 or more share at least one.
+
+    ``load`` says how common the shingles are. It only sets the order, so collisions in it lose nothing.
+    """
+    order = np.argsort(load[codes >> U64(46)], kind="stable")
+    return _mix(codes[order[: len(codes) // 4 + 1]])
+
+
+def _shingle_load(docs: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall in each place of a table of fixed size."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        load = np.zeros(LOADS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(load, (shingle_set(text) >> U64(46)).astype(np.int64), 1)
+        yield pd.DataFrame({"slice": range(SLICES), "load": [x.tobytes() for x in load.reshape(SLICES, -1)]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(x, np.int64) for x in rows["load"])
+        return pd.DataFrame({"slice": rows["slice"][:1], "load": [total.tobytes()]})
+
+    schema = "slice int, load binary"
+    rows = docs.select("text").mapInPandas(count, schema).groupBy("slice").applyInPandas(add, schema).collect()
+    load = np.zeros((SLICES, LOADS // SLICES), np.int64)
+    for row in rows:
+        load[row["slice"]] = np.frombuffer(row["load"], np.int64)
+    return load.ravel()
+
+
 def _key(codes: np.ndarray) -> int:
     return int((_mix(codes + U64(7)).sum(dtype=U64) >> U64(1)).astype(np.int64)) if len(codes) else -1
 
@@ -101,7 +137,7 @@ def _counts(codes: np.ndarray) -> bytes:
 SIGNED = "bucket bigint, signs binary, keys binary, doc_id bigint, n_shingles bigint, key bigint, counts binary"
 
 
-def _sign(docs: DataFrame, buckets: int) -> DataFrame:
+def _sign(docs: DataFrame, buckets: int, signs_of: Callable[[np.ndarray], np.ndarray] = signatures) -> DataFrame:
     """A row for each document with its set's size, key and counts, and rows with packed signatures by bucket."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,7 +151,7 @@ def _sign(docs: DataFrame, buckets: int) -> DataFrame:
                 sets = {k: s for k, s in zip(names, each, strict=True) if len(s)}
                 if not sets:
                     continue
-                signed = [signatures(s) for s in sets.values()]
+                signed = [signs_of(s) for s in sets.values()]
                 keys = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(s) for s in signed])
                 signs = np.concatenate(signed)
                 bucket = ((signs >> U64(32)) % U64(buckets)).astype(np.int64)
@@ -196,6 +232,47 @@ def _links(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame
     return near.join(a, "a").join(b, "b").mapInPandas(similar, "a bigint, b bigint").checkpoint()
 
 
+def _apart(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """group, n, place, key and component of the members of groups that the links leave in several components."""
+    placed = (
+        groups.withColumn("group", F.xxhash64("members"))
+        .select("group", F.size("members").alias("n"), F.posexplode("members").alias("place", "key"))
+        .join(components(links), F.col("key") == F.col("node"), "left")
+        .select("group", "n", "place", "key", F.coalesce("component", "key").alias("component"))
+    )
+    several = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(several.where("low < high").select("group"), "group").checkpoint()
+
+
+def _across(placed: DataFrame, first: int, last: int) -> DataFrame:
+    """Pairs (a, b) of the members at places ``first`` to ``last`` and later ones in other components."""
+    hubs = placed.where((F.col("place") >= first) & (F.col("place") < last))
+    hubs = hubs.select("group", F.col("place").alias("from"), F.col("key").alias("a"), F.col("component").alias("of"))
+    met = hubs.join(placed, "group").where("place > `from` and component <> `of`")
+    return met.select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")).distinct()
+
+
+def _links_of_common_parts(
+    placed: DataFrame, links: DataFrame, docs: DataFrame, described: DataFrame, buckets: int
+) -> DataFrame:
+    """``links`` and those between members of large groups, found by their rarest shingles.
+
+    Every group is worked through until its members are connected or have all been compared.
+    """
+    chosen = described.join(placed.select("key").distinct(), "key", "left_semi").select("doc_id").checkpoint()
+    docs = docs.join(chosen, "doc_id", "left_semi")
+    load = _shingle_load(docs)
+    groups = _candidate_groups(_sign(docs, buckets, lambda codes: rare_shingles(codes, load))).checkpoint()
+    placed, first, last = _apart(groups, links), 0, 1
+    while (placed.agg(F.max("n")).first()[0] or 0) > first + 1:
+        more = _links(_across(placed, first, last), docs, described)
+        if not more.isEmpty():
+            links = links.union(more)
+            placed = _apart(groups, links)
+        first, last = last, max(SMALL_GROUP, 4 * last)
+    return links
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable over links) per input row.
 
@@ -206,7 +283,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     path = new_output_dir(spark, "shingle-sets")
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] / 1e9
-    _sign(docs, max(24, int(BUCKETS_PER_GB * size))).write.parquet(path)
+    buckets = max(24, int(BUCKETS_PER_GB * size))
+    _sign(docs, buckets).write.parquet(path)
     signed = spark.read.schema(SIGNED).parquet(path)
     known = signed.where("bucket is null").select("doc_id", "n_shingles", "key")
     groups = _candidate_groups(signed).checkpoint()
@@ -218,22 +296,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     hub = F.col("members")[0]
     pairs = groups.select(hub.alias("a"), F.explode(F.slice("members", 2, F.size("members"))).alias("b")).distinct()
     links = _links(pairs, docs, described)
+    small = _apart(groups.where(F.size("members") <= SMALL_GROUP), links)
+    links = links.union(_links(_across(small, 1, SMALL_GROUP), docs, described))
+    large = _apart(groups.where(F.size("members") > SMALL_GROUP), links)
+    if not large.isEmpty():
+        links = _links_of_common_parts(large, links, docs, described, buckets)
     joined = components(links)
-    # What the first hubs left apart: one member for each component suffices only if the pair links, so
-    # members keep their own sets, and pairs inside a component are left out.
-    placed = (
-        groups.withColumn("group", F.xxhash64("members"))
-        .select("group", F.size("members").alias("n"), F.posexplode("members").alias("place", "key"))
-        .join(joined, F.col("key") == F.col("node"), "left")
-        .select("group", "n", "place", "key", F.coalesce("component", "key").alias("component"))
-    )
-    open_groups = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = placed.join(open_groups.where("low < high and low is not null"), "group").drop("low", "high").checkpoint()
-    hubs = placed.where((F.col("place") > 0) & (F.col("place") < F.when(F.col("n") <= SMALL_GROUP, F.col("n")).otherwise(HUBS)))
-    hubs = hubs.select("group", F.col("place").alias("from"), F.col("key").alias("a"), F.col("component").alias("of"))
-    more = hubs.join(placed, "group").where("place > `from` and component <> `of`")
-    more = more.select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")).distinct()
-    joined = components(links.union(_links(more, docs, described)))
 
     named = (
         first.join(joined, F.col("key") == F.col("node"), "left")

@@ -71,23 +71,46 @@ def test_bpe_equals_the_library(docs, texts):
     assert back == {i: t or "" for i, t in enumerate(texts)}
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts, empty):
+def linked_by_all_pairs(texts):
+    """(size of the shingle set, smallest place reachable) for each text, comparing every pair."""
     sets = []
     for text in texts:
         words = (text or "").encode().translate(ASCII_LOWER).split()
         width = min(5, len(words))
         sets.append({tuple(words[i : i + width]) for i in range(len(words) - width + 1)} if words else set())
     low = list(range(len(texts)))
-    for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    low[i] = min(low[i], low[j])
+    links = [
+        (i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if a and b and 100 * len(a & b) >= 75 * len(a | b)
+    ]
+    before = None
+    while before != low:
+        before = list(low)
+        for i, j in links:
+            low[i] = min(low[i], low[j])
+    return {i: (len(s), low[i]) for i, s in enumerate(sets)}
+
+
+def test_near_duplicates_equal_all_pairs(docs, texts, empty):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard.near_duplicates(docs).collect()}
-    assert got == {i: (len(s), low[i]) for i, s in enumerate(sets)}
+    assert got == linked_by_all_pairs(texts)
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_among_texts_with_common_passages(spark, monkeypatch):
+    """Every candidate group counts as a large one, and passages are common to unrelated texts."""
+    monkeypatch.setattr(jaccard, "SMALL_GROUP", 2)
+    draw = random.Random(8)
+    passages = [" ".join(f"p{i}w{k}" for k in range(12)) for i in range(4)]
+    texts = []
+    for i in range(90):
+        own = " ".join(f"d{i // 3}w{k}" for k in range(draw.randint(2, 14)))
+        texts.append(" ".join([*draw.sample(passages, 2), own, *["more"] * (i % 3)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard.near_duplicates(docs).collect()}
+    assert got == linked_by_all_pairs(texts)
+    assert 1 < len({c for _, c in got.values()}) < len(texts)
+
+
 def test_repeats_equal_brute_force(docs, texts, empty):
     seen, want = {}, {}
     for i, text in enumerate(texts):
