@@ -30,7 +30,7 @@ PARTS = 0.65
 #: Signatures are dealt out in so many buckets for each GB of text, so that one fits in a task's memory.
 BUCKETS_PER_GB = 100
 #: Groups of up to so many candidates are compared in one go; larger ones get second signatures first.
-SMALL_GROUP = 100
+SMALL_GROUP = 10
 #: How common a shingle is gets counted in a table of this many places, so that its size is fixed.
 LOADS, SLICES = 1 << 18, 64
 #: Documents to check are found with a broadcast of their ids up to this number, about 100 MB.
@@ -185,12 +185,20 @@ def _candidate_groups(signed: DataFrame) -> DataFrame:
         signs, keys = signs[order], keys[order]
         edges = np.flatnonzero(np.diff(signs.astype(np.int64), prepend=-1, append=-1))
         groups = {np.unique(keys[a:b]).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)}
-        return pd.DataFrame({"members": [np.frombuffer(g, np.int64) for g in groups if len(g) > 8]})
+        members = [np.frombuffer(g, np.int64) for g in groups if len(g) > 8]
+        # An empty column needs its type named.
+        return pd.DataFrame({"members": pd.Series(members, dtype=object)})
 
     packed = signed.where("bucket is not null").select("bucket", "signs", "keys")
     return packed.groupBy("bucket").applyInPandas(meet, "members array<bigint>").distinct()
 
 
+def _having(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with these ids; texts are only shuffled for it if the ids are too many to broadcast."""
+    small = ids.count() <= MAX_BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_semi")
+
+
 def _links(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of set keys whose sets are similar enough.
 
@@ -225,8 +233,7 @@ def _links(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame
     near = near.mapInPandas(possible, "a bigint, b bigint").checkpoint()
     keys = near.select(F.col("a").alias("key")).union(near.select("b")).distinct()
     wanted = described.join(keys, "key").select("doc_id").distinct().checkpoint()
-    small = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_IDS else wanted
-    sets = map_texts(docs.join(small, "doc_id", "left_semi"), [], "key bigint, codes binary", codes)
+    sets = map_texts(_having(docs, wanted), [], "key bigint, codes binary", codes)
     sets = sets.dropDuplicates(["key"])
     a, b = (sets.select(F.col("key").alias(s), F.col("codes").alias(f"codes_{s}")) for s in "ab")
     return near.join(a, "a").join(b, "b").mapInPandas(similar, "a bigint, b bigint").checkpoint()
@@ -260,16 +267,16 @@ def _links_of_common_parts(
     Every group is worked through until its members are connected or have all been compared.
     """
     chosen = described.join(placed.select("key").distinct(), "key", "left_semi").select("doc_id").checkpoint()
-    docs = docs.join(chosen, "doc_id", "left_semi")
+    docs = _having(docs, chosen)
     load = _shingle_load(docs)
     groups = _candidate_groups(_sign(docs, buckets, lambda codes: rare_shingles(codes, load))).checkpoint()
-    placed, first, last = _apart(groups, links), 0, 1
+    placed, first, last = _apart(groups, links), 0, 4
     while (placed.agg(F.max("n")).first()[0] or 0) > first + 1:
         more = _links(_across(placed, first, last), docs, described)
         if not more.isEmpty():
             links = links.union(more)
             placed = _apart(groups, links)
-        first, last = last, max(SMALL_GROUP, 4 * last)
+        first, last = last, 16 * last
     return links
 
 
@@ -290,15 +297,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = _candidate_groups(signed).checkpoint()
 
     described = signed.where("bucket is null and n_shingles > 0 and doc_id is not null")
-    described = described.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles", "counts")).alias("d")).select("key", "d.*")
+    described = described.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles", "counts")).alias("d")).select("key", "d.*").checkpoint()
     first = known.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
 
     hub = F.col("members")[0]
     pairs = groups.select(hub.alias("a"), F.explode(F.slice("members", 2, F.size("members"))).alias("b")).distinct()
     links = _links(pairs, docs, described)
-    small = _apart(groups.where(F.size("members") <= SMALL_GROUP), links)
+    apart = _apart(groups, links)
+    small, large = apart.where(F.col("n") <= SMALL_GROUP), apart.where(F.col("n") > SMALL_GROUP)
     links = links.union(_links(_across(small, 1, SMALL_GROUP), docs, described))
-    large = _apart(groups.where(F.size("members") > SMALL_GROUP), links)
     if not large.isEmpty():
         links = _links_of_common_parts(large, links, docs, described, buckets)
     joined = components(links)
