@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -52,6 +52,12 @@ def _committed(spark: SparkSession, table_path: str) -> tuple[int, set[str]]:
     return max((r.versao for r in rows), default=0), {r.lote for r in rows}
 
 
+def _content_mark() -> Column:
+    """Aggregate that changes when rows of a group are added, removed or altered, in any order."""
+    rows = F.sum(F.xxhash64("*").cast("decimal(20,0)"))
+    return F.concat_ws(":", F.count(F.lit(1)), rows).alias("marca")
+
+
 def _snapshot(table_path: str, version: int) -> str:
     return f"{table_path}/versao={version:06d}"
 
@@ -61,11 +67,12 @@ def merge_batches(
     table_path: str,
     batches: Iterable[tuple[str, Callable[[], DataFrame]]],
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-) -> str:
+) -> str | None:
     """Merge named batches, in the given order, into the snapshot table at ``table_path``.
 
     ``batches`` yields (name, thunk) pairs; the thunk builds the batch's rows only
-    when the batch still has to be merged. Returns the latest snapshot's path.
+    when the batch still has to be merged. Returns the latest snapshot's path, or
+    None if no batch was ever merged.
     """
     version, done = _committed(spark, table_path)
     for name, rows in batches:
@@ -79,7 +86,7 @@ def merge_batches(
         )
         version += 1
         done.add(name)
-    return _snapshot(table_path, version)
+    return _snapshot(table_path, version) if version else None
 
 
 # Orders: latest file line wins ------------------------------------------------
@@ -115,7 +122,8 @@ def upsert_orders_from_lines(
     parsed = parse_order_lines(lines)
     batches = (("|".join(g), (lambda g=g: parsed.where(F.col("arquivo").isin(g)))) for g in groups)
     latest = merge_batches(spark, table_path, batches, merge_order_rows)
-    return spark.read.parquet(latest).select(*ORDER_COLUMNS)
+    table = spark.read.parquet(latest) if latest else merge_order_rows(None, parsed)
+    return table.select(*ORDER_COLUMNS)
 
 
 # Payments: current state per order ------------------------------------------
@@ -142,11 +150,12 @@ def upsert_payment_state(spark: SparkSession, payments: DataFrame, table_path: s
     Batches are the UTC processing days, months or years present in the data,
     plus one batch for attempts without a time. The state keeps a mergeable
     summary per id, so re-applying a batch, or applying batches in any order,
-    leaves the same table.
+    leaves the same table. A batch is logged with a mark of its content: a period
+    whose payments changed since, such as by late arrivals, is merged again.
     """
     key = _PERIODS[period]("data_processamento").cast("string")
     tagged = payments.withColumn("_lote", F.coalesce(key, F.lit("sem_data")))
-    names = [r._lote for r in tagged.select("_lote").distinct().orderBy("_lote").collect()]
+    found = tagged.groupBy("_lote").agg(_content_mark()).orderBy("_lote").collect()
 
     def merge(state: DataFrame | None, batch: DataFrame) -> DataFrame:
         partial = payment_state_partials(batch)
@@ -163,14 +172,16 @@ def upsert_payment_state(spark: SparkSession, payments: DataFrame, table_path: s
             in_range = (ts >= F.lit(start)) & (ts < F.lit(end))
         return tagged.where(in_range & (F.col("_lote") == name)).drop("_lote")
 
-    batches = ((n, (lambda n=n: rows(n))) for n in names)
+    batches = ((f"{r._lote}@{r.marca}", (lambda n=r._lote: rows(n))) for r in found)
     latest = merge_batches(spark, table_path, batches, merge)
-    return finish_payment_state(spark.read.parquet(latest))
+    return finish_payment_state(spark.read.parquet(latest) if latest else payment_state_partials(payments))
 
 
 # Report: one slice per processing day ---------------------------------------
 
-_DAYS_SCHEMA = StructType([StructField("dia", DateType(), False)])
+_DAYS_SCHEMA = StructType([StructField("dia", DateType(), False), StructField("marca", StringType(), True)])
+#: Days written and logged together; a stopped run loses at most so many.
+DAYS_PER_WRITE = 1000
 
 
 def _utc_midnight(day: date) -> datetime:
@@ -187,31 +198,40 @@ def incremental_report(
 ) -> DataFrame:
     """Declined-payment report slices, one Parquet partition per UTC processing day.
 
-    Without ``days``, every day present in ``payments`` that the progress log
-    does not list yet is run; with ``days``, exactly those days are (re)run.
-    Each run writes with dynamic partition overwrite, so it replaces only its own
-    days' slices, then records them in ``_progress``. When days are rerun on
-    request, a day whose new slice is empty gets an empty slice in place of its
-    old one. Payments without a time belong to no day and are never reported.
+    Without ``days``, every day runs whose payments have a mark of their content that
+    the progress log does not list: new days, and finished ones that
+    got late payments. With ``days``, exactly those days are (re)run. Changed orders
+    do not start a day again. Days are written in groups with dynamic partition
+    overwrite, which replaces only their own slices, and each group is recorded in
+    ``_progress`` once written, so a stopped run keeps its finished groups. A day
+    that gives no rows gets an empty slice in place of an old one. Payments without
+    a time belong to no day and are never reported.
     """
     dia = utc_date("data_processamento")
-    rerun = days is not None
-    if days is None:
-        present = payments.where(F.col("data_processamento").isNotNull()).select(dia.alias("dia")).distinct()
-        try:
-            finished = spark.read.schema(_DAYS_SCHEMA).json(f"{output_path}/_progress")
-            present = present.join(finished, "dia", "left_anti")
-        except AnalysisException as err:
-            if not _missing(err):  # the first run has no progress log yet
-                raise
-        days = [r.dia for r in present.collect()]
-    if days:
-        first, last = min(days), max(days)
+    dated = payments.where(F.col("data_processamento").isNotNull())
+    present = dated.groupBy(dia.alias("dia")).agg(_content_mark())
+    logged: set[date] = set()
+    try:
+        finished = spark.read.schema(_DAYS_SCHEMA).json(f"{output_path}/_progress")
+        logged = {r.dia for r in finished.select("dia").distinct().collect()}
+        if days is None:
+            present = present.join(finished, ["dia", "marca"], "left_anti")
+    except AnalysisException as err:
+        if not _missing(err):  # the first run has no progress log yet
+            raise
+    marks = {r.dia: r.marca for r in present.collect()}
+    chosen_days = sorted(marks if days is None else set(days))
+    schema = StructType([*REPORT_SCHEMA.fields, StructField("dia", DateType(), True)])
+    stored: set[date] = set()
+    if logged and chosen_days:
+        stored = {r.dia for r in spark.read.schema(schema).parquet(output_path).select("dia").distinct().collect()}
+    for at in range(0, len(chosen_days), DAYS_PER_WRITE):
+        group = chosen_days[at : at + DAYS_PER_WRITE]
         # The range reaches the scan as pushed filters; the list picks the exact days.
-        in_range = (F.col("data_processamento") >= F.lit(_utc_midnight(first))) & (
-            F.col("data_processamento") < F.lit(_utc_midnight(last) + timedelta(days=1))
+        in_range = (F.col("data_processamento") >= F.lit(_utc_midnight(group[0]))) & (
+            F.col("data_processamento") < F.lit(_utc_midnight(group[-1]) + timedelta(days=1))
         )
-        chosen = payments.where(in_range & dia.isin(days)).withColumn("dia", dia)
+        chosen = payments.where(in_range & dia.isin(group)).withColumn("dia", dia)
         rows = R.report_rows(chosen, orders, year, carry=("dia",))
         (
             rows.hint("rebalance", "dia")
@@ -220,17 +240,17 @@ def incremental_report(
             .partitionBy("dia")
             .parquet(output_path)
         )
-        if rerun:
-            # Only a rerun can leave an earlier slice behind: days that now give no
-            # rows get an empty slice (schema only) instead.
+        again = stored.intersection(group)
+        if again:
             filled = {r.dia for r in rows.select("dia").distinct().collect()}
             empty = spark.createDataFrame([], REPORT_SCHEMA)
-            for day in sorted(set(days) - filled):
+            for day in sorted(again - filled):
                 empty.write.mode("overwrite").parquet(f"{output_path}/dia={day.isoformat()}")
-        spark.createDataFrame([(d,) for d in days], _DAYS_SCHEMA).coalesce(1).write.mode("append").json(
+        spark.createDataFrame([(d, marks.get(d)) for d in group], _DAYS_SCHEMA).coalesce(1).write.mode("append").json(
             f"{output_path}/_progress"
         )
-    schema = StructType([*REPORT_SCHEMA.fields, StructField("dia", DateType(), True)])
+    if not chosen_days and not logged:
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(output_path)
 
 
@@ -248,7 +268,7 @@ WHERE p.status = false AND p.avaliacao_fraude.fraude = false AND p.data_processa
 def declined_report_incremental(
     spark: SparkSession, data_dir: str, year: int = 2025, output_path: str | None = None
 ) -> DataFrame:
-    """Run the per-day report for every processing day not yet finished."""
+    """Run the per-day report for every processing day that is new or got other payments since."""
     path = output_path or new_output_dir(spark, "declined_report_incremental")
     return incremental_report(spark, tables.payments(spark, data_dir), tables.orders(spark, data_dir), path, year)
 

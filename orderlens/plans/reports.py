@@ -93,7 +93,8 @@ def declined_report_by_year(spark: SparkSession, data_dir: str, output_path: str
     # execution split each year over as many tasks as its size needs (and merge
     # small ones), instead of one task per year or one file per year per task.
     write_parquet(rows.hint("rebalance", "ano"), path, partition_by=["ano"])
-    back = spark.read.parquet(path)
+    # Without rows there is no file to take a schema from.
+    back = spark.read.schema(rows.schema).parquet(path)
     return back.select(*R.REPORT_COLUMNS, F.col("ano").cast("int").alias("ano"))
 
 

@@ -185,3 +185,25 @@ def test_rerun_with_emptied_day_clears_its_slice(spark, odd_dir, tmp_path):
     again = B.incremental_report(spark, gone, orders, out, days=[day])
     assert again.where(F.col("dia") == F.lit(day)).count() == 0
     assert again.count() == sum(per_day.values()) - per_day[day]
+
+
+def test_late_payments_reach_finished_periods(spark, odd_dir, tmp_path):
+    payments, orders = tables.payments(spark, odd_dir), tables.orders(spark, odd_dir)
+    early = payments.where("id_pedido is null or pmod(hash(id_pedido), 3) > 0")
+    state, report = str(tmp_path / "state"), str(tmp_path / "report")
+    B.upsert_payment_state(spark, early, state, "year").count()
+    B.incremental_report(spark, early, orders, report).count()
+
+    def rows(df):
+        return sorted(map(repr, df.collect()))
+
+    late = B.upsert_payment_state(spark, payments, state, "year")
+    assert rows(late) == rows(S.current_payment_state(payments))
+    whole = B.incremental_report(spark, payments, orders, str(tmp_path / "whole"))
+    assert rows(B.incremental_report(spark, payments, orders, report)) == rows(whole)
+
+
+def test_batch_jobs_on_empty_tables(spark, odd_dir, tmp_path):
+    payments, orders = tables.payments(spark, odd_dir).limit(0), tables.orders(spark, odd_dir)
+    assert B.upsert_payment_state(spark, payments, str(tmp_path / "state")).count() == 0
+    assert B.incremental_report(spark, payments, orders, str(tmp_path / "report")).count() == 0
