@@ -35,7 +35,6 @@ SMALL_GROUP = 10
 LOADS, SLICES = 1 << 18, 64
 #: Documents to check are found with a broadcast of their ids up to this number, about 100 MB.
 MAX_BROADCAST_IDS = 5_000_000
-REMEMBERED_WORDS = 300_000
 U64 = np.uint64
 
 
@@ -46,34 +45,35 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(32))
 
 
-class _WordCodes(dict):
-    """64-bit codes of words, the same in every process."""
+#: Lower-cases A to Z and makes every kind of white space a blank.
+_PLAIN = ASCII_LOWER[:9] + b" " * 5 + ASCII_LOWER[14:]
+#: A 64-bit value for each byte; blanks add nothing to a word.
+_VALUES = _mix(np.arange(1, 257, dtype=U64) * U64(0x9E3779B97F4A7C15))
+_VALUES[ord(" ")] = 0
 
-    def __missing__(self, word: bytes) -> int:
-        code = 0xCBF29CE484222325
-        for at in range(0, len(word), 8):
-            code = ((code ^ int.from_bytes(word[at : at + 8], "little")) * 0x9E3779B97F4A7C15) % (1 << 64)
-            code ^= code >> 29
-        self[word] = code = (code + len(word)) % (1 << 64)
-        return code
 
-
-_CODES = _WordCodes()
+def _word_codes(text: str | None) -> np.ndarray:
+    """A 64-bit code for each word, made from its bytes and their places in it."""
+    raw = np.frombuffer(utf8(text).translate(_PLAIN).strip(b" "), np.uint8)
+    inside = raw != ord(" ")
+    starts = np.flatnonzero(inside & np.concatenate([[True], ~inside[:-1]])) if len(raw) else raw
+    if not len(starts):
+        return np.zeros(0, U64)
+    place = np.arange(len(raw)) - np.repeat(starts, np.diff(starts, append=len(raw)))
+    powers = np.cumprod(np.full(int(place.max()) + 1, 0xD6E8FEB86659FD93, U64))
+    return _mix(np.add.reduceat(_VALUES[raw] * powers[place], starts))
 
 
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted 64-bit codes of a text's distinct five-word shingles; of all its words if there are fewer."""
-    words = utf8(text).translate(ASCII_LOWER).split()
-    if not words:
-        return np.zeros(0, U64)
-    if len(_CODES) > REMEMBERED_WORDS:
-        _CODES.clear()
-    codes = _mix(np.fromiter(map(_CODES.__getitem__, words), U64, len(words)))
-    width = min(SHINGLE, len(words))
-    total = np.full(len(words) - width + 1, width, U64)
+    codes = _word_codes(text)
+    if not len(codes):
+        return codes
+    width = min(SHINGLE, len(codes))
+    total = np.full(len(codes) - width + 1, width, U64)
     for i in range(width):
-        total = _mix(total * U64(31) + codes[i : len(words) - width + 1 + i])
-    return np.unique(total)
+        total = total * U64(0x9E3779B97F4A7C15) + codes[i : len(codes) - width + 1 + i]
+    return np.unique(_mix(total))
 
 
 def signatures(codes: np.ndarray) -> np.ndarray:
@@ -134,11 +134,17 @@ def _counts(codes: np.ndarray) -> bytes:
     return np.minimum(np.bincount((codes >> U64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
 
 
-SIGNED = "bucket bigint, signs binary, keys binary, doc_id bigint, n_shingles bigint, key bigint, counts binary"
+#: Ids travel as text and counts without nulls, as pandas would turn whole numbers among nulls into inexact ones.
+DEALT = "bucket bigint, signs binary, keys binary, runs binary, doc_id string, n_shingles bigint, key bigint, counts binary"
+MET = "members array<bigint>, doc_id string, n_shingles bigint, key bigint, counts binary"
 
 
-def _sign(docs: DataFrame, buckets: int, signs_of: Callable[[np.ndarray], np.ndarray] = signatures) -> DataFrame:
-    """A row for each document with its set's size, key and counts, and rows with packed signatures by bucket."""
+def _candidates(docs: DataFrame, buckets: int, signs_of: Callable[[np.ndarray], np.ndarray] = signatures) -> DataFrame:
+    """Two kinds of rows: each document's set (size, key and counts), and lists of set keys that share a signature.
+
+    Signatures travel packed: four bytes each, and for every set its key and how many of them are its own.
+    A bucket's signatures are sorted in one task; the rows of documents are dealt evenly among the buckets.
+    """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -146,51 +152,61 @@ def _sign(docs: DataFrame, buckets: int, signs_of: Callable[[np.ndarray], np.nda
                 part = batch.iloc[at : at + 2000]
                 each = [shingle_set(t) for t in part["text"]]
                 names = [_key(s) for s in each]
-                rows = {"doc_id": part["doc_id"].to_numpy(), "n_shingles": [len(s) for s in each], "key": names}
-                yield _filled(rows | {"counts": [_counts(s) for s in each]})
+                rows = {"bucket": np.arange(at, at + len(part)) % buckets, "doc_id": part["doc_id"].to_numpy()}
+                rows |= {"n_shingles": [len(s) for s in each], "key": names, "counts": [_counts(s) for s in each]}
+                yield pd.DataFrame(rows | dict.fromkeys(("signs", "keys", "runs")))
                 sets = {k: s for k, s in zip(names, each, strict=True) if len(s)}
                 if not sets:
                     continue
                 signed = [signs_of(s) for s in sets.values()]
                 keys = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(s) for s in signed])
                 signs = np.concatenate(signed)
-                bucket = ((signs >> U64(32)) % U64(buckets)).astype(np.int64)
+                bucket = ((signs >> U64(32)) % U64(buckets)).astype(np.int32)
                 order = np.argsort(bucket, kind="stable")
-                found, starts = np.unique(bucket[order], return_index=True)
-                spans = list(zip(starts, [*starts[1:], len(order)], strict=True))
-                packed = [signs[order[a:b]].astype(np.uint32).tobytes() for a, b in spans]
-                yield _filled({"bucket": found, "signs": packed, "keys": [keys[order[a:b]].tobytes() for a, b in spans]})
-
-    return docs.select("doc_id", "text").mapInPandas(sign, SIGNED)
-
-
-def _filled(columns: dict) -> pd.DataFrame:
-    return pd.DataFrame(columns).reindex(columns=[c.split()[0] for c in SIGNED.split(", ")]).astype(
-        {c: "Int64" for c in ("bucket", "doc_id", "n_shingles", "key")}
-    )
-
-
-def _candidate_groups(signed: DataFrame) -> DataFrame:
-    """members: distinct sorted lists of set keys that share a signature."""
-
-    def meet(pieces: pd.DataFrame) -> pd.DataFrame:
-        signs = np.frombuffer(b"".join(pieces["signs"]), np.uint32)
-        keys = np.frombuffer(b"".join(pieces["keys"]), np.int64)
+                bucket, signs, keys = bucket[order], signs[order].astype(np.uint32), keys[order]
+                runs = np.flatnonzero((np.diff(bucket, prepend=-1) != 0) | (np.diff(keys, prepend=keys[0]) != 0))
+                sizes = np.diff(runs, append=len(keys)).astype(np.int32)
+                found, starts = np.unique(bucket[runs], return_index=True)
+                spans = list(zip(starts, [*starts[1:], len(runs)], strict=True))
+                ends = np.append(runs, len(keys))
+                packed = {
+                    "bucket": found,
+                    "signs": [signs[ends[a] : ends[b]].tobytes() for a, b in spans],
+                    "keys": [keys[runs[a:b]].tobytes() for a, b in spans],
+                    "runs": [sizes[a:b].tobytes() for a, b in spans],
+                }
+                yield pd.DataFrame(packed | {"doc_id": None, "n_shingles": 0, "key": 0, "counts": None})
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        described = rows["signs"].isna()
+        packed = rows[~described]
+        signs, sizes, keys = (
+            np.frombuffer(b"".join(packed[c]), t) for c, t in (("signs", np.uint32), ("runs", np.int32), ("keys", np.int64))
+        )
         order = np.argsort(signs, kind="stable")
-        signs, keys = signs[order], keys[order]
-        shared = np.concatenate([[False], signs[1:] == signs[:-1]])
+        signs, keys = signs[order], np.repeat(keys, sizes)[order]
+        shared = np.concatenate([[False], signs[1:] == signs[:-1]])[: len(signs)]
         shared[:-1] |= shared[1:]
         signs, keys = signs[shared], keys[shared]
         order = np.lexsort((keys, signs))
         signs, keys = signs[order], keys[order]
-        edges = np.flatnonzero(np.diff(signs.astype(np.int64), prepend=-1, append=-1))
-        groups = {np.unique(keys[a:b]).tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)}
-        members = [np.frombuffer(g, np.int64) for g in groups if len(g) > 8]
-        # An empty column needs its type named.
-        return pd.DataFrame({"members": pd.Series(members, dtype=object)})
-
-    packed = signed.where("bucket is not null").select("bucket", "signs", "keys")
-    return packed.groupBy("bucket").applyInPandas(meet, "members array<bigint>").distinct()
+        fresh = (np.diff(signs.astype(np.int64), prepend=-1) != 0) | (np.diff(keys, prepend=keys[:1]) != 0)
+        signs, keys = signs[fresh], keys[fresh]
+        starts = np.flatnonzero(np.diff(signs.astype(np.int64), prepend=-1))
+        # Near copies share many signatures: each group is listed once, told apart by a sum over its keys.
+        sums = np.add.reduceat(_mix(keys.view(U64)), starts) if len(starts) else keys
+        sizes = np.diff(starts, append=len(keys))
+        distinct = np.unique(sums, return_index=True)[1]
+        members = [keys[starts[i] : starts[i] + sizes[i]] for i in distinct if sizes[i] > 1]
+        known = rows.loc[described, ["doc_id", "n_shingles", "key", "counts"]]
+        lists = pd.DataFrame({"doc_id": None, "n_shingles": 0, "key": 0, "counts": None}, index=range(len(members)))
+        out = pd.concat([known, lists], ignore_index=True)
+        # Arrays and nulls only share a column of objects.
+        out["members"] = pd.Series([None] * len(known) + members, dtype=object)
+        return out
+
+    dealt = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(sign, DEALT)
+    return dealt.groupBy("bucket").applyInPandas(meet, MET)
 
 
 def _having(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -269,14 +285,15 @@ def _links_of_common_parts(
     chosen = described.join(placed.select("key").distinct(), "key", "left_semi").select("doc_id").checkpoint()
     docs = _having(docs, chosen)
     load = _shingle_load(docs)
-    groups = _candidate_groups(_sign(docs, buckets, lambda codes: rare_shingles(codes, load))).checkpoint()
-    placed, first, last = _apart(groups, links), 0, 4
+    met = _candidates(docs, buckets, lambda codes: rare_shingles(codes, load))
+    groups = met.where("members is not null").select("members").distinct().checkpoint()
+    placed, first, last = _apart(groups, links), 0, 32
     while (placed.agg(F.max("n")).first()[0] or 0) > first + 1:
         more = _links(_across(placed, first, last), docs, described)
         if not more.isEmpty():
             links = links.union(more)
             placed = _apart(groups, links)
-        first, last = last, 16 * last
+        first, last = last, 32 * last
     return links
 
 
@@ -291,12 +308,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     path = new_output_dir(spark, "shingle-sets")
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] / 1e9
     buckets = max(24, int(BUCKETS_PER_GB * size))
-    _sign(docs, buckets).write.parquet(path)
-    signed = spark.read.schema(SIGNED).parquet(path)
-    known = signed.where("bucket is null").select("doc_id", "n_shingles", "key")
-    groups = _candidate_groups(signed).checkpoint()
+    _candidates(docs, buckets).write.parquet(path)
+    met = spark.read.schema(MET).parquet(path).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    known = met.where("members is null").select("doc_id", "n_shingles", "key")
+    groups = met.where("members is not null").select("members").distinct().checkpoint()
 
-    described = signed.where("bucket is null and n_shingles > 0 and doc_id is not null")
+    described = met.where("members is null and n_shingles > 0 and doc_id is not null")
     described = described.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles", "counts")).alias("d")).select("key", "d.*").checkpoint()
     first = known.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
 
