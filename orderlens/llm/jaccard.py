@@ -127,11 +127,21 @@ def _key(codes: np.ndarray) -> int:
 
 
 def _counts(codes: np.ndarray) -> bytes:
-    """How many of a set's shingles lie in each of 256 parts, at most 255.
+    """How many of a set's shingles lie in each of 256 or more equal parts, at most 255.
 
-    The counts of two sets differ by at most as much in total as the sets do.
+    The counts of two sets differ by at most as much in total as the sets do. Large sets have more
+    parts, as their counts would otherwise be alike by chance.
     """
-    return np.minimum(np.bincount((codes >> U64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
+    bits = max(8, len(codes).bit_length() - 2)
+    counts = np.bincount((codes >> U64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _least_difference(x: bytes, y: bytes) -> int:
+    """In how many shingles two sets differ at least, by their counts in parts that both have."""
+    parts = min(len(x), len(y))
+    x, y = (np.frombuffer(c, np.uint8).reshape(parts, -1).sum(axis=1, dtype=np.int64) for c in (x, y))
+    return int(np.abs(x - y).sum())
 
 
 #: Ids travel as text and counts without nulls, as pandas would turn whole numbers among nulls into inexact ones.
@@ -224,9 +234,9 @@ def _links(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame
 
     def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, 256).astype(np.int16) for c in ("x", "y"))
             size = (batch["n"] + batch["m"]).to_numpy()
-            yield batch.loc[7 * np.abs(x - y).sum(axis=1, dtype=np.int64) <= size, ["a", "b"]]
+            least = np.fromiter(map(_least_difference, batch["x"], batch["y"]), np.int64, len(batch))
+            yield batch.loc[7 * least <= size, ["a", "b"]]
 
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
