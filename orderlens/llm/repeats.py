@@ -5,6 +5,10 @@ window's anchor is the 25-byte string in it with the smallest hash, and a piece
 windows with the same anchor. Only pieces whose anchor occurs in several documents travel. Each
 task sorts the suffixes of its pieces column by column: every round puts one more symbol in front
 of each piece, and updates the collection's Burrows-Wheeler order and common prefixes.
+
+An anchor that very many pieces share, such as one in a footer or a licence, would fill a task.
+The 50-byte strings over such anchors are compared as single rows instead, so that Spark merges
+equal ones before they travel and no task holds all places of a passage.
 """
 
 from __future__ import annotations
@@ -24,6 +28,12 @@ LENGTH, ANCHOR = 50, 25
 WIDTH = 2 * LENGTH - ANCHOR  # the longest piece
 SEGMENT = 1 << 20
 BUCKETS_PER_GB = 100
+#: About how many pieces may share an anchor before their strings are compared as single rows.
+COMMON = 10_000
+#: Common anchors are found in one of so many documents, and in all documents over SEGMENT bytes.
+SAMPLE = 64
+#: So many repeated strings over common anchors are sent to every executor; more are joined by a shuffle.
+MAX_BROADCAST_STRINGS = 500_000
 U64 = np.uint64
 FACTOR = 0x9E3779B97F4A7C15
 POWERS = np.cumprod(np.full(SEGMENT, FACTOR, U64))
@@ -81,22 +91,80 @@ def suffix_order(text: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return own, at, prefix
 
 
+def _cuts(starts: np.ndarray, n: int) -> list[tuple[int, int]]:
+    """Start and end of each part of ``n`` rows; no parts if there are no rows."""
+    return list(zip(starts, np.append(starts[1:], n)[: len(starts)], strict=True))
+
+
 def _dealt(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]:
     bucket = ((hashes >> U64(32)) % U64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     names, starts = np.unique(bucket[order], return_index=True)
-    return names, [order[a:b] for a, b in zip(starts, [*starts[1:], len(order)], strict=True)]
+    return names, [order[a:b] for a, b in _cuts(starts, len(order))]
 
 
 def _by_document(ids: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
     order = np.argsort(ids, kind="stable")
     names, starts = np.unique(ids[order], return_index=True)
-    cuts = list(zip(starts, [*starts[1:], len(order)], strict=True))
+    cuts = _cuts(starts, len(order))
     return pd.DataFrame({"doc_id": names} | {k: [v[order[a:b]].tobytes() for a, b in cuts] for k, v in columns.items()})
 
 
-def _shared_pieces(docs: DataFrame, buckets: int) -> DataFrame:
-    """doc_id and numbers (packed, 32-bit) of the pieces whose anchor occurs in several documents."""
+def common_anchors(docs: DataFrame) -> np.ndarray:
+    """Hashes of the anchors that about ``COMMON`` pieces or more share."""
+    long = F.octet_length("text") > SEGMENT
+    sample = docs.where(long | (F.rand(1) < 1 / SAMPLE)).select("text", F.when(long, 1).otherwise(SAMPLE).alias("weight"))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text, weight in zip(batch["text"], batch["weight"], strict=True):
+                anchors, n = np.unique(pieces(utf8(text))[0], return_counts=True)
+                yield pd.DataFrame({"anchor": anchors.view(np.int64), "n": n * weight})
+
+    counts = sample.mapInPandas(count, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
+    found = [r["anchor"] for r in counts.where(F.col("n") >= COMMON).collect()]
+    return np.array(found, np.int64).view(U64)
+
+
+def _common_spans(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """What ``_repeated_spans`` gives, for the strings over common anchors."""
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                raw = utf8(text)
+                anchor, start, end = pieces(raw)
+                chosen = np.isin(anchor, common)
+                change = np.zeros(len(raw) + 1, np.int8)
+                np.add.at(change, start[chosen], 1)
+                np.add.at(change, end[chosen] - LENGTH + 1, -1)
+                places = np.flatnonzero(np.cumsum(change, dtype=np.int8))
+                for low in range(0, len(places), 100_000):
+                    part = places[low : low + 100_000]
+                    yield pd.DataFrame({"doc_id": doc_id, "start": part, "string": [raw[p : p + LENGTH] for p in part]})
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                ids, starts = batch["doc_id"].to_numpy(np.int64), batch["start"].to_numpy(np.int64)
+                # Strings that start at neighbouring bytes make one span.
+                new = np.append(True, (np.diff(ids) != 0) | (np.diff(starts) != 1))
+                yield _by_document(ids[new], starts=starts[new], ends=starts[np.append(new[1:], True)] + LENGTH)
+
+    strings = docs.select("doc_id", "text").mapInPandas(send, "doc_id bigint, start bigint, string binary")
+    owners = strings.groupBy("string").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+    owners = owners.where("owner < last").select("string", "owner").checkpoint()
+    if owners.count() <= MAX_BROADCAST_STRINGS:
+        owners = F.broadcast(owners)
+    repeated = strings.join(owners, "string").where("owner < doc_id").select("doc_id", "start")
+    return repeated.mapInPandas(pack, "doc_id bigint, starts binary, ends binary")
+
+
+def _shared_pieces(docs: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
+    """doc_id and numbers (packed, 32-bit) of the pieces whose anchor occurs in several documents.
+
+    Pieces with an anchor in ``common`` are left out.
+    """
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -106,6 +174,8 @@ def _shared_pieces(docs: DataFrame, buckets: int) -> DataFrame:
                 sizes = [len(x) for x in each]
                 hashes, ids = np.concatenate(each), np.repeat(part["doc_id"].to_numpy(np.int64), sizes)
                 numbers = np.concatenate([np.arange(s, dtype=np.int32) for s in sizes])
+                rare = ~np.isin(hashes, common)
+                hashes, ids, numbers = hashes[rare], ids[rare], numbers[rare]
                 names, rows = _dealt(hashes, buckets)
                 packed = {"signs": hashes.astype(np.uint32), "ids": ids, "numbers": numbers}
                 yield pd.DataFrame({"bucket": names} | {k: [v[r].tobytes() for r in rows] for k, v in packed.items()})
@@ -190,9 +260,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         ids = table.select("doc_id")
         return table, F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
-    shared, ids = listed(_shared_pieces(docs, buckets), "numbers")
+    common = common_anchors(docs)
+    shared, ids = listed(_shared_pieces(docs, buckets, common), "numbers")
     compared = docs.join(ids, "doc_id", "left_semi").join(shared, "doc_id")
-    spans, ids = listed(_repeated_spans(compared, buckets), "starts", "ends")
+    spans = _repeated_spans(compared, buckets)
+    if len(common):
+        spans = spans.unionByName(_common_spans(docs, common))
+    spans, ids = listed(spans, "starts", "ends")
 
     def cut(batch):
         out = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -124,6 +125,30 @@ def test_repeats_equal_brute_force(docs, texts, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("broadcast", [0, 500_000])
+def test_repeats_over_common_anchors_are_the_same(docs, monkeypatch, broadcast):
+    want = {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(docs).collect()}
+    monkeypatch.setattr(repeats, "COMMON", 3)
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
+    monkeypatch.setattr(repeats, "MAX_BROADCAST_STRINGS", broadcast)
+    assert len(repeats.common_anchors(docs)) > 10
+    assert {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(docs).collect()} == want
+
+
+def test_no_task_gets_all_copies_of_a_common_line(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON", 100)
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
+    line = "This line stands at the end of every page of the whole made-up site."
+    pages = spark.range(400).selectExpr("id doc_id", f"concat(sha2(string(id), 512), ' {line}') text")
+    text = {r["doc_id"]: r["text"].encode() for r in pages.collect()}
+    compared = Counter()
+    for row in repeats._shared_pieces(pages, 24, repeats.common_anchors(pages)).collect():
+        compared.update(repeats.pieces(text[row["doc_id"]])[0][np.frombuffer(row["numbers"], np.int32)].tolist())
+    assert max(compared.values()) < 100
+    kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in repeats.remove_repeats(pages).collect()}
+    assert kept[0].endswith(line) and all(len(kept[i]) <= 129 for i in range(1, 400))
+
+
 def test_decontamination(spark, docs, texts, empty):
     items = [("1", texts[3]), ("2", "one"), ("3", None), (None, texts[4])]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
