@@ -1,8 +1,7 @@
 """Fuzzy grouping of product names and matching of orphan payments to orders.
 
-Nothing compares all pairs. A raw name only meets the catalogue entries that share
-its first word or first letters, and keeps the best by a score (a max, merged
-map-side). An orphan payment meets the order sharing its normalized id, or else the
+Nothing compares all pairs. A misspelled word meets the words that share one of its
+parts, wherever the wrong letter is, and a long title the names it starts with. An orphan payment meets the order sharing its normalized id, or else the
 latest order with its amount created before it, through an as-of lookup.
 """
 
@@ -18,7 +17,12 @@ from orderlens.operators.lines import strip_ws
 from orderlens.operators.orders import normalize_product
 from orderlens.operators.report import order_total
 from orderlens.schemas import PAYMENT_COLUMNS
+from orderlens.storage import shared_root
 
+#: A name or word on so many times as many rows as a similar one is the right form of it.
+DOMINANCE = 4
+#: Most wrong letters in a misspelled word, however long.
+MAX_EDITS = 3
 
 
 def fold(c: Column) -> Column:
@@ -26,75 +30,95 @@ def fold(c: Column) -> Column:
     return F.translate(normalize_product(c), ACCENTED, UNACCENTED)
 
 
-def product_catalogue(orders: DataFrame, max_words: int = 4, min_rows: int = 5) -> DataFrame:
-    """Catalogue products learnt from the data: short names seen on at least ``min_rows`` order rows.
+def _blocks(words: DataFrame, max_distance: float, reach: int) -> DataFrame:
+    """Parts of each word by which words within the allowed edits of each other are found.
 
-    For each folded key the most frequent normalized spelling (accents kept) is
-    the catalogue name.
+    A word of length L with up to d edits keeps one of its d + 1 parts, moved by at most d letters.
+    With ``reach`` 0 a word gives its own parts, else what it has at the places of other words' parts.
     """
-    names = orders.where(F.col("produto").isNotNull()).select(
-        normalize_product().alias("nome"), fold(F.col("produto")).alias("chave")
+    lengths = words.withColumn("_l", F.explode(F.expr(f"sequence(length(palavra) - {reach}, length(palavra) + {reach})")))
+    edits = lengths.withColumn("_d", _edits(F.col("_l"), max_distance))
+    edits = edits.where((F.col("_d") > 0) & (F.abs(F.col("_l") - F.length("palavra")) <= F.col("_d")))
+    parts = edits.withColumn("_i", F.explode(F.expr("sequence(0, _d)"))).selectExpr(
+        "*", "int(_i * _l div (_d + 1)) _from", "int((_i + 1) * _l div (_d + 1)) _to"
     )
-    short = names.where(F.size(F.split("chave", " ")) <= max_words)
-    spellings = short.groupBy("chave", "nome").agg(F.count(F.lit(1)).alias("n"))
-    per_key = spellings.groupBy("chave").agg(
-        F.sum("n").alias("linhas"), F.max(F.struct("n", "nome")).alias("top")
-    )
-    return per_key.where(F.col("linhas") >= min_rows).select("chave", F.col("top.nome").alias("produto_catalogo"))
+    shift = f"least(_d, {reach})"
+    moved = parts.withColumn("_s", F.explode(F.expr(f"sequence(-{shift}, {shift})")))
+    inside = moved.where("_from + _s >= 0 and _to + _s <= length(palavra)")
+    return inside.select(*words.columns, "_l", "_i", F.expr("substring(palavra, _from + _s + 1, _to - _from)").alias("_parte"))
+
+
+def _edits(length: Column, max_distance: float) -> Column:
+    return F.least(F.floor(length * max_distance), F.lit(MAX_EDITS)).cast("int")
+
+
+def word_corrections(names: DataFrame, max_distance: float = 0.25) -> DataFrame:
+    """Misspelled words (``palavra``) of the names in ``chave``, with the right word (``certa``).
+
+    A word is a misspelling if a similar one is on at least ``DOMINANCE`` times as many rows
+    (``linhas``). Words with digits are sizes and models, and stay.
+    """
+    words = names.select(F.explode(F.array_distinct(F.split("chave", " "))).alias("palavra"), "linhas")
+    words = words.where(~F.col("palavra").rlike("[0-9]")).groupBy("palavra").agg(F.sum("linhas").alias("n")).checkpoint()
+    right = _blocks(words, max_distance, 0).withColumnsRenamed({"palavra": "certa", "n": "n_certa"})
+    pairs = _blocks(words, max_distance, MAX_EDITS).join(right, ["_l", "_i", "_parte"])
+    pairs = pairs.where(F.col("n_certa") >= DOMINANCE * F.col("n")).select("palavra", "certa", "n_certa").distinct()
+    pairs = pairs.withColumn("_e", F.levenshtein("palavra", "certa"))
+    pairs = pairs.where(F.col("_e") <= _edits(F.length("certa"), max_distance)).checkpoint()
+    wrong = pairs.select(F.col("palavra").alias("certa")).distinct()
+    best = F.max(F.struct(-F.col("_e"), "n_certa", "certa"))["certa"]
+    return pairs.join(wrong, "certa", "left_anti").groupBy("palavra").agg(best.alias("certa"))
 
 
 def cluster_product_names(orders: DataFrame, max_distance: float = 0.25) -> DataFrame:
     """Map every raw product name to a catalogue product.
 
-    A name whose folded words start with a catalogue entry's words belongs to it
-    (the longest such entry wins), which catches long marketplace titles; else the
-    closest entry by edit distance, relative to length, within ``max_distance``
-    (misspellings). Names matching nothing keep their own normalized spelling.
-    Output: produto, produto_catalogo, metodo (exato, prefixo, aproximado,
-    sem_grupo), linhas.
+    Misspelled words are corrected first. A name whose words start with those of a name on at least
+    ``DOMINANCE`` times as many rows is a title of that product; every other name is a product of
+    its own. Only ratios of row counts decide, so the answer stays as the table grows. The
+    catalogue name is the product's most frequent normalized spelling, accents kept.
+    Output: produto, produto_catalogo, metodo (exato, prefixo, aproximado, or sem_grupo for a name
+    that shares its product with no other), linhas.
     """
-    catalogue = product_catalogue(orders)
     raw = orders.where(F.col("produto").isNotNull()).groupBy("produto").agg(F.count(F.lit(1)).alias("linhas"))
-    raw = raw.withColumn("chave_nome", fold(F.col("produto")))
-    cat_blocks = catalogue.select(
-        "chave",
-        "produto_catalogo",
-        F.explode(F.array_distinct(F.array(F.split("chave", " ")[0], F.substring("chave", 1, 3)))).alias("bloco"),
-    )
-    raw_blocks = raw.select(
-        "produto",
-        "chave_nome",
-        F.explode(F.array_distinct(F.array(F.split("chave_nome", " ")[0], F.substring("chave_nome", 1, 3)))).alias("bloco"),
-    )
-    pairs = raw_blocks.join(cat_blocks, "bloco").select("produto", "chave_nome", "chave", "produto_catalogo").distinct()
-    is_prefix = (F.col("chave_nome") == F.col("chave")) | F.col("chave_nome").startswith(F.concat(F.col("chave"), F.lit(" ")))
-    head = F.substring("chave_nome", 1, F.length("chave") + 2)
-    distance = F.levenshtein(F.split("chave_nome", " ")[0], F.split("chave", " ")[0]) / F.greatest(
-        F.length(F.split("chave", " ")[0]), F.lit(1)
+    # Several steps read the distinct names, so they are stored.
+    shared_root(orders.sparkSession)
+    raw = raw.withColumn("chave", fold(F.col("produto"))).checkpoint()
+    names = raw.groupBy("chave").agg(F.sum("linhas").alias("linhas"))
+    words = names.select("chave", F.posexplode(F.split("chave", " ")).alias("_p", "palavra"))
+    words = words.join(word_corrections(names, max_distance), "palavra", "left")
+    ordered = F.sort_array(F.collect_list(F.struct("_p", F.coalesce("certa", "palavra").alias("w"))))
+    corrected = words.groupBy("chave").agg(F.array_join(ordered["w"], " ").alias("certo"))
+
+    spelled = raw.join(corrected, "chave").withColumn("nome", normalize_product()).checkpoint()
+    per_spelling = spelled.groupBy("certo", "chave", "nome").agg(F.sum("linhas").alias("n"))
+    top = F.max(F.struct(F.col("chave") == F.col("certo"), "n", "nome"))["nome"]
+    products = per_spelling.groupBy("certo").agg(F.sum("n").alias("n"), top.alias("nome"))
+
+    # Heads are joined by hash, as those of a long title together are much longer than the title.
+    heads = products.where("instr(certo, ' ') > 0").select("certo", "n", F.split("certo", " ").alias("_w"))
+    heads = heads.select(
+        "certo", "n", F.explode(F.expr("transform(sequence(1, size(_w) - 1), i -> xxhash64(array_join(slice(_w, 1, i), ' ')))")).alias("_h")
     )
-    scored = pairs.select(
-        "produto",
-        "produto_catalogo",
-        F.when(F.col("chave_nome") == F.col("chave"), F.lit(3)).when(is_prefix, F.lit(2)).otherwise(F.lit(1)).alias("nivel"),
-        F.length("chave").alias("comprimento"),
-        (-F.levenshtein(head, F.col("chave")).cast("double")).alias("proximidade"),
-        distance.alias("distancia"),
-        # The longest of the names that a title starts with; among misspellings only closeness counts.
-        F.when(is_prefix, F.length("chave")).otherwise(0).alias("ordem"),
-    ).where((F.col("nivel") >= 2) | (F.col("distancia") <= max_distance))
-    best = scored.groupBy("produto").agg(
-        F.max(F.struct("nivel", "ordem", "proximidade", "comprimento", "produto_catalogo")).alias("b")
+    shorter = products.select(F.xxhash64("certo").alias("_h"), F.col("certo").alias("base"), F.col("n").alias("n_base"), F.col("nome").alias("nome_base"))
+    titles = heads.join(shorter, "_h").where(
+        F.col("certo").startswith(F.concat("base", F.lit(" "))) & (F.col("n_base") >= DOMINANCE * F.col("n"))
+    ).checkpoint()
+    # What dominates a title's base also dominates the title, so the base is a product of its own.
+    bases = titles.join(titles.select(F.col("certo").alias("base")).distinct(), "base", "left_anti")
+    longest = F.max(F.struct(F.length("base"), "base", "nome_base"))
+    grouped = products.join(bases.groupBy("certo").agg(longest.alias("b")), "certo", "left").select(
+        "certo", F.coalesce("b.nome_base", "nome").alias("produto_catalogo"), F.col("b.base").alias("_base")
     )
-    metodo = F.when(F.col("b.nivel") == 3, "exato").when(F.col("b.nivel") == 2, "prefixo").when(
-        F.col("b.nivel") == 1, "aproximado"
-    ).otherwise("sem_grupo")
-    joined = raw.join(best, "produto", "left")
-    return joined.select(
-        "produto",
-        F.coalesce(F.col("b.produto_catalogo"), normalize_product()).alias("produto_catalogo"),
-        metodo.alias("metodo"),
-        "linhas",
+    found = spelled.join(grouped, "certo")
+    members = found.groupBy("produto_catalogo").agg(F.count(F.lit(1)).alias("_n"))
+    metodo = (
+        F.when(F.col("_n") == 1, "sem_grupo")
+        .when(F.col("chave").startswith(F.concat("_base", F.lit(" "))), "prefixo")
+        .when(F.col("_base").isNull() & (F.col("chave") == F.col("certo")), "exato")
+        .otherwise("aproximado")
     )
+    return found.join(members, "produto_catalogo").select("produto", "produto_catalogo", metodo.alias("metodo"), "linhas")
 
 
 def match_orphan_payments(payments: DataFrame, orders: DataFrame, max_days: int | None = None) -> DataFrame:

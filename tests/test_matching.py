@@ -40,6 +40,27 @@ def test_titles_and_spellings(spark):
     assert got["TELESCOPIO"] == ("TELESCOPIO", "sem_grupo")
 
 
+def test_product_names_do_not_depend_on_the_number_of_rows(spark):
+    # Made-up product names: typos in the first letters and further on, and a product of five words.
+    counts = {
+        "CADEIRA GAMER": 40,
+        "KADEIRA GAMER": 3,
+        "CAFETEIRA": 40,
+        "CAFETERIA": 5,
+        "SUPORTE DE PAREDE PARA TV": 20,
+        "SUPORTE DE PAREDE PARA TV ARTICULADO PRETO": 1,
+    }
+    want = {n: n for n in counts} | {
+        "KADEIRA GAMER": "CADEIRA GAMER",
+        "CAFETERIA": "CAFETEIRA",
+        "SUPORTE DE PAREDE PARA TV ARTICULADO PRETO": "SUPORTE DE PAREDE PARA TV",
+    }
+    for times in (1, 20):
+        rows = [(name,) for name, n in counts.items() for _ in range(n * times)]
+        got = M.cluster_product_names(spark.createDataFrame(rows, "produto string")).collect()
+        assert {r.produto: r.produto_catalogo for r in got} == want
+
+
 def test_orphans_find_their_order(spark):
     utc = dt.timezone.utc
     t = dt.datetime(2025, 3, 1, 10, tzinfo=utc)
