@@ -1,7 +1,7 @@
 """License scan: ordered signature rules over a text's words.
 
 A rule is a regular expression over the text's lower-cased words, joined by single
-spaces. It runs only on texts that hold its keyword. Where detections overlap, one that
+spaces. It runs only on texts that hold one of its keywords. Where detections overlap, one that
 lies inside another of the same or a higher priority is dropped.
 """
 
@@ -29,20 +29,21 @@ PHRASES = [
     ("mit", "mit license"),
 ]
 
-#: label | keyword | name as written in prose | SPDX identifier | address, all as words.
+#: label | keywords | name as written in prose | SPDX identifier | address, all as words.
 LICENSES = """
-gpl-1.0 | gpl | (?:gnu )?gpl (?:version |v ?)?1(?: 0)? | gpl 1 0(?: only| or later)? | gnu org licenses old licenses gpl 1 0
-gpl-2.0 | gpl | (?:gnu )?gpl (?:version |v ?)?2(?: 0)? | gpl 2 0(?: only| or later)? | gnu org licenses old licenses gpl 2 0
-gpl-3.0 | gpl | (?:gnu )?gpl (?:version |v ?)?3(?: 0)? | gpl 3 0(?: only| or later)? | gnu org licenses gpl 3 0
+gpl-1.0 | gpl gplv1 gpl1 | (?:gnu )?gpl ?(?:version |v ?)?1(?: 0)? | gpl 1 0(?: only| or later)? | gnu org licenses old licenses gpl 1 0
+gpl-2.0 | gpl gplv2 gpl2 | (?:gnu )?gpl ?(?:version |v ?)?2(?: 0)? | gpl 2 0(?: only| or later)? | gnu org licenses old licenses gpl 2 0
+gpl-3.0 | gpl gplv3 gpl3 | (?:gnu )?gpl ?(?:version |v ?)?3(?: 0)? | gpl 3 0(?: only| or later)? | gnu org licenses gpl 3 0
+gpl | gpl | (?:gnu )?gpl | gpl | gnu org licenses gpl
 gpl-1.0 | general | gnu general public license (?:version |v ?)1(?: 0)? | gnu gpl 1 0 | opensource org licenses gpl 1 0
 gpl-2.0 | general | gnu general public license (?:version |v ?)2(?: 0)? | gnu gpl 2 0 | opensource org licenses gpl 2 0
 gpl-3.0 | general | gnu general public license (?:version |v ?)3(?: 0)? | gnu gpl 3 0 | opensource org licenses gpl 3 0
 lgpl-2.0 | library | gnu library general public license(?: version 2)? | lgpl 2 0(?: only| or later)? | gnu org licenses old licenses lgpl 2 0
 lgpl-2.1 | lesser | gnu lesser general public license (?:version |v ?)2 1 | lgpl 2 1(?: only| or later)? | gnu org licenses old licenses lgpl 2 1
 lgpl-3.0 | lesser | gnu lesser general public license (?:version |v ?)3(?: 0)? | lgpl 3 0(?: only| or later)? | gnu org licenses lgpl 3 0
-lgpl | lgpl | (?:gnu )?lgpl(?: v?[23](?: [01])?)? | lgpl | gnu org licenses lgpl
+lgpl | lgpl lgplv2 lgplv3 lgpl2 lgpl3 | (?:gnu )?lgpl(?: ?(?:version |v ?)?[23](?: [01])?)? | lgpl | gnu org licenses lgpl
 agpl-3.0 | affero | gnu affero general public license(?: version 3| v3)? | agpl 3 0(?: only| or later)? | gnu org licenses agpl 3 0
-agpl | agpl | (?:gnu )?agpl(?: v?3(?: 0)?)? | agpl | gnu org licenses agpl
+agpl | agpl agplv3 agpl3 | (?:gnu )?agpl(?: ?(?:version |v ?)?3(?: 0)?)? | agpl | gnu org licenses agpl
 gfdl | documentation | gnu free documentation license(?: version 1 [123])? | gfdl 1 [123](?: only| or later)? | gnu org licenses fdl
 apache-1.1 | apache | apache (?:software )?license (?:version |v ?)?1 1 | apache 1 1 | apache org licenses license 1 1
 apache-2.0 | apache | apache (?:software )?license (?:version |v ?)?2(?: 0)? | apache 2 0 | apache org licenses license 2 0
@@ -115,7 +116,7 @@ GRANT = (
 
 class Rule(NamedTuple):
     label: str
-    keyword: bytes
+    keywords: frozenset[bytes]
     pattern: re.Pattern[bytes]
     priority: int
     confidence: float
@@ -131,9 +132,9 @@ class Detection(NamedTuple):
     always: bool
 
 
-def _rule(label: str, keyword: str, pattern: str, priority: int, confidence: float, always: bool = False) -> Rule:
+def _rule(label: str, keywords: str, pattern: str, priority: int, confidence: float, always: bool = False) -> Rule:
     compiled = re.compile(rf"(?<![^ ])(?:{pattern})(?![^ ])".encode())
-    return Rule(label, keyword.encode(), compiled, priority, confidence, always)
+    return Rule(label, frozenset(keywords.encode().split()), compiled, priority, confidence, always)
 
 
 @cache
@@ -141,12 +142,12 @@ def rules() -> list[Rule]:
     """All rules, highest priority first: identifiers, grants, addresses, plain names."""
     found = [_rule(label, phrase.split()[0], phrase, 10, 0.6, always=True) for label, phrase in PHRASES]
     for line in LICENSES.strip().splitlines():
-        label, keyword, name, spdx, address = (part.strip() for part in line.split(" | "))
+        label, keywords, name, spdx, address = (part.strip() for part in line.split(" | "))
         found += [
             _rule(label, "spdx", f"spdx license identifier {spdx}", 40, 0.99),
-            _rule(label, keyword, GRANT.format(name=f"(?:{name})"), 30, 0.95),
+            _rule(label, keywords, GRANT.format(name=f"(?:{name})"), 30, 0.95),
             _rule(label, address.split()[0], address, 20, 0.9),
-            _rule(label, keyword, name, 10, 0.7),
+            _rule(label, keywords, name, 10, 0.7),
         ]
     return sorted(found, key=lambda r: -r.priority)
 
@@ -159,7 +160,7 @@ def detect(words: list[bytes]) -> list[Detection]:
     joined = b" ".join(words)
     found = []
     for rule in rules():
-        if rule.keyword in present:
+        if not rule.keywords.isdisjoint(present):
             for m in rule.pattern.finditer(joined):
                 start = joined.count(b" ", 0, m.start())
                 end = start + m[0].count(b" ") + 1
@@ -176,7 +177,7 @@ def detect(words: list[bytes]) -> list[Detection]:
 
 @cache
 def _keywords() -> frozenset[bytes]:
-    return frozenset(r.keyword for r in rules())
+    return frozenset().union(*(r.keywords for r in rules()))
 
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:

@@ -53,6 +53,25 @@ def test_licenses(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("GPLv2", "gpl-2.0"),
+        ("Licensed under the GPLv3+.", "gpl-3.0"),
+        ("GNU GPL version 3", "gpl-3.0"),
+        ("SPDX-License-Identifier: GPL-2.0-only", "gpl-2.0"),
+        ("https://www.gnu.org/licenses/gpl-3.0", "gpl-3.0"),
+        ("LGPLv3", "lgpl"),
+        ("LGPLv2.1", "lgpl"),
+        ("AGPLv3", "agpl"),
+        ("released under the GNU GPL", "gpl"),
+        ("GPL", "gpl"),
+    ],
+)
+def test_names_of_the_gpl(text, label):
+    assert {d.label for d in licenses.detect(text.encode().translate(licenses.WORD_BYTES).split())} == {label}
+
+
 def test_bpe_equals_the_library(docs, texts):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("needs TOKENIZER_DIR")
