@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame, SparkSession
@@ -87,7 +87,9 @@ def _block_matrix(rows: DataFrame, n: int, sums: list[int]) -> tuple[BlockMatrix
     blocks = keyed.mapInPandas(cut, "block int, cells binary").rdd.map(
         lambda r: ((r["block"], 0), DenseMatrix(BLOCK_ROWS, width, np.frombuffer(r["cells"])))
     )
-    return BlockMatrix(blocks, BLOCK_ROWS, width, n_blocks * BLOCK_ROWS, width), n_blocks
+    matrix = BlockMatrix(blocks, BLOCK_ROWS, width, n_blocks * BLOCK_ROWS, width)
+    # Each product reads the blocks more than once, and bringing them from Python is slow.
+    return matrix.persist(StorageLevel.MEMORY_AND_DISK), n_blocks
 
 
 def whiten(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
