@@ -115,7 +115,7 @@ class Tokenizer:
     def merge_short(self, pieces: list[bytes]) -> list[bytes]:
         """``merge_piece`` for many short pieces at once, packed.
 
-        Each piece has a tree of one wide node: a column of pair leaves under their minimum.
+        Each piece is a column of pair leaves. With so few, their minimum is found without inner nodes.
         """
         count = len(pieces)
         n = np.fromiter(map(len, pieces), np.int64, count)
@@ -275,11 +275,25 @@ def decode_ids(encoded: DataFrame, description: str, columns: list[str]) -> Data
     return map_texts(source, columns, "ids binary, decoded string", work)
 
 
+def encode_and_decode(docs: DataFrame, description: str, columns: list[str]) -> DataFrame:
+    """``columns``, ids and decoded: ``encode_texts`` and ``decode_ids`` in one step, for a round trip.
+
+    One Python worker does both, so each task holds the vocabulary once.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(description)
+
+    def work(batch):
+        tokenizer = _tokenizer(shared.value)
+        ids = tokenizer.encode_all([text or "" for text in batch["__text"]])
+        return {"ids": ids, "decoded": [tokenizer.decode(x) for x in ids]}
+
+    return map_texts(docs, columns, "ids binary, decoded string", work)
+
+
 def token_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the text they decode to."""
-    description = read_description(folder)
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), description, ["doc_id"])
-    return decode_ids(encoded, description, ["doc_id"]).select(
+    docs = read_table(spark, data_dir, "documents")
+    return encode_and_decode(docs, read_description(folder), ["doc_id"]).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -87,11 +87,14 @@ def fit_toxicity(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: f
     return model
 
 
-def _sample(texts: DataFrame, count: int) -> list[np.ndarray]:
-    """Word codes of about ``MAX_TRAINING_TEXTS`` of the rows, or of all if there are fewer."""
-    if count > MAX_TRAINING_TEXTS:
-        share = int(1_000_000 * MAX_TRAINING_TEXTS / count)
-        texts = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+def _sample(rows: DataFrame, count: int) -> DataFrame:
+    """About ``MAX_TRAINING_TEXTS`` of the rows, drawn by doc_id, or all if there are fewer."""
+    if count <= MAX_TRAINING_TEXTS:
+        return rows
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * MAX_TRAINING_TEXTS / count))
+
+
+def _codes(texts: DataFrame) -> list[np.ndarray]:
     coded = map_texts(texts, [], "codes binary", lambda b: {"codes": [word_codes(t).tobytes() for t in b["__text"]]})
     return [np.frombuffer(row["codes"], np.uint32) for row in coded.toLocalIterator()]
 
@@ -107,8 +110,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: str = "true")
     n_known, n_toxic = known.agg(F.count("*"), F.count(F.when(F.col("toxic") == 1, 1))).first()
     model = ToxicityModel()
     if n_toxic:
-        toxic = docs.join(known.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
-        model = fit_toxicity(_sample(toxic, n_toxic), _sample(docs, docs.count()), n_toxic / n_known)
+        # The ids are drawn first: few enough to send them to the texts.
+        ids = _sample(known.where("toxic = 1").select("doc_id"), n_toxic)
+        toxic = docs.join(F.broadcast(ids), "doc_id", "left_semi")
+        model = fit_toxicity(_codes(toxic), _codes(_sample(docs, docs.count())), n_toxic / n_known)
     return map_texts(
         docs,
         ["doc_id"],
