@@ -46,8 +46,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, packed in four bytes each, with the text they decode to."""
-    description = bpe.read_description()
-    return bpe.decode_ids(bpe.encode_texts(docs, description, ["doc_id"]), description, ["doc_id"]).select(
+    return bpe.encode_and_decode(docs, bpe.read_description(), ["doc_id"]).select(
         "doc_id", "ids", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.col("decoded").alias("text")
     )
 

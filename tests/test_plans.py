@@ -28,7 +28,9 @@ def test_report_scan_gets_flags_and_year(spark, sf_small, no_broadcast):
     plan = plan_text(R.build_report(tables.payments(spark, sf_small), tables.orders(spark, sf_small)))
     assert "Not(EqualTo(avaliacao_fraude.fraude,true))" in plan and "Not(EqualTo(status,true))" in plan
     assert "GreaterThanOrEqual(data_criacao," in plan and "LessThan(data_criacao," in plan
-    assert "ReadSchema: struct<id_pedido:string,forma_pagamento:string,status:boolean,avaliacao_fraude:struct<fraude:boolean>>" in plan
+    # The processing time splits the rows of a busy order when sorting.
+    read = "id_pedido:string,forma_pagamento:string,status:boolean,data_processamento:timestamp,avaliacao_fraude:struct<fraude:boolean>"
+    assert f"ReadSchema: struct<{read}>" in plan
     assert "SortMergeJoin" in plan and "rangepartitioning(UF" in plan
 
 
