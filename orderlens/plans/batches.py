@@ -1,56 +1,26 @@
-"""Batch jobs that merge or replace slices of a table, safe to stop and rerun.
-
-Keyed tables are kept as numbered Parquet snapshots with a small commit log
-written by Spark next to them (``_log``). Each merge reads the latest snapshot,
-merges one batch, writes the next snapshot, then logs the batch: a run that stops
-before logging simply redoes that batch, and a logged batch is never applied
-twice. Reading each snapshot back from storage also cuts the lineage, so a long
-series of merges never builds an ever-growing plan.
-"""
+"""Batch jobs that merge or replace slices of a table, safe to stop and rerun."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from orderlens.functions.paths import file_path
 from orderlens.functions.utc import utc_date, utc_month_start, utc_year
 from orderlens.operators import report as R
 from orderlens.operators.lines import ORDER_FILE_SUFFIX, data_files, parse_order_lines
 from orderlens.operators.sequences import finish_payment_state, merge_payment_state, payment_state_partials
-from orderlens.schemas import ORDER_COLUMNS, REPORT_SCHEMA
-from orderlens.sources.files import write_parquet
+from orderlens.schemas import ORDER_COLUMNS, PAYMENTS, REPORT_SCHEMA
 from orderlens.sources import tables
+from orderlens.sources.keyed import PARTS, KeyedTable, is_missing
 from orderlens.storage import new_output_dir
 
-_LOG_SCHEMA = StructType([StructField("versao", LongType(), False), StructField("lote", StringType(), False)])
-
-
-def _missing(err: AnalysisException) -> bool:
-    return err.getCondition() == "PATH_NOT_FOUND"
-
-
-def _log(spark: SparkSession, table_path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_LOG_SCHEMA).json(f"{table_path}/_log")
-    except AnalysisException as err:
-        if _missing(err):  # a table that was never written has no log yet
-            return None
-        raise
-
-
-def _committed(spark: SparkSession, table_path: str) -> tuple[int, set[str]]:
-    """Latest snapshot number and the batches already merged (one log row per batch)."""
-    log = _log(spark, table_path)
-    if log is None:
-        return 0, set()
-    rows = log.collect()
-    return max((r.versao for r in rows), default=0), {r.lote for r in rows}
-
 
 def _content_mark() -> Column:
     """Aggregate that changes when rows of a group are added, removed or altered, in any order."""
@@ -58,35 +28,20 @@ def _content_mark() -> Column:
     return F.concat_ws(":", F.count(F.lit(1)), rows).alias("marca")
 
 
-def _snapshot(table_path: str, version: int) -> str:
-    return f"{table_path}/versao={version:06d}"
-
-
 def merge_batches(
-    spark: SparkSession,
-    table_path: str,
+    table: KeyedTable,
     batches: Iterable[tuple[str, Callable[[], DataFrame]]],
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-) -> str | None:
-    """Merge named batches, in the given order, into the snapshot table at ``table_path``.
+) -> DataFrame | None:
+    """Merge named batches in the given order; returns the table's rows, None if no batch had any.
 
-    ``batches`` yields (name, thunk) pairs; the thunk builds the batch's rows only
-    when the batch still has to be merged. Returns the latest snapshot's path, or
-    None if no batch was ever merged.
+    ``batches`` yields pairs of a name and a function that builds the batch's rows; it is called only
+    for batches that still have to be merged.
     """
-    version, done = _committed(spark, table_path)
     for name, rows in batches:
-        if name in done:
-            continue
-        state = spark.read.parquet(_snapshot(table_path, version)) if version else None
-        merged = merge(state, rows())
-        write_parquet(merged, _snapshot(table_path, version + 1))
-        spark.createDataFrame([(version + 1, name)], _LOG_SCHEMA).coalesce(1).write.mode("append").json(
-            f"{table_path}/_log"
-        )
-        version += 1
-        done.add(name)
-    return _snapshot(table_path, version) if version else None
+        if name not in table.batches:
+            table.merge(name, rows(), merge)
+    return table.read()
 
 
 # Orders: latest file line wins ------------------------------------------------
@@ -100,7 +55,7 @@ def merge_order_rows(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     The position travels with the row, so merging the same file twice, or files
     out of order, gives the same table.
     """
-    rows = batch.where(F.col("id_pedido").isNotNull()).select(*_ORDER_STATE)
+    rows = batch.select(*_ORDER_STATE)
     if state is not None:
         rows = state.select(*_ORDER_STATE).unionByName(rows)
     latest = rows.groupBy("id_pedido").agg(F.max(F.struct(*_ORDER_STATE)).alias("r"))
@@ -108,7 +63,7 @@ def merge_order_rows(state: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def upsert_orders_from_lines(
-    spark: SparkSession, lines: DataFrame, table_path: str, files_per_batch: int = 1
+    spark: SparkSession, lines: DataFrame, table_path: str, files_per_batch: int = 1, parts: int = PARTS
 ) -> DataFrame:
     """Merge order CSV files, in ascending path order, into a table keyed by id.
 
@@ -119,11 +74,10 @@ def upsert_orders_from_lines(
     """
     files = [r.arquivo for r in data_files(lines, ORDER_FILE_SUFFIX).select("arquivo").distinct().orderBy("arquivo").collect()]
     groups = [files[i : i + files_per_batch] for i in range(0, len(files), files_per_batch)]
-    parsed = parse_order_lines(lines)
+    parsed = parse_order_lines(lines).where(F.col("id_pedido").isNotNull())
     batches = (("|".join(g), (lambda g=g: parsed.where(F.col("arquivo").isin(g)))) for g in groups)
-    latest = merge_batches(spark, table_path, batches, merge_order_rows)
-    table = spark.read.parquet(latest) if latest else merge_order_rows(None, parsed)
-    return table.select(*ORDER_COLUMNS)
+    table = merge_batches(KeyedTable(spark, table_path, parts=parts), batches, merge_order_rows)
+    return (merge_order_rows(None, parsed) if table is None else table).select(*ORDER_COLUMNS)
 
 
 # Payments: current state per order ------------------------------------------
@@ -144,23 +98,18 @@ def _period_bounds(name: str, period: str) -> tuple[datetime, datetime]:
     return start, datetime(nxt.year, nxt.month, nxt.day, tzinfo=timezone.utc)
 
 
-def upsert_payment_state(spark: SparkSession, payments: DataFrame, table_path: str, period: str = "month") -> DataFrame:
-    """Merge payment attempts into the current payment state of each order, one period per batch.
+def _merge_states(state: DataFrame | None, batch: DataFrame) -> DataFrame:
+    return batch if state is None else merge_payment_state(state, batch)
 
-    Batches are the UTC processing days, months or years present in the data,
-    plus one batch for attempts without a time. The state keeps a mergeable
-    summary per id, so re-applying a batch, or applying batches in any order,
-    leaves the same table. A batch is logged with a mark of its content: a period
-    whose payments changed since, such as by late arrivals, is merged again.
-    """
+
+def _payment_batches(
+    payments: DataFrame, period: str, mark: Callable[[str, str], str]
+) -> list[tuple[str, Callable[[], DataFrame]]]:
+    """Batches of the payments by processing period; ``mark`` names one by its period and content."""
     key = _PERIODS[period]("data_processamento").cast("string")
     tagged = payments.withColumn("_lote", F.coalesce(key, F.lit("sem_data")))
     found = tagged.groupBy("_lote").agg(_content_mark()).orderBy("_lote").collect()
 
-    def merge(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-        partial = payment_state_partials(batch)
-        return partial if state is None else merge_payment_state(state, partial)
-
     def rows(name: str) -> DataFrame:
         # The period's time range reaches the scan as pushed filters; the tag keeps
         # the batch exact.
@@ -170,18 +119,66 @@ def upsert_payment_state(spark: SparkSession, payments: DataFrame, table_path: s
         else:
             start, end = _period_bounds(name, period)
             in_range = (ts >= F.lit(start)) & (ts < F.lit(end))
-        return tagged.where(in_range & (F.col("_lote") == name)).drop("_lote")
+        return payment_state_partials(tagged.where(in_range & (F.col("_lote") == name)))
+
+    return [(mark(r._lote, r.marca), (lambda n=r._lote: rows(n))) for r in found]
+
+
+def upsert_payment_state(spark: SparkSession, payments: DataFrame, table_path: str, period: str = "month") -> DataFrame:
+    """Merge payment attempts into the current payment state of each order, one period per batch.
+
+    Batches are the UTC processing days, months or years present in the data,
+    plus one batch for attempts without a time. The state keeps a mergeable
+    summary per id, so re-applying a batch, or applying batches in any order,
+    leaves the same table. A batch is logged with a mark of its content: a period
+    whose payments changed since, such as by late arrivals, is merged again.
+    Finding such periods reads all payments; ``upsert_payment_files`` reads new files only.
+    """
+    batches = _payment_batches(payments, period, lambda name, content: f"{name}@{content}")
+    state = merge_batches(KeyedTable(spark, table_path), batches, _merge_states)
+    return finish_payment_state(payment_state_partials(payments) if state is None else state)
+
 
-    batches = ((f"{r._lote}@{r.marca}", (lambda n=r._lote: rows(n))) for r in found)
-    latest = merge_batches(spark, table_path, batches, merge)
-    return finish_payment_state(spark.read.parquet(latest) if latest else payment_state_partials(payments))
+_FILES = "arquivo string, alterado timestamp, tamanho bigint"
+#: New files that are read and logged together.
+FILES_PER_GROUP = 10_000
+
+
+def upsert_payment_files(
+    spark: SparkSession, payments_path: str, table_path: str, period: str = "month", parts: int = PARTS
+) -> DataFrame:
+    """``upsert_payment_state`` for a folder of Parquet files that grows: only new files are read.
+
+    A file is new if no earlier run logged its path, time and size. Its payments are merged into the
+    state by processing period, whatever periods they belong to, so late ones need no second look at
+    old files. A file that was replaced counts as new; what only its old version held stays merged.
+    """
+    files = spark.read.schema(PAYMENTS).parquet(payments_path).select(
+        file_path().alias("arquivo"),
+        F.col("_metadata.file_modification_time").alias("alterado"),
+        F.col("_metadata.file_size").alias("tamanho"),
+    )
+    new = files.distinct()
+    try:
+        new = new.join(spark.read.schema(_FILES).parquet(f"{table_path}/_arquivos"), new.columns, "left_anti")
+    except AnalysisException as err:
+        if not is_missing(err):  # the first run has no log yet
+            raise
+    table = KeyedTable(spark, table_path, parts=parts)
+    found = new.orderBy("arquivo").collect()
+    for at in range(0, len(found), FILES_PER_GROUP):
+        group = found[at : at + FILES_PER_GROUP]
+        payments = spark.read.schema(PAYMENTS).parquet(*[r.arquivo for r in group])
+        name = hashlib.sha256(repr(group).encode()).hexdigest()[:16]
+        merge_batches(table, _payment_batches(payments, period, lambda p, _, name=name: f"{p}@{name}"), _merge_states)
+        spark.createDataFrame(group, _FILES).coalesce(1).write.mode("append").parquet(f"{table_path}/_arquivos")
+    state = table.read()
+    return finish_payment_state(payment_state_partials(spark.createDataFrame([], PAYMENTS)) if state is None else state)
 
 
 # Report: one slice per processing day ---------------------------------------
 
 _DAYS_SCHEMA = StructType([StructField("dia", DateType(), False), StructField("marca", StringType(), True)])
-#: Days written and logged together; a stopped run loses at most so many.
-DAYS_PER_WRITE = 1000
 
 
 def _utc_midnight(day: date) -> datetime:
@@ -195,13 +192,14 @@ def incremental_report(
     output_path: str,
     year: int = 2025,
     days: list | None = None,
+    days_per_write: int = 30,
 ) -> DataFrame:
     """Declined-payment report slices, one Parquet partition per UTC processing day.
 
     Without ``days``, every day runs whose payments have a mark of their content that
     the progress log does not list: new days, and finished ones that
     got late payments. With ``days``, exactly those days are (re)run. Changed orders
-    do not start a day again. Days are written in groups with dynamic partition
+    do not start a day again. Days are written in groups of ``days_per_write`` with dynamic partition
     overwrite, which replaces only their own slices, and each group is recorded in
     ``_progress`` once written, so a stopped run keeps its finished groups. A day
     that gives no rows gets an empty slice in place of an old one. Payments without
@@ -217,7 +215,7 @@ def incremental_report(
         if days is None:
             present = present.join(finished, ["dia", "marca"], "left_anti")
     except AnalysisException as err:
-        if not _missing(err):  # the first run has no progress log yet
+        if not is_missing(err):  # the first run has no progress log yet
             raise
     marks = {r.dia: r.marca for r in present.collect()}
     chosen_days = sorted(marks if days is None else set(days))
@@ -225,8 +223,8 @@ def incremental_report(
     stored: set[date] = set()
     if logged and chosen_days:
         stored = {r.dia for r in spark.read.schema(schema).parquet(output_path).select("dia").distinct().collect()}
-    for at in range(0, len(chosen_days), DAYS_PER_WRITE):
-        group = chosen_days[at : at + DAYS_PER_WRITE]
+    for at in range(0, len(chosen_days), days_per_write):
+        group = chosen_days[at : at + days_per_write]
         # The range reaches the scan as pushed filters; the list picks the exact days.
         in_range = (F.col("data_processamento") >= F.lit(_utc_midnight(group[0]))) & (
             F.col("data_processamento") < F.lit(_utc_midnight(group[-1]) + timedelta(days=1))
@@ -284,4 +282,4 @@ def payment_status_upsert(
 ) -> DataFrame:
     """Merge all payment attempts, one processing period per batch, into the payment-state table."""
     path = table_path or new_output_dir(spark, "payment_state")
-    return upsert_payment_state(spark, tables.payments(spark, data_dir), path, period)
+    return upsert_payment_files(spark, tables.table_path(data_dir, tables.PAYMENTS_TABLE), path, period)

@@ -1,4 +1,7 @@
 import datetime as dt
+import os
+
+import pytest
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from orderlens.operators import sequences as S
 from orderlens.plans import batches as B
 from orderlens.plans import ingest as I
 from orderlens.sources import tables
+from orderlens.sources.keyed import KeyedTable
 from tests.oracle import assert_same_multiset, norm_rows
 
 INCREMENTAL_SQL = B.DECLINED_REPORT_INCREMENTAL_SQL
@@ -22,10 +26,10 @@ def test_incremental_report_resumes_and_reruns(spark, odd_dir, tmp_path):
     days = [r.d for r in payments.select(F.to_date("data_processamento").alias("d")).where("d is not null").distinct().orderBy("d").collect()]
     # A first run stops after some days; the next run finishes the rest.
     B.incremental_report(spark, payments, orders, out, days=days[: len(days) // 3])
-    result = B.incremental_report(spark, payments, orders, out)
+    result = B.incremental_report(spark, payments, orders, out, days_per_write=500)
     assert_same_multiset(result, odd_dir, INCREMENTAL_SQL)
     # Rerunning one day changes nothing.
-    again = B.incremental_report(spark, payments, orders, out, days=[days[len(days) // 2]])
+    again = B.incremental_report(spark, payments, orders, out, days=[days[len(days) // 2]], days_per_write=500)
     assert_same_multiset(again, odd_dir, INCREMENTAL_SQL)
 
 
@@ -177,12 +181,12 @@ def test_rerun_with_emptied_day_clears_its_slice(spark, odd_dir, tmp_path):
     out = str(tmp_path / "inc_empty")
     payments = tables.payments(spark, odd_dir)
     orders = tables.orders(spark, odd_dir)
-    B.incremental_report(spark, payments, orders, out)
+    B.incremental_report(spark, payments, orders, out, days_per_write=500)
     per_day = {r.dia: r["count"] for r in spark.read.parquet(out).groupBy("dia").count().collect()}
     day = max(per_day, key=per_day.get)
     # The day's payments disappear upstream; rerunning that day leaves it empty.
     gone = payments.where(F.to_date("data_processamento") != F.lit(day))
-    again = B.incremental_report(spark, gone, orders, out, days=[day])
+    again = B.incremental_report(spark, gone, orders, out, days=[day], days_per_write=500)
     assert again.where(F.col("dia") == F.lit(day)).count() == 0
     assert again.count() == sum(per_day.values()) - per_day[day]
 
@@ -192,18 +196,91 @@ def test_late_payments_reach_finished_periods(spark, odd_dir, tmp_path):
     early = payments.where("id_pedido is null or pmod(hash(id_pedido), 3) > 0")
     state, report = str(tmp_path / "state"), str(tmp_path / "report")
     B.upsert_payment_state(spark, early, state, "year").count()
-    B.incremental_report(spark, early, orders, report).count()
+    B.incremental_report(spark, early, orders, report, days_per_write=500).count()
 
     def rows(df):
         return sorted(map(repr, df.collect()))
 
     late = B.upsert_payment_state(spark, payments, state, "year")
     assert rows(late) == rows(S.current_payment_state(payments))
-    whole = B.incremental_report(spark, payments, orders, str(tmp_path / "whole"))
-    assert rows(B.incremental_report(spark, payments, orders, report)) == rows(whole)
+    whole = B.incremental_report(spark, payments, orders, str(tmp_path / "whole"), days_per_write=500)
+    assert rows(B.incremental_report(spark, payments, orders, report, days_per_write=500)) == rows(whole)
 
 
 def test_batch_jobs_on_empty_tables(spark, odd_dir, tmp_path):
     payments, orders = tables.payments(spark, odd_dir).limit(0), tables.orders(spark, odd_dir)
     assert B.upsert_payment_state(spark, payments, str(tmp_path / "state")).count() == 0
-    assert B.incremental_report(spark, payments, orders, str(tmp_path / "report")).count() == 0
+    assert B.incremental_report(spark, payments, orders, str(tmp_path / "report"), days_per_write=500).count() == 0
+
+
+def _files(path):
+    return {str(p): p.stat().st_mtime_ns for p in path.rglob("*.parquet")}
+
+
+def _present_files(table):
+    return {p.split("/parte=")[1].split("/")[0]: p for p in table.read().inputFiles()}
+
+
+def test_small_batch_leaves_other_parts_alone(spark, odd_dir, tmp_path):
+    payments = tables.payments(spark, odd_dir)
+    path = str(tmp_path / "state")
+    B.upsert_payment_state(spark, payments, path, "year")
+    before, old_files = _present_files(KeyedTable(spark, path)), _files(tmp_path)
+    one = payments.where("id_pedido is not null and status").limit(1).withColumn("data_processamento", F.lit(dt.datetime(2030, 1, 1)))
+    row = one.collect()[0]
+    got = B.upsert_payment_state(spark, spark.createDataFrame([row], payments.schema), path, "year")
+    after = _present_files(KeyedTable(spark, path))
+    assert len(before) > 1 and len(set(before.values()) - set(after.values())) == 1
+    assert old_files.items() <= _files(tmp_path).items()
+    assert got.where(F.col("id_pedido") == row.id_pedido).first().data_processamento.year == 2030
+
+
+def test_payment_files_are_read_once(spark, odd_dir, tmp_path):
+    payments = tables.payments(spark, odd_dir)
+    source, state = str(tmp_path / "new payments+1"), str(tmp_path / "state")
+    payments.where("pmod(hash(id_pedido), 3) > 0").write.parquet(source)
+    B.upsert_payment_files(spark, source, state, "year").count()
+    payments.where("id_pedido is null or pmod(hash(id_pedido), 3) = 0").write.mode("append").parquet(source)
+    got = B.upsert_payment_files(spark, source, state, "year")
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, S.current_payment_state(payments).collect()))
+    # Old files are not opened again: this one no longer holds Parquet, but has its old time and size.
+    for file in (tmp_path / "new payments+1").glob("*.parquet"):
+        stat = file.stat()
+        data = file.read_bytes()
+        footer = int.from_bytes(data[-8:-4], "little") + 8
+        file.write_bytes(b"x" * (len(data) - footer) + data[-footer:])
+        os.utime(file, ns=(stat.st_atime_ns, stat.st_mtime_ns))
+        (file.parent / f".{file.name}.crc").unlink(missing_ok=True)
+    assert B.upsert_payment_files(spark, source, state, "year").count() == got.count()
+
+
+def test_stopped_report_keeps_finished_days(spark, odd_dir, tmp_path, monkeypatch):
+    payments, orders, out = tables.payments(spark, odd_dir), tables.orders(spark, odd_dir), str(tmp_path / "report")
+    runs = []
+
+    def stop_at_third(*args, rows=R.report_rows, **kwargs):
+        runs.append(1)
+        if len(runs) == 3:
+            raise KeyboardInterrupt
+        return rows(*args, **kwargs)
+
+    monkeypatch.setattr(R, "report_rows", stop_at_third)
+    with pytest.raises(KeyboardInterrupt):
+        B.incremental_report(spark, payments, orders, out)
+    assert spark.read.json(f"{out}/_progress").count() == 60
+
+
+def test_stopped_merge_is_repeated(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), parts=4)
+    first = spark.createDataFrame([(str(i), 1) for i in range(20)], "id_pedido string, n int")
+
+    def add(state, batch):
+        rows = batch if state is None else state.unionByName(batch)
+        return rows.groupBy("id_pedido").agg(F.sum("n").cast("int").alias("n"))
+
+    table.merge("a", first, add)
+    # A merge that wrote its files but not its log entry.
+    first.withColumn("parte", F.lit(0)).write.partitionBy("parte").parquet(str(tmp_path / "t" / "versao=00000002"))
+    again = KeyedTable(spark, str(tmp_path / "t"))
+    assert not again.merge("a", first, add) and again.merge("b", first.limit(5), add) and again.parts == 4
+    assert sorted(r.n for r in KeyedTable(spark, str(tmp_path / "t")).read().collect()) == [1] * 15 + [2] * 5
