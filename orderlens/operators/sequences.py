@@ -64,6 +64,11 @@ def merge_payment_state(*states: DataFrame) -> DataFrame:
     return union.groupBy("id_pedido").agg(F.max("ultimo").alias("ultimo"), F.max("aprovado").alias("aprovado"))
 
 
+def add_payment_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The state of a table (None: empty) with a batch's merged in."""
+    return batch if state is None else merge_payment_state(state, batch)
+
+
 def finish_payment_state(state: DataFrame) -> DataFrame:
     status = F.when(F.col("ultimo.s") == 2, F.lit(True)).when(F.col("ultimo.s") == 1, F.lit(False))
     return state.select(

@@ -15,7 +15,7 @@ from orderlens.functions.paths import file_path
 from orderlens.functions.utc import utc_date, utc_month_start, utc_year
 from orderlens.operators import report as R
 from orderlens.operators.lines import ORDER_FILE_SUFFIX, data_files, parse_order_lines
-from orderlens.operators.sequences import finish_payment_state, merge_payment_state, payment_state_partials
+from orderlens.operators.sequences import add_payment_state, finish_payment_state, payment_state_partials
 from orderlens.schemas import ORDER_COLUMNS, PAYMENTS, REPORT_SCHEMA
 from orderlens.sources import tables
 from orderlens.sources.keyed import PARTS, KeyedTable, is_missing
@@ -98,10 +98,6 @@ def _period_bounds(name: str, period: str) -> tuple[datetime, datetime]:
     return start, datetime(nxt.year, nxt.month, nxt.day, tzinfo=timezone.utc)
 
 
-def _merge_states(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    return batch if state is None else merge_payment_state(state, batch)
-
-
 def _payment_batches(
     payments: DataFrame, period: str, mark: Callable[[str, str], str]
 ) -> list[tuple[str, Callable[[], DataFrame]]]:
@@ -135,7 +131,7 @@ def upsert_payment_state(spark: SparkSession, payments: DataFrame, table_path: s
     Finding such periods reads all payments; ``upsert_payment_files`` reads new files only.
     """
     batches = _payment_batches(payments, period, lambda name, content: f"{name}@{content}")
-    state = merge_batches(KeyedTable(spark, table_path), batches, _merge_states)
+    state = merge_batches(KeyedTable(spark, table_path), batches, add_payment_state)
     return finish_payment_state(payment_state_partials(payments) if state is None else state)
 
 
@@ -170,7 +166,7 @@ def upsert_payment_files(
         group = found[at : at + FILES_PER_GROUP]
         payments = spark.read.schema(PAYMENTS).parquet(*[r.arquivo for r in group])
         name = hashlib.sha256(repr(group).encode()).hexdigest()[:16]
-        merge_batches(table, _payment_batches(payments, period, lambda p, _, name=name: f"{p}@{name}"), _merge_states)
+        merge_batches(table, _payment_batches(payments, period, lambda p, _, name=name: f"{p}@{name}"), add_payment_state)
         spark.createDataFrame(group, _FILES).coalesce(1).write.mode("append").parquet(f"{table_path}/_arquivos")
     state = table.read()
     return finish_payment_state(payment_state_partials(spark.createDataFrame([], PAYMENTS)) if state is None else state)
