@@ -29,6 +29,8 @@ ISO_TIMESTAMP = (
     r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
 )
 
+NUMBERS = {"valor_unitario": "double", "quantidade": "long", "id_cliente": "long"}
+
 QUARANTINE_COLUMNS = ["arquivo", "linha", "texto", "motivo"]
 
 
@@ -60,6 +62,29 @@ def _cell_count(texto: Column) -> Column:
     return F.size(F.split(outside_quotes, ";", -1))
 
 
+def _typed_cells(cells: dict[str, Column]) -> dict[str, Column]:
+    """An order line's cells, by name, as the columns' types; NULL where they don't parse."""
+    numbers = {name: cells[name].try_cast(kind) for name, kind in NUMBERS.items()}
+    return cells | numbers | {"data_criacao": parse_iso_timestamp(cells["data_criacao"])}
+
+
+def _cell_fault(n: Column, cells: dict[str, Column], typed: dict[str, Column]) -> Column:
+    """The first reason why a line of ``n`` cells is no valid order; NULL if it is one."""
+
+    def bad(name: str, shape: str | None = None) -> Column:
+        misshapen = ~cells[name].rlike(shape) if shape else F.lit(False)
+        return cells[name].isNotNull() & (misshapen | typed[name].isNull())
+
+    return (
+        F.when(n != 7, F.lit("numero_de_campos"))
+        .when(cells["id_pedido"].isNull(), F.lit("id_pedido_vazio"))
+        .when(bad("valor_unitario", DECIMAL), F.lit("valor_unitario_invalido"))
+        .when(bad("quantidade", INTEGER), F.lit("quantidade_invalida"))
+        .when(bad("data_criacao"), F.lit("data_criacao_invalida"))
+        .when(bad("id_cliente", INTEGER), F.lit("id_cliente_invalido"))
+    )
+
+
 def validate_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split order CSV lines into typed rows and quarantined lines.
 
@@ -76,25 +101,11 @@ def validate_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     body = files.where((F.col("linha") > 1) & ~is_blank()).join(header_ok, "arquivo", "left")
     c = F.col("cells")
-    typed = {
-        "id_pedido": c["c0"],
-        "produto": c["c1"],
-        "valor_unitario": c["c2"].try_cast("double"),
-        "quantidade": c["c3"].try_cast("long"),
-        "data_criacao": parse_iso_timestamp(c["c4"]),
-        "uf": c["c5"],
-        "id_cliente": c["c6"].try_cast("long"),
-    }
+    cells = {name: c[f"c{i}"] for i, name in enumerate(ORDER_COLUMNS)}
+    typed = _typed_cells(cells)
     checked = body.select("arquivo", "linha", "texto", "header_ok", _cells(F.col("texto")).alias("cells"), _cell_count(F.col("texto")).alias("n"))
-    reason = (
-        F.when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("cabecalho_invalido"))
-        .when(F.col("n") != 7, F.lit("numero_de_campos"))
-        .when(c["c0"].isNull(), F.lit("id_pedido_vazio"))
-        .when(c["c2"].isNotNull() & (~c["c2"].rlike(DECIMAL) | typed["valor_unitario"].isNull()), F.lit("valor_unitario_invalido"))
-        .when(c["c3"].isNotNull() & (~c["c3"].rlike(INTEGER) | typed["quantidade"].isNull()), F.lit("quantidade_invalida"))
-        .when(c["c4"].isNotNull() & typed["data_criacao"].isNull(), F.lit("data_criacao_invalida"))
-        .when(c["c6"].isNotNull() & (~c["c6"].rlike(INTEGER) | typed["id_cliente"].isNull()), F.lit("id_cliente_invalido"))
-    )
+    bad_header = ~F.coalesce(F.col("header_ok"), F.lit(False))
+    reason = F.when(bad_header, F.lit("cabecalho_invalido")).otherwise(_cell_fault(F.col("n"), cells, typed))
     with_reason = checked.withColumn("motivo", reason)
     valid = with_reason.where(F.col("motivo").isNull()).select(
         "arquivo", "linha", *[typed[name].alias(name) for name in ORDER_COLUMNS]
@@ -109,6 +120,40 @@ def validate_order_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+def repair_order_lines(quarantine: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split quarantined order lines into repaired rows and those beyond repair.
+
+    ``quarantine`` is the second table of ``validate_order_lines``: it has the first line of each file
+    with an unexpected header. If that line names the seven columns once each, in any order, the
+    file's cells are taken by those names; otherwise the file gives no rows. A ``<br>`` that ends a
+    line is removed, one comma between digits is a price's decimal sign, and a creation time may be
+    dd/mm/yyyy (midnight UTC). The result must then meet the rules of ``validate_order_lines``.
+    Lines beyond repair keep their text and get the reason that remains; headers are in neither table.
+    """
+    names = F.transform(F.split("texto", ";", -1), lambda x: F.lower(strip_ws(x)))
+    headers = quarantine.where("linha = 1").select("arquivo", names.alias("nomes"))
+    expected = F.lit(ORDER_COLUMNS)
+    usable = F.sort_array("nomes") == F.sort_array(expected)
+    order = F.when(F.col("motivo") != "cabecalho_invalido", expected).when(usable, F.col("nomes"))
+    text = F.regexp_replace("texto", r"<br>\z", "")
+    lines = (
+        quarantine.where("linha > 1")
+        .join(headers, "arquivo", "left")
+        .select("arquivo", "linha", "texto", order.alias("nomes"), _cells(text).alias("c"), _cell_count(text).alias("n"))
+        .withColumn("c", F.array(*[F.col(f"c.c{i}") for i in range(7)]))
+    )
+    cells = {name: F.get("c", F.array_position("nomes", name).cast("int") - 1) for name in ORDER_COLUMNS}
+    cells["valor_unitario"] = F.regexp_replace(cells["valor_unitario"], r"^([^,.]*[0-9]),([0-9][^,.]*)$", "$1.$2")
+    cells["data_criacao"] = F.regexp_replace(cells["data_criacao"], r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$2-$1")
+    bound = lines.select("arquivo", "linha", "texto", "nomes", "n", *[cells[name].alias(name) for name in ORDER_COLUMNS])
+    cells = {name: F.col(name) for name in ORDER_COLUMNS}
+    typed = _typed_cells(cells)
+    fault = F.when(F.col("nomes").isNull(), F.lit("cabecalho_invalido")).otherwise(_cell_fault(F.col("n"), cells, typed))
+    checked = bound.withColumn("motivo", fault)
+    repaired = checked.where("motivo is null").select("arquivo", "linha", *[typed[c].alias(c) for c in ORDER_COLUMNS])
+    return repaired, checked.where("motivo is not null").select(*QUARANTINE_COLUMNS)
+
+
 _RAW = "struct<" + ",".join(f"{f.name}:string" for f in PAYMENTS.fields) + ">"
 _RAW_FRAUD = "struct<fraude:string,score:string>"
 
@@ -138,7 +183,8 @@ def _object_checks(obj: Column) -> Column:
             F.lit("data_processamento_invalida"),
         )
         .when(
-            raw["avaliacao_fraude"].isNotNull() & F.json_object_keys(raw["avaliacao_fraude"]).isNull(),
+            raw["avaliacao_fraude"].isNotNull()
+            & (F.json_object_keys(raw["avaliacao_fraude"]).isNull() | ~_not_text(obj, "avaliacao_fraude")),
             F.lit("avaliacao_fraude_invalida"),
         )
         .when(raw_fraud["fraude"].isNotNull() & typed_fraud["fraude"].isNull(), F.lit("fraude_invalida"))

@@ -8,7 +8,7 @@ hot id into one task, and pair counts are recovered as products of the counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import ACCENTED, UNACCENTED
@@ -476,3 +476,54 @@ def payment_method_normalization(payments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("linhas")
     )
     return counts.select("forma_pagamento", canonical_method().alias("forma_normalizada"), "linhas")
+
+
+DECLINE_RATE_SHIFTS_SQL = """
+WITH o AS (SELECT forma_pagamento, CAST(data_processamento AT TIME ZONE 'UTC' AS DATE) AS dia, id_pedido,
+                  bool_or(status) AS aprovado
+           FROM pagamentos WHERE id_pedido IS NOT NULL AND status IS NOT NULL AND data_processamento IS NOT NULL
+           GROUP BY ALL),
+     d AS (SELECT forma_pagamento, dia, COUNT(*) AS pedidos, COUNT(*) FILTER (NOT aprovado) AS recusados
+           FROM o GROUP BY ALL),
+     b AS (SELECT d.*, (SELECT CAST(SUM(e.pedidos) AS DOUBLE) FROM d e WHERE e.forma_pagamento IS NOT DISTINCT FROM
+                        d.forma_pagamento AND e.dia BETWEEN d.dia - 28 AND d.dia - 1) AS n,
+                  (SELECT CAST(SUM(e.recusados) AS DOUBLE) FROM d e WHERE e.forma_pagamento IS NOT DISTINCT FROM
+                        d.forma_pagamento AND e.dia BETWEEN d.dia - 28 AND d.dia - 1) AS r FROM d)
+SELECT forma_pagamento, dia, pedidos, recusados, recusados / pedidos AS taxa, r / n AS taxa_anterior,
+       CASE WHEN r > 0 AND r < n THEN (recusados * n - pedidos * r) / sqrt(pedidos * r * (n - r)) END AS desvio
+FROM b WHERE n > 0
+"""
+
+
+def decline_rate_shifts(payments: DataFrame, days: int = 28) -> DataFrame:
+    """Per payment method and UTC day, how the share of declined orders departs from the ``days`` before.
+
+    An order counts once per method and day, as declined if no attempt of it was approved then, so
+    retries don't weigh more. ``desvio`` is in standard deviations of a day with as many orders at the
+    earlier rate, positive when more is declined; NULL if all or none were declined before. Methods
+    count as stored. Days without any order of the method in the days before are left out.
+    """
+    rows = payments.where("id_pedido is not null and status is not null and data_processamento is not null")
+    per_order = rows.groupBy("forma_pagamento", utc_date("data_processamento").alias("dia"), "id_pedido").agg(
+        F.max("status").alias("aprovado")
+    )
+    per_day = per_order.groupBy("forma_pagamento", "dia").agg(
+        F.count("*").alias("pedidos"), F.count_if(~F.col("aprovado")).alias("recusados")
+    )
+    # One row per method and day is left, so a window over each method's days stays small.
+    before = Window.partitionBy("forma_pagamento").orderBy(F.unix_date("dia")).rangeBetween(-days, -1)
+    n, r = F.col("n"), F.col("r")
+    shift = (F.col("recusados") * n - F.col("pedidos") * r) / F.sqrt(F.col("pedidos") * r * (n - r))
+    return (
+        per_day.withColumns({c: F.sum(of).over(before).cast("double") for c, of in (("n", "pedidos"), ("r", "recusados"))})
+        .where("n > 0")
+        .select(
+            "forma_pagamento",
+            "dia",
+            "pedidos",
+            "recusados",
+            (F.col("recusados") / F.col("pedidos")).alias("taxa"),
+            (r / n).alias("taxa_anterior"),
+            F.when((r > 0) & (r < n), shift).alias("desvio"),
+        )
+    )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import lines, matching as M, orders as O, payments as P, sequences as S, sketches as K
+from orderlens.operators import baskets, lines, matching as M, orders as O, payments as P, sequences as S, sketches as K
 from orderlens.sources import tables
-from orderlens.sources.files import write_parquet
+from orderlens.sources.files import read_written_orders, write_orders_csv, write_parquet
 from orderlens.storage import new_output_dir
 
 
@@ -258,3 +258,22 @@ def orphan_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_method_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw payment-method spellings mapped to canonical methods."""
     return P.payment_method_normalization(_p(spark, data_dir))
+
+
+def decline_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payment method and day, the departure of the decline rate from the four weeks before."""
+    return P.decline_rate_shifts(_p(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products ordered by the same customers, with their lift."""
+    return baskets.products_bought_together(_o(spark, data_dir))
+
+
+def orders_csv_export(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, header: bool = True, sep: str = ";"
+) -> DataFrame:
+    """Write the order table as gzip CSV files, and return the rows read back from them."""
+    path = output_path or new_output_dir(spark, "orders_csv")
+    write_orders_csv(_o(spark, data_dir), path, header, sep)
+    return read_written_orders(spark, path, header, sep)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators.ingest import validate_order_lines, validate_payment_lines
+from orderlens.operators.ingest import repair_order_lines, validate_order_lines, validate_payment_lines
 from orderlens.operators.lines import header_mismatches
 from orderlens.sources import tables
 from orderlens.sources.files import write_parquet
@@ -34,6 +34,24 @@ def ingest_payment_lines(spark: SparkSession, lines: DataFrame, output_path: str
     return spark.read.parquet(f"{output_path}/pagamentos")
 
 
+def load_repaired_lines(spark: SparkSession, quarantine: DataFrame, output_path: str) -> DataFrame:
+    """Repair the lines that ``ingest_order_lines`` quarantined; returns the rows gained.
+
+    Writes them as a typed table (``pedidos``), and the lines beyond repair with the reason
+    (``quarentena``), under ``output_path``, which must not be the folder that ``quarantine`` is in.
+    """
+    repaired, beyond = repair_order_lines(quarantine)
+    write_parquet(beyond, f"{output_path}/quarentena")
+    write_parquet(repaired, f"{output_path}/pedidos")
+    return spark.read.parquet(f"{output_path}/pedidos")
+
+
+def orders_quarantine_repair(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Rows repaired from the order lines that validation rejects, so their orders are not lost."""
+    path = output_path or new_output_dir(spark, "orders_repaired")
+    return load_repaired_lines(spark, validate_order_lines(tables.order_lines(spark, data_dir))[1], path)
+
+
 def orders_ingest_validated(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Validate the order CSV lines of a table folder; write loaded rows and the quarantine."""
     path = output_path or new_output_dir(spark, "orders_ingest")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import models as M
+from orderlens.operators.forecast import forecast_demand, forecast_error
 from orderlens.sources import tables
 from orderlens.sources.files import write_parquet
 from orderlens.storage import new_output_dir
@@ -23,3 +26,18 @@ def fraud_flag_classifier(spark: SparkSession, data_dir: str, output_path: str |
     write_parquet(spark.createDataFrame([(float(auc),)], "auc_holdout double"), f"{path}/metricas")
     write_parquet(predictions, f"{path}/previsoes")
     return spark.read.parquet(f"{path}/previsoes")
+
+
+def product_demand_forecast(
+    spark: SparkSession, data_dir: str, start: date = date(2026, 4, 6), weeks: int = 12, output_path: str | None = None
+) -> DataFrame:
+    """Forecast the units ordered per product and week, for purchasing.
+
+    Writes the forecast (``previsao``) and its error beside that of repeating last year (``erro``)
+    under ``output_path``, and returns the forecast.
+    """
+    path = output_path or new_output_dir(spark, "demand_forecast")
+    write_parquet(forecast_demand(tables.orders(spark, data_dir), start, weeks), f"{path}/previsao")
+    made = spark.read.parquet(f"{path}/previsao")
+    write_parquet(forecast_error(made), f"{path}/erro")
+    return made.select("produto", "semana", "unidades", "previsao")

@@ -1,6 +1,6 @@
 import pytest
 
-from orderlens.operators import orders as O, payments as P, sequences as S
+from orderlens.operators import baskets as B, orders as O, payments as P, sequences as S
 from orderlens.plans import analytics as A
 from tests.oracle import assert_same_multiset
 
@@ -40,6 +40,8 @@ CASES = [
     (A.method_after_decline, S.METHOD_AFTER_DECLINE_SQL),
     (A.payment_status_history, S.PAYMENT_STATUS_HISTORY_SQL),
     (A.retry_bursts, S.RETRY_BURSTS_SQL),
+    (A.decline_rate_shifts, P.DECLINE_RATE_SHIFTS_SQL),
+    (A.products_bought_together, B.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 

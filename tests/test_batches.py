@@ -157,6 +157,7 @@ def test_payment_validation_rules_on_made_up_lines(spark):
         ("a.json.gz", 10, '[{"id_pedido":"p10"}, 3]'),
         ("a.json.gz", 11, "   "),
         ("a.json.gz", 12, '{"id_pedido":"p12","Status":"x"}'),
+        ("a.json.gz", 13, '{"id_pedido":"p13","avaliacao_fraude":"{}"}'),
     ]
     lines = spark.createDataFrame(rows, "arquivo string, linha long, texto string")
     valid, quarantine = validate_payment_lines(lines)
@@ -165,7 +166,7 @@ def test_payment_validation_rules_on_made_up_lines(spark):
     assert got[(1, 0)].data_processamento == dt.datetime(2025, 1, 2, 3, 4, 5)
     assert got[(2, 1)].id_pedido == "p3" and got[(12, 0)].status is None
     reasons = {r.linha: r.motivo for r in quarantine.collect()}
-    assert set(reasons) == {3, 4, 5, 6, 7, 8, 9, 10}
+    assert set(reasons) == {3, 4, 5, 6, 7, 8, 9, 10, 13} and reasons[13] == "avaliacao_fraude_invalida"
     assert reasons[3] == "status_invalido" and reasons[4] == "valor_pagamento_invalido"
     assert reasons[7] == "id_pedido_invalido" and reasons[8] == "json_invalido"
 
