@@ -1,18 +1,22 @@
 """Near-duplicate documents: a Jaccard join on sets of five-word shingles with PartEnum signatures.
 
 Two sets of similarity 0.75 or more differ in at most a third of the smaller set's shingles. So if
-the space of shingles is cut into enough parts, at least one part holds the same shingles in both.
-Each set therefore signs the content of each part, in every size band that a similar set can lie in.
+the space of shingles is cut into enough parts, they differ in one shingle at most in at least one part.
+Each part is cut again, and each set signs what every choice of all subparts but one holds, in every size
+band that a similar set can lie in. In one such choice, the two sets are the same.
 Sets that share a signature are candidates, and each candidate is checked on the full sets.
 
-A part that holds only common phrases can be the same in very many sets. Pairs that only such a part
-brings together are found by a second set of signatures: the rarest quarter of each set's shingles, of
-which two similar sets share at least one. Members already known to be connected are never compared.
+A part that holds only common phrases can be the same in very many sets. Each candidate is therefore
+compared with one of its group at first. Pairs that this leaves unconnected are found by a second set of
+signatures: the rarest quarter of each set's shingles, of which two similar sets share at least one.
+Members already known to be connected are never compared.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,12 +29,13 @@ from orderlens.sources.tables import read_table
 from orderlens.storage import new_output_dir
 
 SHINGLE = 5
-#: Parts in the size band from n to 2n, as a share of n.
-PARTS = 0.65
+#: Shingles are cut into so many times the parts that could suffice, as some stay empty.
+SPARE = 1.5
+SUBPARTS = 4
+#: So many cuts are tried for a set before it signs its shingles one by one.
+TURNS = 4
 #: Signatures are dealt out in so many buckets for each GB of text, so that one fits in a task's memory.
 BUCKETS_PER_GB = 100
-#: Groups of up to so many candidates are compared in one go; larger ones get second signatures first.
-SMALL_GROUP = 10
 #: How common a shingle is gets counted in a table of this many places, so that its size is fixed.
 LOADS, SLICES = 1 << 18, 64
 #: Documents to check are found with a broadcast of their ids up to this number, about 100 MB.
@@ -76,19 +81,65 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(_mix(total))
 
 
+@cache
+def _bands() -> list[tuple[int, int]]:
+    """Each size band's largest size, and how many parts the shingles of its sets are cut into.
+
+    The larger set of a similar pair is of at most 4/3 of the other's size, as is each band's range.
+    """
+    found, low = [], 1
+    while low < 1 << 40:
+        high = max(low, 4 * low // 3 - 1)
+        # Similar sets of up to that size differ in two or more shingles in ``spoiled`` parts at most.
+        spoiled = 2 * high // 7 // 2
+        found.append((high, int(SPARE * (spoiled + 1))))
+        low = high + 1
+    return found
+
+
+def _band_signatures(codes: np.ndarray, band: int, turn: int) -> tuple[np.ndarray, bool]:
+    """One band's signatures, and whether they suffice for every similar set.
+
+    A part is cut into ``SUBPARTS``. If two sets differ there in one shingle at most, they agree in all
+    subparts but one, so each choice of all but one is signed. Where nothing is left nothing is signed;
+    so it takes enough parts in which two subparts hold shingles.
+    """
+    high, parts = _bands()[band]
+    if turn:
+        codes = np.sort(_mix(codes + U64(turn)))
+    place = (((codes >> U64(32)) * U64(parts * SUBPARTS)) >> U64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(place, prepend=-1))
+    sums, filled = np.zeros(parts * SUBPARTS, U64), np.zeros(parts * SUBPARTS, bool)
+    sums[place[starts]], filled[place[starts]] = np.add.reduceat(_mix(codes + U64(1)), starts), True
+    sums, filled = sums.reshape(-1, SUBPARTS), filled.reshape(-1, SUBPARTS)
+    left = filled.sum(axis=1)[:, None] - filled > 0
+    name = _mix(np.arange(parts, dtype=U64) * U64(1024) + U64(band * 8 + turn))[:, None]
+    found = _mix(sums.sum(axis=1)[:, None] - sums + name)[left]
+    return found, int((filled.sum(axis=1) > 1).sum()) > 2 * high // 7 // 2
+
+
 def signatures(codes: np.ndarray) -> np.ndarray:
-    """Signatures of a sorted set: any set with similarity 0.75 or more shares at least one."""
+    """Signatures of a sorted set: any set with similarity 0.75 or more shares at least one.
+
+    Where a cut into parts doesn't suffice, the set also signs by another one. The same goes for a
+    similar set, so either a cut suffices for one of them, or both sign all their shingles in the end.
+    """
     n, found = len(codes), []
-    mixed = _mix(codes + U64(1))
-    for band in range(n.bit_length() - 1, (4 * n // 3).bit_length()):
-        parts = max(1, int(PARTS * 2**band)) if band > 1 else 1
-        part = ((codes >> U64(32)) * U64(parts)) >> U64(32)
-        starts = np.flatnonzero(np.diff(part, prepend=part[0] + U64(1)))
-        found.append(_mix(np.add.reduceat(mixed, starts) + _mix(part[starts] * U64(64) + U64(band))))
-        if 3 * len(starts) <= n:
-            # So few parts are filled that a similar set may agree in none; it then signs its shingles too.
-            found.append(mixed)
-    return np.concatenate(found)
+    if n < 4:
+        # A similar set that is no larger than 3 is equal; one of 4 is cut into one part.
+        found.append(_mix(codes.sum(dtype=U64, keepdims=True)))
+    largest = [high for high, _ in _bands()]
+    for band in range(bisect_left(largest, n), bisect_left(largest, 4 * n // 3) + 1):
+        if largest[band] < 4:
+            continue
+        for turn in range(TURNS):
+            signs, enough = _band_signatures(codes, band, turn)
+            found.append(signs)
+            if enough:
+                break
+        else:
+            found.append(_mix(codes + U64(band + 1)))
+    return np.unique(np.concatenate(found))
 
 
 def rare_shingles(codes: np.ndarray, load: np.ndarray) -> np.ndarray:
@@ -251,11 +302,11 @@ def _links(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame
         sets = [shingle_set(t) for t in batch["__text"]]
         return {"key": [_key(s) for s in sets], "codes": [s.tobytes() for s in sets]}
 
-    # Sizes first: they are small and leave fewer pairs to carry the counts.
-    n, m = (described.select(F.col("key").alias(k), F.col("n_shingles").alias(v)) for k, v in ("an", "bm"))
-    x, y = (described.select(F.col("key").alias(k), F.col("counts").alias(v)) for k, v in ("ax", "by"))
-    sized = pairs.join(n, "a").join(m, "b").where("4 * least(n, m) >= 3 * greatest(n, m)")
-    near = sized.join(x, "a").join(y, "b")
+    n, m = (
+        described.select(F.col("key").alias(k), F.col("n_shingles").alias(size), F.col("counts").alias(counts))
+        for k, size, counts in (("a", "n", "x"), ("b", "m", "y"))
+    )
+    near = pairs.join(n, "a").join(m, "b").where("4 * least(n, m) >= 3 * greatest(n, m)")
     near = near.mapInPandas(possible, "a bigint, b bigint").checkpoint()
     keys = near.select(F.col("a").alias("key")).union(near.select("b")).distinct()
     wanted = described.join(keys, "key").select("doc_id").distinct().checkpoint()
@@ -265,12 +316,12 @@ def _links(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame
     return near.join(a, "a").join(b, "b").mapInPandas(similar, "a bigint, b bigint").checkpoint()
 
 
-def _apart(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """group, n, place, key and component of the members of groups that the links leave in several components."""
+def _apart(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """group, n, place, key and component of the members of groups that lie in several of the components ``joined``."""
     placed = (
         groups.withColumn("group", F.xxhash64("members"))
         .select("group", F.size("members").alias("n"), F.posexplode("members").alias("place", "key"))
-        .join(components(links), F.col("key") == F.col("node"), "left")
+        .join(joined, F.col("key") == F.col("node"), "left")
         .select("group", "n", "place", "key", F.coalesce("component", "key").alias("component"))
     )
     several = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -285,10 +336,10 @@ def _across(placed: DataFrame, first: int, last: int) -> DataFrame:
     return met.select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")).distinct()
 
 
-def _links_of_common_parts(
-    placed: DataFrame, links: DataFrame, docs: DataFrame, described: DataFrame, buckets: int
+def _joined_by_rare_shingles(
+    placed: DataFrame, joined: DataFrame, docs: DataFrame, described: DataFrame, buckets: int
 ) -> DataFrame:
-    """``links`` and those between members of large groups, found by their rarest shingles.
+    """The components ``joined``, with those connected between which ``placed`` sets are similar.
 
     Every group is worked through until its members are connected or have all been compared.
     """
@@ -297,14 +348,15 @@ def _links_of_common_parts(
     load = _shingle_load(docs)
     met = _candidates(docs, buckets, lambda codes: rare_shingles(codes, load))
     groups = met.where("members is not null").select("members").distinct().checkpoint()
-    placed, first, last = _apart(groups, links), 0, 32
+    placed, first, last = _apart(groups, joined), 0, 32
     while (placed.agg(F.max("n")).first()[0] or 0) > first + 1:
         more = _links(_across(placed, first, last), docs, described)
         if not more.isEmpty():
-            links = links.union(more)
-            placed = _apart(groups, links)
+            # The components so far are links too, and fewer.
+            joined = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a > b").union(more))
+            placed = _apart(groups, joined)
         first, last = last, 32 * last
-    return links
+    return joined
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -330,12 +382,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     hub = F.col("members")[0]
     pairs = groups.select(hub.alias("a"), F.explode(F.slice("members", 2, F.size("members"))).alias("b")).distinct()
     links = _links(pairs, docs, described)
-    apart = _apart(groups, links)
-    small, large = apart.where(F.col("n") <= SMALL_GROUP), apart.where(F.col("n") > SMALL_GROUP)
-    links = links.union(_links(_across(small, 1, SMALL_GROUP), docs, described))
-    if not large.isEmpty():
-        links = _links_of_common_parts(large, links, docs, described, buckets)
     joined = components(links)
+    apart = _apart(groups, joined)
+    if not apart.isEmpty():
+        joined = _joined_by_rare_shingles(apart, joined, docs, described, buckets)
 
     named = (
         first.join(joined, F.col("key") == F.col("node"), "left")
