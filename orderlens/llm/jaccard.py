@@ -35,7 +35,7 @@ SUBPARTS = 4
 #: So many cuts are tried for a set before it signs its shingles one by one.
 TURNS = 4
 #: Signatures are dealt out in so many buckets for each GB of text, so that one fits in a task's memory.
-BUCKETS_PER_GB = 100
+BUCKETS_PER_GB = 200
 #: How common a shingle is gets counted in a table of this many places, so that its size is fixed.
 LOADS, SLICES = 1 << 18, 64
 #: Documents to check are found with a broadcast of their ids up to this number, about 100 MB.
@@ -209,8 +209,8 @@ def _candidates(docs: DataFrame, buckets: int, signs_of: Callable[[np.ndarray],
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.iloc[at : at + 2000]
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at : at + 500]
                 each = [shingle_set(t) for t in part["text"]]
                 names = [_key(s) for s in each]
                 rows = {"bucket": np.arange(at, at + len(part)) % buckets, "doc_id": part["doc_id"].to_numpy()}
@@ -369,7 +369,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     path = new_output_dir(spark, "shingle-sets")
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] / 1e9
-    buckets = max(24, int(BUCKETS_PER_GB * size))
+    buckets = max(48, int(BUCKETS_PER_GB * size))
     _candidates(docs, buckets).write.parquet(path)
     met = spark.read.schema(MET).parquet(path).withColumn("doc_id", F.col("doc_id").cast("bigint"))
     known = met.where("members is null").select("doc_id", "n_shingles", "key")

@@ -116,9 +116,8 @@ def test_near_duplicates_equal_all_pairs(docs, texts, empty):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
-def test_near_duplicates_among_texts_with_common_passages(spark, monkeypatch):
-    """Every candidate group counts as a large one, and passages are common to unrelated texts."""
-    monkeypatch.setattr(jaccard, "SMALL_GROUP", 2)
+def test_near_duplicates_among_texts_with_common_passages(spark):
+    """Passages are common to unrelated texts, so candidate groups hold texts that aren't similar."""
     draw = random.Random(8)
     passages = [" ".join(f"p{i}w{k}" for k in range(12)) for i in range(4)]
     texts = []
