@@ -1,7 +1,8 @@
 """Fuzzy grouping of product names and matching of orphan payments to orders.
 
 Nothing compares all pairs. A misspelled word meets the words that share one of its
-parts, wherever the wrong letter is, and a long title the names it starts with. An orphan payment meets the order sharing its normalized id, or else the
+parts, wherever the wrong letter is, and a long title the names it starts with. An
+orphan payment meets the orders whose ids begin or end like its own, or else the
 latest order with its amount created before it, through an as-of lookup.
 """
 
@@ -23,6 +24,14 @@ from orderlens.storage import shared_root
 DOMINANCE = 4
 #: Most wrong letters in a misspelled word, however long.
 MAX_EDITS = 3
+#: Shorter words are never corrected: one letter makes another word of them (CAMA and CAPA).
+MIN_LETTERS = 6
+#: A misspelled word's prices lie within the right word's, or above or below them by at most this factor.
+PRICE_MARGIN = 1.25
+#: Letters at either end of an order id by which similar ids are found, and how many may differ in all.
+ID_ENDS, ID_EDITS = 12, 2
+#: An end that more orders share identifies none of them.
+SHARED_END = 1000
 
 
 def fold(c: Column) -> Column:
@@ -49,20 +58,29 @@ def _blocks(words: DataFrame, max_distance: float, reach: int) -> DataFrame:
 
 
 def _edits(length: Column, max_distance: float) -> Column:
-    return F.least(F.floor(length * max_distance), F.lit(MAX_EDITS)).cast("int")
+    edits = F.least(F.floor(length * max_distance), F.lit(MAX_EDITS)).cast("int")
+    return F.when(length >= MIN_LETTERS, edits).otherwise(0)
 
 
 def word_corrections(names: DataFrame, max_distance: float = 0.25) -> DataFrame:
     """Misspelled words (``palavra``) of the names in ``chave``, with the right word (``certa``).
 
     A word is a misspelling if a similar one is on at least ``DOMINANCE`` times as many rows
-    (``linhas``). Words with digits are sizes and models, and stay.
+    (``linhas``) at such prices (``menor`` to ``maior``, unless NULL). Short words stay, and so do words
+    with digits, which are sizes and models.
     """
-    words = names.select(F.explode(F.array_distinct(F.split("chave", " "))).alias("palavra"), "linhas")
-    words = words.where(~F.col("palavra").rlike("[0-9]")).groupBy("palavra").agg(F.sum("linhas").alias("n")).checkpoint()
-    right = _blocks(words, max_distance, 0).withColumnsRenamed({"palavra": "certa", "n": "n_certa"})
+    words = names.select(F.explode(F.array_distinct(F.split("chave", " "))).alias("palavra"), "linhas", "menor", "maior")
+    words = (
+        words.where(~F.col("palavra").rlike("[0-9]"))
+        .groupBy("palavra")
+        .agg(F.sum("linhas").alias("n"), F.min("menor").alias("menor"), F.max("maior").alias("maior"))
+        .checkpoint()
+    )
+    right = _blocks(words, max_distance, 0)
+    right = right.withColumnsRenamed({"palavra": "certa", "n": "n_certa", "menor": "menor_certa", "maior": "maior_certa"})
+    priced = (F.col("menor") <= F.col("maior_certa") * PRICE_MARGIN) & (F.col("maior") * PRICE_MARGIN >= F.col("menor_certa"))
     pairs = _blocks(words, max_distance, MAX_EDITS).join(right, ["_l", "_i", "_parte"])
-    pairs = pairs.where(F.col("n_certa") >= DOMINANCE * F.col("n")).select("palavra", "certa", "n_certa").distinct()
+    pairs = pairs.where((F.col("n_certa") >= DOMINANCE * F.col("n")) & F.coalesce(priced, F.lit(True))).select("palavra", "certa", "n_certa").distinct()
     pairs = pairs.withColumn("_e", F.levenshtein("palavra", "certa"))
     pairs = pairs.where(F.col("_e") <= _edits(F.length("certa"), max_distance)).checkpoint()
     wrong = pairs.select(F.col("palavra").alias("certa")).distinct()
@@ -80,11 +98,17 @@ def cluster_product_names(orders: DataFrame, max_distance: float = 0.25) -> Data
     Output: produto, produto_catalogo, metodo (exato, prefixo, aproximado, or sem_grupo for a name
     that shares its product with no other), linhas.
     """
-    raw = orders.where(F.col("produto").isNotNull()).groupBy("produto").agg(F.count(F.lit(1)).alias("linhas"))
+    price = F.when(F.col("valor_unitario") > 0, F.col("valor_unitario")) if "valor_unitario" in orders.columns else F.lit(None)
+    named = orders.where(F.col("produto").isNotNull()).select("produto", price.cast("double").alias("preco"))
+    raw = named.groupBy("produto").agg(
+        F.count(F.lit(1)).alias("linhas"), F.min("preco").alias("menor"), F.max("preco").alias("maior")
+    )
     # Several steps read the distinct names, so they are stored.
     shared_root(orders.sparkSession)
     raw = raw.withColumn("chave", fold(F.col("produto"))).checkpoint()
-    names = raw.groupBy("chave").agg(F.sum("linhas").alias("linhas"))
+    names = raw.groupBy("chave").agg(
+        F.sum("linhas").alias("linhas"), F.min("menor").alias("menor"), F.max("maior").alias("maior")
+    )
     words = names.select("chave", F.posexplode(F.split("chave", " ")).alias("_p", "palavra"))
     words = words.join(word_corrections(names, max_distance), "palavra", "left")
     ordered = F.sort_array(F.collect_list(F.struct("_p", F.coalesce("certa", "palavra").alias("w"))))
@@ -121,11 +145,38 @@ def cluster_product_names(orders: DataFrame, max_distance: float = 0.25) -> Data
     return found.join(members, "produto_catalogo").select("produto", "produto_catalogo", metodo.alias("metodo"), "linhas")
 
 
+def _id_ends(rows: DataFrame) -> DataFrame:
+    """The rows once for each end of ``_norm``. One wrong letter leaves one of them as it was."""
+    size = F.least(F.lit(ID_ENDS), (F.length("_norm") / 2).cast("int"))
+    ends = F.array(F.concat(F.lit("<"), F.substring("_norm", F.lit(1), size)), F.concat(F.lit(">"), F.right("_norm", size)))
+    return rows.withColumn("_end", F.explode(ends))
+
+
+def similar_ids(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """The order with the most similar id for each distinct id, amount and time of the payments.
+
+    Both tables have the normalized id in ``_norm``; ``orders`` also has total and data_criacao. Of
+    equally similar ids the one whose total is the amount comes first, then the one closest in time.
+    Payments without an order within ``ID_EDITS`` letters are left out.
+    """
+    probe = ["_norm", "valor_pagamento", "data_processamento"]
+    ends = _id_ends(orders.select("_norm", "id_pedido", "total", "data_criacao"))
+    common = ends.groupBy("_end").count().where(F.col("count") > SHARED_END).select("_end")
+    theirs = ends.join(common, "_end", "left_anti").withColumnRenamed("_norm", "_order_norm")
+    edits = F.levenshtein("_norm", "_order_norm")
+    other_amount = F.coalesce(F.abs(F.col("total") - F.col("valor_pagamento")) >= 0.005, F.lit(True))
+    gap = F.coalesce(F.abs(F.unix_micros("data_processamento") - F.unix_micros("data_criacao")), F.lit((1 << 63) - 1))
+    rank = F.struct(edits.alias("edits"), other_amount.alias("other"), gap.alias("gap"), "id_pedido")
+    met = _id_ends(payments.select(*probe).distinct()).join(theirs, "_end").where(edits <= ID_EDITS)
+    return met.groupBy(*probe).agg(F.min(rank)["id_pedido"].alias("_by_likeness"))
+
+
 def match_orphan_payments(payments: DataFrame, orders: DataFrame, max_days: int | None = None) -> DataFrame:
     """Attach each payment whose id matches no order to its most likely order.
 
     First by id: an order whose id equals the payment's after trimming and
-    lower-casing (``motivo`` = 'id'). Otherwise by amount and time: the latest order
+    lower-casing (``motivo`` = 'id'), else one whose id differs in few letters ('id_parecido', see
+    ``similar_ids``). Otherwise by amount and time: the latest order
     whose total equals the payment amount to the cent, created before
     the payment, if given at most ``max_days`` before (``motivo`` = 'valor_data'), found with an as-of
     lookup rather than by pairing the payment with every such order. Distinct
@@ -146,7 +197,12 @@ def match_orphan_payments(payments: DataFrame, orders: DataFrame, max_days: int
     )
     # Several orders may share a normalized id; the smallest id is taken.
     by_norm = o.groupBy(F.lower(strip_ws(F.col("id_pedido"))).alias("_norm")).agg(F.min("id_pedido").alias("_by_id"))
-    with_id = orphans.join(by_norm, F.lower(strip_ws(orphans["id_pedido"])) == by_norm["_norm"], "left").drop("_norm")
+    orphans = orphans.withColumn("_norm", F.lower(strip_ws(F.col("id_pedido"))))
+    with_id = orphans.join(by_norm, "_norm", "left")
+    like = similar_ids(with_id.where("_by_id is null"), o.withColumn("_norm", F.lower(strip_ws(F.col("id_pedido")))))
+    like = like.select(F.struct("_norm", "valor_pagamento", "data_processamento").alias("_probe"), "_by_likeness")
+    with_id = with_id.withColumn("_probe", F.struct("_norm", "valor_pagamento", "data_processamento"))
+    with_id = with_id.join(like, "_probe", "left").drop("_norm", "_probe")
 
     # Every orphan row goes through the as-of lookup once; rows without an amount
     # or time simply find nothing, and an id match takes precedence.
@@ -161,8 +217,9 @@ def match_orphan_payments(payments: DataFrame, orders: DataFrame, max_days: int
     if max_days is not None:
         age = F.unix_micros("data_processamento") - F.unix_micros("asof_time")
         by_amount = F.when(age <= max_days * MICROS_PER_DAY, by_amount)
-    suggestion = F.coalesce(F.col("_by_id"), by_amount)
-    motivo = F.when(F.col("_by_id").isNotNull(), F.lit("id")).when(by_amount.isNotNull(), F.lit("valor_data"))
+    suggestion = F.coalesce(F.col("_by_id"), F.col("_by_likeness"), by_amount)
+    motivo = F.when(F.col("_by_id").isNotNull(), F.lit("id")).when(F.col("_by_likeness").isNotNull(), F.lit("id_parecido"))
+    motivo = motivo.when(by_amount.isNotNull(), F.lit("valor_data"))
     similarity = 1 - F.levenshtein(F.col("id_pedido"), suggestion) / F.greatest(
         F.length(F.col("id_pedido")), F.length(suggestion), F.lit(1)
     )

@@ -61,6 +61,35 @@ def test_product_names_do_not_depend_on_the_number_of_rows(spark):
         assert {r.produto: r.produto_catalogo for r in got} == want
 
 
+def test_similar_products_stay_apart(spark):
+    """Made-up rows: names one or two letters apart that are other products, and real misspellings."""
+    rows = {"CAMA": (900, 800), "CAPA": (90, 1), "BOLA AZUL": (50, 800), "BOTA AZUL": (200, 1), "CADEIRA": (400, 800)}
+    rows |= {"CARTEIRA": (60, 20), "CAFETEIRA": (150, 100), "CAFETERIA": (149, 4), "KADEIRA": (410, 2)}
+    orders = [(name, float(price)) for name, (price, n) in rows.items() for _ in range(n)]
+    got = M.cluster_product_names(spark.createDataFrame(orders, "produto string, valor_unitario double")).collect()
+    wrong = {"CAFETERIA": "CAFETEIRA", "KADEIRA": "CADEIRA"}
+    assert {r.produto: r.produto_catalogo for r in got} == {name: wrong.get(name, name) for name in rows}
+
+
+def test_ids_with_a_wrong_letter_find_their_order(spark, sf_small):
+    import random
+
+    draw = random.Random(6)
+    orders = tables.orders(spark, sf_small)
+    ids = sorted(r.id_pedido for r in orders.where("length(id_pedido) = 36").select("id_pedido").distinct().collect())[:300]
+    wrong = {}
+    for i in ids:
+        at = draw.randrange(36)
+        wrong[draw.choice([i[:at] + "x" + i[at + 1 :], i[:at] + i[at + 1 :], i[:at] + "y" + i[at:]])] = i
+    # Made-up payments, with amounts and times that say nothing, or are missing.
+    time = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(w, "pix", None if k % 3 else 0.01, True, time if k % 2 else None, None) for k, w in enumerate(wrong)]
+    got = M.match_orphan_payments(spark.createDataFrame(rows, PAYMENTS), orders).collect()
+    assert len(got) == len(wrong)
+    found = [wrong[r.id_pedido] == r.id_pedido_sugerido and r.motivo == "id_parecido" for r in got]
+    assert sum(found) >= 0.95 * len(found)
+
+
 def test_orphans_find_their_order(spark):
     utc = dt.timezone.utc
     t = dt.datetime(2025, 3, 1, 10, tzinfo=utc)
