@@ -31,7 +31,7 @@ from orderlens.storage import new_output_dir
 SHINGLE = 5
 #: Shingles are cut into so many times the parts that could suffice, as some stay empty.
 SPARE = 1.5
-SUBPARTS = 4
+SUBPARTS = 3
 #: So many cuts are tried for a set before it signs its shingles one by one.
 TURNS = 4
 #: Signatures are dealt out in so many buckets for each GB of text, so that one fits in a task's memory.
@@ -316,8 +316,8 @@ def _links(pairs: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame
     return near.join(a, "a").join(b, "b").mapInPandas(similar, "a bigint, b bigint").checkpoint()
 
 
-def _apart(groups: DataFrame, joined: DataFrame) -> DataFrame:
-    """group, n, place, key and component of the members of groups that lie in several of the components ``joined``."""
+def _apart(groups: DataFrame, joined: DataFrame, described: DataFrame) -> DataFrame:
+    """group, n, place, key, size and component of the members of groups that lie in several of the components ``joined``."""
     placed = (
         groups.withColumn("group", F.xxhash64("members"))
         .select("group", F.size("members").alias("n"), F.posexplode("members").alias("place", "key"))
@@ -325,14 +325,16 @@ def _apart(groups: DataFrame, joined: DataFrame) -> DataFrame:
         .select("group", "n", "place", "key", F.coalesce("component", "key").alias("component"))
     )
     several = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(several.where("low < high").select("group"), "group").checkpoint()
+    sizes = described.select("key", F.col("n_shingles").alias("size"))
+    return placed.join(several.where("low < high").select("group"), "group").join(sizes, "key").checkpoint()
 
 
 def _across(placed: DataFrame, first: int, last: int) -> DataFrame:
     """Pairs (a, b) of the members at places ``first`` to ``last`` and later ones in other components."""
     hubs = placed.where((F.col("place") >= first) & (F.col("place") < last))
-    hubs = hubs.select("group", F.col("place").alias("from"), F.col("key").alias("a"), F.col("component").alias("of"))
+    hubs = hubs.selectExpr("group", "place as from", "key as a", "component as of", "size as size_a")
     met = hubs.join(placed, "group").where("place > `from` and component <> `of`")
+    met = met.where("4 * least(size, size_a) >= 3 * greatest(size, size_a)")
     return met.select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")).distinct()
 
 
@@ -348,14 +350,14 @@ def _joined_by_rare_shingles(
     load = _shingle_load(docs)
     met = _candidates(docs, buckets, lambda codes: rare_shingles(codes, load))
     groups = met.where("members is not null").select("members").distinct().checkpoint()
-    placed, first, last = _apart(groups, joined), 0, 32
+    placed, first, last = _apart(groups, joined, described), 0, 32
     while (placed.agg(F.max("n")).first()[0] or 0) > first + 1:
         more = _links(_across(placed, first, last), docs, described)
         if not more.isEmpty():
             # The components so far are links too, and fewer.
             joined = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a > b").union(more))
-            placed = _apart(groups, joined)
-        first, last = last, 32 * last
+            placed = _apart(groups, joined, described)
+        first, last = last, 4 * last
     return joined
 
 
@@ -383,7 +385,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = groups.select(hub.alias("a"), F.explode(F.slice("members", 2, F.size("members"))).alias("b")).distinct()
     links = _links(pairs, docs, described)
     joined = components(links)
-    apart = _apart(groups, joined)
+    apart = _apart(groups, joined, described)
     if not apart.isEmpty():
         joined = _joined_by_rare_shingles(apart, joined, docs, described, buckets)
 
