@@ -20,6 +20,7 @@ from orderlens.operators.lines import (
     strip_ws,
 )
 from orderlens.schemas import EXPECTED_ORDERS_HEADER, ORDER_COLUMNS, PAYMENTS
+from orderlens.storage import shared_root
 
 # Text patterns a cell must match in full.
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -146,6 +147,9 @@ def repair_order_lines(quarantine: DataFrame) -> tuple[DataFrame, DataFrame]:
     cells["valor_unitario"] = F.regexp_replace(cells["valor_unitario"], r"^([^,.]*[0-9]),([0-9][^,.]*)$", "$1.$2")
     cells["data_criacao"] = F.regexp_replace(cells["data_criacao"], r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$2-$1")
     bound = lines.select("arquivo", "linha", "texto", "nomes", "n", *[cells[name].alias(name) for name in ORDER_COLUMNS])
+    # Both tables read the bound cells. Stored, they also keep the checks small enough to be compiled.
+    shared_root(quarantine.sparkSession)
+    bound = bound.checkpoint()
     cells = {name: F.col(name) for name in ORDER_COLUMNS}
     typed = _typed_cells(cells)
     fault = F.when(F.col("nomes").isNull(), F.lit("cabecalho_invalido")).otherwise(_cell_fault(F.col("n"), cells, typed))

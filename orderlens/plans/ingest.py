@@ -49,7 +49,8 @@ def load_repaired_lines(spark: SparkSession, quarantine: DataFrame, output_path:
 def orders_quarantine_repair(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Rows repaired from the order lines that validation rejects, so their orders are not lost."""
     path = output_path or new_output_dir(spark, "orders_repaired")
-    return load_repaired_lines(spark, validate_order_lines(tables.order_lines(spark, data_dir))[1], path)
+    write_parquet(validate_order_lines(tables.order_lines(spark, data_dir))[1], f"{path}/rejeitadas")
+    return load_repaired_lines(spark, spark.read.parquet(f"{path}/rejeitadas"), path)
 
 
 def orders_ingest_validated(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
