@@ -38,6 +38,8 @@ TURNS = 4
 BUCKETS_PER_GB = 200
 #: How common a shingle is gets counted in a table of this many places, so that its size is fixed.
 LOADS, SLICES = 1 << 18, 64
+#: Length of a set's sketch in 64-bit words, a power of two.
+WORDS = 16
 #: Documents to check are found with a broadcast of their ids up to this number, about 100 MB.
 MAX_BROADCAST_IDS = 5_000_000
 U64 = np.uint64
@@ -195,9 +197,18 @@ def _least_difference(x: bytes, y: bytes) -> int:
     return int(np.abs(x - y).sum())
 
 
+def _sketch(codes: np.ndarray) -> np.ndarray:
+    """A bit for each of 64 * ``WORDS`` equal parts: whether an odd number of the set's shingles lies in it.
+
+    A shingle that only one of two sets has flips one bit, so sketches differ in no more bits than the sets do.
+    """
+    part = (codes >> U64(64 - (64 * WORDS).bit_length() + 1)).astype(np.int64)
+    return np.packbits((np.bincount(part, minlength=64 * WORDS) & 1).astype(np.uint8)).view(np.int64)
+
+
 #: Ids travel as text and counts without nulls, as pandas would turn whole numbers among nulls into inexact ones.
-DEALT = "bucket bigint, signs binary, keys binary, runs binary, doc_id string, n_shingles bigint, key bigint, counts binary"
-MET = "members array<bigint>, doc_id string, n_shingles bigint, key bigint, counts binary"
+DEALT = "bucket bigint, signs binary, keys binary, runs binary, doc_id string, n_shingles bigint, key bigint, counts binary, sketch array<bigint>"
+MET = "members array<bigint>, doc_id string, n_shingles bigint, key bigint, counts binary, sketch array<bigint>"
 
 
 def _candidates(docs: DataFrame, buckets: int, signs_of: Callable[[np.ndarray], np.ndarray] = signatures) -> DataFrame:
@@ -215,6 +226,7 @@ def _candidates(docs: DataFrame, buckets: int, signs_of: Callable[[np.ndarray],
                 names = [_key(s) for s in each]
                 rows = {"bucket": np.arange(at, at + len(part)) % buckets, "doc_id": part["doc_id"].to_numpy()}
                 rows |= {"n_shingles": [len(s) for s in each], "key": names, "counts": [_counts(s) for s in each]}
+                rows["sketch"] = [_sketch(s) for s in each]
                 yield pd.DataFrame(rows | dict.fromkeys(("signs", "keys", "runs")))
                 sets = {k: s for k, s in zip(names, each, strict=True) if len(s)}
                 if not sets:
@@ -236,7 +248,7 @@ def _candidates(docs: DataFrame, buckets: int, signs_of: Callable[[np.ndarray],
                     "keys": [keys[runs[a:b]].tobytes() for a, b in spans],
                     "runs": [sizes[a:b].tobytes() for a, b in spans],
                 }
-                yield pd.DataFrame(packed | {"doc_id": None, "n_shingles": 0, "key": 0, "counts": None})
+                yield pd.DataFrame(packed | {"doc_id": None, "n_shingles": 0, "key": 0, "counts": None, "sketch": None})
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         described = rows["signs"].isna()
@@ -259,8 +271,9 @@ def _candidates(docs: DataFrame, buckets: int, signs_of: Callable[[np.ndarray],
         sizes = np.diff(starts, append=len(keys))
         distinct = np.unique(sums, return_index=True)[1]
         members = [keys[starts[i] : starts[i] + sizes[i]] for i in distinct if sizes[i] > 1]
-        known = rows.loc[described, ["doc_id", "n_shingles", "key", "counts"]]
-        lists = pd.DataFrame({"doc_id": None, "n_shingles": 0, "key": 0, "counts": None}, index=range(len(members)))
+        known = rows.loc[described, ["doc_id", "n_shingles", "key", "counts", "sketch"]]
+        blank = {"doc_id": None, "n_shingles": 0, "key": 0, "counts": None, "sketch": None}
+        lists = pd.DataFrame(blank, index=range(len(members)))
         out = pd.concat([known, lists], ignore_index=True)
         # Arrays and nulls only share a column of objects.
         out["members"] = pd.Series([None] * len(known) + members, dtype=object)
@@ -325,14 +338,25 @@ def _apart(groups: DataFrame, joined: DataFrame) -> DataFrame:
         .select("group", "n", "place", "key", F.coalesce("component", "key").alias("component"))
     )
     several = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(several.where("low < high").select("group"), "group").checkpoint()
+    return placed.join(several.where("low < high").select("group"), "group")
 
 
 def _across(placed: DataFrame, first: int, last: int) -> DataFrame:
-    """Pairs (a, b) of the members at places ``first`` to ``last`` and later ones in other components."""
-    hubs = placed.where((F.col("place") >= first) & (F.col("place") < last))
-    hubs = hubs.select("group", F.col("place").alias("from"), F.col("key").alias("a"), F.col("component").alias("of"))
+    """Pairs (a, b) of the members at places ``first`` to ``last`` and later ones in other components.
+
+    Pairs whose sizes or sketches rule similarity out are never formed.
+    """
+    hubs = placed.where((F.col("place") >= first) & (F.col("place") < last)).select(
+        "group",
+        F.col("place").alias("from"),
+        F.col("key").alias("a"),
+        F.col("component").alias("of"),
+        F.col("n_shingles").alias("m"),
+        F.col("sketch").alias("other"),
+    )
+    differ = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other")[i])) for i in range(WORDS))
     met = hubs.join(placed, "group").where("place > `from` and component <> `of`")
+    met = met.where("4 * least(n_shingles, m) >= 3 * greatest(n_shingles, m)").where(7 * differ <= F.col("n_shingles") + F.col("m"))
     return met.select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")).distinct()
 
 
@@ -348,13 +372,14 @@ def _joined_by_rare_shingles(
     load = _shingle_load(docs)
     met = _candidates(docs, buckets, lambda codes: rare_shingles(codes, load))
     groups = met.where("members is not null").select("members").distinct().checkpoint()
-    placed, first, last = _apart(groups, joined), 0, 32
+    sketches = described.select("key", "n_shingles", "sketch")
+    placed, first, last = _apart(groups, joined).join(sketches, "key").checkpoint(), 0, 32
     while (placed.agg(F.max("n")).first()[0] or 0) > first + 1:
         more = _links(_across(placed, first, last), docs, described)
         if not more.isEmpty():
             # The components so far are links too, and fewer.
             joined = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a > b").union(more))
-            placed = _apart(groups, joined)
+            placed = _apart(groups, joined).join(sketches, "key").checkpoint()
         first, last = last, 32 * last
     return joined
 
@@ -376,14 +401,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = met.where("members is not null").select("members").distinct().checkpoint()
 
     described = met.where("members is null and n_shingles > 0 and doc_id is not null")
-    described = described.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles", "counts")).alias("d")).select("key", "d.*").checkpoint()
+    described = described.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles", "counts", "sketch")).alias("d"))
+    described = described.select("key", "d.*").checkpoint()
     first = known.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
 
     hub = F.col("members")[0]
     pairs = groups.select(hub.alias("a"), F.explode(F.slice("members", 2, F.size("members"))).alias("b")).distinct()
     links = _links(pairs, docs, described)
     joined = components(links)
-    apart = _apart(groups, joined)
+    apart = _apart(groups, joined).checkpoint()
     if not apart.isEmpty():
         joined = _joined_by_rare_shingles(apart, joined, docs, described, buckets)
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from orderlens.llm.components import components
-from orderlens.llm.jaccard import signatures
+from orderlens.llm.jaccard import _sketch, signatures
 
 
 def test_similar_sets_share_a_signature():
@@ -41,3 +41,12 @@ def test_components_of_chains_and_tangles(spark):
     got = components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
     assert {r["node"]: r["component"] for r in got} == low and len(got) == len(low)
     assert components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
+
+
+def test_sketches_differ_no_more_than_their_sets():
+    draw = np.random.default_rng(5)
+    for n in (1, 5, 300, 4000):
+        x, y = (np.unique(draw.integers(0, 2**64 - 1, n, dtype=np.uint64)) for _ in range(2))
+        y = np.union1d(x[n // 3 :], y[n // 2 :])
+        differ = sum(int(a ^ b).bit_count() for a, b in zip(_sketch(x).view(np.uint64), _sketch(y).view(np.uint64), strict=True))
+        assert 0 < differ <= len(np.setxor1d(x, y)) and not (_sketch(x) ^ _sketch(x)).any()
