@@ -1,15 +1,18 @@
 """Document fingerprints: a Merkle tree over a text's sections, paragraphs and sentences.
 
-Equal texts have equal roots. Where roots differ, only branches that differ need comparing, which
-locates edits and measures how much of the text is shared.
+Every node's hash is made from those of its children, so equal texts have equal roots. Where roots
+differ, only branches that differ need comparing. That locates edits and measures how much is shared.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b, sha256
+from itertools import accumulate
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,46 +20,147 @@ from pyspark.sql import functions as F
 
 from orderlens.sources.tables import read_table
 
-#: Sections end at blank lines, paragraphs at line breaks, and sentences at stops, or after so many characters.
-SECTIONS = re.compile(r"(?<=\n)\n+")
+#: Sections end after blank lines, paragraphs after line breaks, and sentences after stops or so many characters.
+SECTIONS = re.compile(r"(?<=\n\n)(?=[^\n])")
+PARAGRAPHS = re.compile(r"(?<=\n)(?=[^\n])")
 SENTENCES = re.compile(r"[^.!?]{1,400}[.!?]*\s*|[.!?]+\s*")
 #: Texts are dealt out in ranges of doc_id, about so many rows each.
 ROWS_PER_RANGE = 4000
 
 
-def _digest(value: str) -> str:
-    return blake2b(value.encode("utf-8", "replace"), digest_size=4).hexdigest()
+class Node(NamedTuple):
+    """A stretch of text: its hash, its length in characters, and the smaller stretches that make it up."""
+
+    digest: bytes
+    length: int
+    children: tuple[Node, ...] = ()
+
+
+def _leaf(text: str) -> Node:
+    return Node(blake2b(text.encode("utf-8", "replace"), digest_size=16).digest(), len(text))
+
+
+def _parent(children: list[Node]) -> Node:
+    digest = blake2b(b"".join(c.digest for c in children), digest_size=16, person=b"node").digest()
+    return Node(digest, sum(c.length for c in children), tuple(children))
+
+
+def tree(text: str) -> Node:
+    """The text's root, whose children are sections, theirs paragraphs, and theirs sentences."""
+    return _parent(
+        [
+            _parent([_parent([_leaf(s) for s in SENTENCES.findall(p)]) for p in PARAGRAPHS.split(section)])
+            for section in SECTIONS.split(text)
+        ]
+    )
 
 
 def fingerprint(text: str) -> str:
-    """root:tree, where sections are split by ``/``, paragraphs by ``,``, and sentences are 8 hex digits each.
+    """The tree as text: ``root:section,paragraph,paragraph/section,...``.
 
-    The root is a 16-digit hash of the whole text; the hashes of inner nodes follow from their leaves.
+    The root's hash has 32 hex digits and all others their first 8. A paragraph's hash is followed by
+    those of its sentences.
     """
-    tree = "/".join(
-        ",".join("".join(map(_digest, SENTENCES.findall(p))) for p in section.split("\n"))
-        for section in SECTIONS.split(text)
+    root = tree(text)
+    sections = (
+        ",".join([section.digest[:4].hex(), *(b"".join(n.digest[:4] for n in (p, *p.children)).hex() for p in section.children)])
+        for section in root.children
     )
-    return blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest() + ":" + tree
+    return root.digest.hex() + ":" + "/".join(sections)
 
 
 def likeness(a: str, b: str) -> float:
     """Share of sentences (0 to 1) that two fingerprints have in common; 1 exactly if the roots are equal."""
-    if a[:16] == b[:16]:
+    (root_a, tree_a), (root_b, tree_b) = a.split(":"), b.split(":")
+    if root_a == root_b:
         return 1.0
-    # Equal branches count whole; only the leaves of differing ones are compared.
-    branches_a, branches_b = (Counter(re.split("[/,]", x[17:])) for x in (a, b))
+    # Equal paragraphs count whole; only the sentences of differing ones are compared.
+    branches_a, branches_b = (Counter(p for s in x.split("/") for p in s.split(",")[1:]) for x in (tree_a, tree_b))
     same = branches_a & branches_b
-    shared = sum(len(k) // 8 * n for k, n in same.items())
+    shared = sum((len(k) // 8 - 1) * n for k, n in same.items())
     leaves_a, leaves_b = (
-        Counter(k[i : i + 8] for k, n in (x - same).items() for _ in range(n) for i in range(0, len(k), 8))
+        Counter(k[i : i + 8] for k, n in (x - same).items() for _ in range(n) for i in range(8, len(k), 8))
         for x in (branches_a, branches_b)
     )
     shared += (leaves_a & leaves_b).total()
-    total = max(sum(len(k) // 8 * n for k, n in x.items()) for x in (branches_a, branches_b))
+    total = max(sum((len(k) // 8 - 1) * n for k, n in x.items()) for x in (branches_a, branches_b))
     return min(shared / total, 1 - 1e-9) if total else 0.0
 
 
+def _anchors(a: tuple[Node, ...], b: tuple[Node, ...]) -> list[tuple[int, int]]:
+    """Places of equal nodes in both, rising in both: common ends, and between them nodes that occur once in each."""
+    low, high = 0, 0
+    while low < min(len(a), len(b)) and a[low].digest == b[low].digest:
+        low += 1
+    while high < min(len(a), len(b)) - low and a[-1 - high].digest == b[-1 - high].digest:
+        high += 1
+    once_a, once_b = (Counter(n.digest for n in x[low : len(x) - high]) for x in (a, b))
+    where = {b[j].digest: j for j in range(low, len(b) - high)}
+    # The longest run of such nodes that is in the same order in both.
+    tails, ends, before = [], [], {}
+    for i in range(low, len(a) - high):
+        if once_a[a[i].digest] == once_b[a[i].digest] == 1:
+            j = where[a[i].digest]
+            k = bisect_left(tails, j)
+            before[i, j] = ends[k - 1] if k else None
+            tails[k : k + 1], ends[k : k + 1] = [j], [(i, j)]
+    middle, at = [], ends[-1] if ends else None
+    while at:
+        middle.append(at)
+        at = before[at]
+    same_end = [(len(a) - k, len(b) - k) for k in range(high, 0, -1)]
+    return [(i, i) for i in range(low)] + middle[::-1] + same_end
+
+
+def _differences(a: Node, b: Node, at_a: int, at_b: int) -> Iterator[tuple[int, int, int, int]]:
+    """Start and end in both texts of what differs between two nodes that start at these places."""
+    if a.digest == b.digest:
+        return
+    if not (a.children and b.children):
+        yield at_a, at_a + a.length, at_b, at_b + b.length
+        return
+    starts_a, starts_b = (list(accumulate((n.length for n in x.children), initial=at)) for x, at in ((a, at_a), (b, at_b)))
+    i = j = 0
+    for next_i, next_j in [*_anchors(a.children, b.children), (len(a.children), len(b.children))]:
+        if next_i - i == next_j - j:
+            for k in range(next_i - i):
+                yield from _differences(a.children[i + k], b.children[j + k], starts_a[i + k], starts_b[j + k])
+        else:
+            yield starts_a[i], starts_a[next_i], starts_b[j], starts_b[next_j]
+        i, j = next_i + 1, next_j + 1
+
+
+def edits(old: str, new: str) -> list[tuple[int, int, int, int]]:
+    """Where two texts differ: start and end in the old one, start and end in the new one, in code points.
+
+    Replacing each of these stretches of the old text by that of the new one gives the new text. They
+    consist of whole sentences, or of whole paragraphs or sections where some were added or removed.
+    """
+    return list(_differences(tree(old), tree(new), 0, 0))
+
+
+def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
+    """doc_id and edits (see ``edits``) of every document whose text differs between two versions of a table.
+
+    Null texts count as empty, and so does the text of a document that only one version has. Null ids are
+    left out. Where an id is repeated, each of its old texts is compared with each of its new ones.
+    """
+    before, after = (
+        t.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias(name))
+        for t, name in ((old, "old"), (new, "new"))
+    )
+    both = before.join(after, "doc_id", "full").fillna("", ["old", "new"]).where("old <> new")
+
+    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ("old_start", "old_end", "new_start", "new_end")
+        for batch in batches:
+            found = [[dict(zip(names, e, strict=True)) for e in edits(a, b)] for a, b in zip(batch["old"], batch["new"], strict=True)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "edits": found})
+
+    places = "array<struct<old_start bigint, old_end bigint, new_start bigint, new_end bigint>>"
+    return both.mapInPandas(locate, f"doc_id {dict(both.dtypes)['doc_id']}, edits {places}")
+
+
 def fingerprints_with_neighbours(docs: DataFrame) -> DataFrame:
     """Fingerprint every text, and compare it with an edited copy and with the next document.
 
@@ -103,7 +207,11 @@ def fingerprints_with_neighbours(docs: DataFrame) -> DataFrame:
                     held = row
             yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
 
-    return placed.repartition(len(bounds), "part").sortWithinPartitions("part", "extra", "rank", "text").mapInPandas(compare, schema)
+    return (
+        placed.repartitionById(len(bounds), "part")
+        .sortWithinPartitions("part", "extra", "rank", "text")
+        .mapInPandas(compare, schema)
+    )
 
 
 def _compared(row: tuple, after: tuple) -> tuple:
