@@ -28,6 +28,8 @@ LENGTH, ANCHOR = 50, 25
 WIDTH = 2 * LENGTH - ANCHOR  # the longest piece
 SEGMENT = 1 << 20
 BUCKETS_PER_GB = 100
+#: A bucket's strings are sorted in so many parts, one after the other, which takes less memory.
+PARTS = 32
 #: About how many pieces may share an anchor before their strings are compared as single rows.
 COMMON = 10_000
 #: Common anchors are found in one of so many documents, and in all documents over SEGMENT bytes.
@@ -65,13 +67,14 @@ def suffix_order(text: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarra
     ``text`` has a string in each row, ``n`` their lengths. Round k adds the suffixes of length k:
     sorting the present ones stably by the symbol before them gives the next order.
     """
-    own, at, prefix = np.arange(len(n)), n.copy(), np.zeros(len(n), np.uint8)
+    n = n.astype(np.int16)
+    own, at, prefix = np.arange(len(n), dtype=np.int32), n, np.zeros(len(n), np.uint8)
     for length in range(1, int(n.max()) + 1):
         open_ = np.flatnonzero(at > 0)
         symbol = text[own[open_], at[open_] - 1]
         by_symbol = np.argsort(symbol, kind="stable")
         order, symbol = open_[by_symbol], symbol[by_symbol]
-        next_own = np.concatenate([np.arange(len(n)), own[order]])
+        next_own = np.concatenate([np.arange(len(n), dtype=np.int32), own[order]])
         next_at = np.concatenate([n, at[order] - 1])
         new = n[next_own] - next_at == length
         next_prefix = np.zeros(len(next_own), np.uint8)
@@ -85,7 +88,7 @@ def suffix_order(text: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarra
         spans = spans.reshape(-1, 2)[same].ravel()
         values = np.zeros(len(changed), np.uint8)
         if len(spans):
-            values[same] = np.minimum.reduceat(np.append(prefix, 255), spans)[::2] + 1
+            values[same] = np.minimum.reduceat(np.append(prefix, np.uint8(255)), spans)[::2] + 1
         next_prefix[len(n) + changed], next_prefix[len(n) + first] = values, 0
         own, at, prefix = next_own, next_at, next_prefix
     return own, at, prefix
@@ -194,6 +197,25 @@ def _shared_pieces(docs: DataFrame, buckets: int, common: np.ndarray) -> DataFra
     return packed.groupBy("bucket").applyInPandas(meet, "doc_id bigint, numbers binary")
 
 
+def _repeated_in_pieces(strings: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece, start and end of the spans in which 50-byte strings also occur in a piece with a smaller id."""
+    distinct, which = np.unique(strings, return_inverse=True)
+    text = distinct.view(np.uint8).reshape(-1, WIDTH + 1)
+    n = (text != 255).sum(axis=1)
+    earliest = np.full(len(n), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, which, ids)
+    own, at, prefix = suffix_order(text, n)
+    group = np.cumsum(prefix < LENGTH)
+    long = n[own] - at >= LENGTH
+    owner = np.full(group[-1] + 1, np.iinfo(np.int64).max)
+    np.minimum.at(owner, group[long], earliest[own[long]])
+    first = np.full((len(n), WIDTH - LENGTH + 3), np.iinfo(np.int64).max)
+    first[own[long], at[long] + 1] = owner[group[long]]
+    edge = np.diff((first[which] < ids[:, None]).astype(np.int8), axis=1)
+    (row, begin), (_, end) = np.nonzero(edge == 1), np.nonzero(edge == -1)
+    return row, begin, end + LENGTH - 1
+
+
 def _repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
     """doc_id, starts and ends (packed) of byte ranges that also occur in a document with a smaller id.
 
@@ -215,31 +237,27 @@ def _repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
                     # 255 occurs in no UTF-8 text and fills the rows up.
                     strings += [raw[a:b].ljust(WIDTH + 1, b"\xff") for a, b in zip(start[chosen], end[chosen], strict=True)]
                 if strings:
-                    names, rows = _dealt(np.concatenate(hashes), buckets)
+                    hashed = np.concatenate(hashes)
+                    names, rows = _dealt(hashed, buckets)
                     packed = {"ids": np.concatenate(ids), "starts": np.concatenate(starts), "strings": np.array(strings)}
+                    # Equal 50-byte strings have the same anchor, so they meet in the same part.
+                    packed["parts"] = (hashed % U64(PARTS)).astype(np.uint8)
                     yield pd.DataFrame({"bucket": names} | {k: [v[r].tobytes() for r in rows] for k, v in packed.items()})
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         ids, starts = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("ids", "starts"))
         strings = np.frombuffer(b"".join(rows["strings"]), f"S{WIDTH + 1}")
-        distinct, which = np.unique(strings, return_inverse=True)
-        text = distinct.view(np.uint8).reshape(-1, WIDTH + 1)
-        n = (text != 255).sum(axis=1)
-        earliest = np.full(len(n), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, which, ids)
-        own, at, prefix = suffix_order(text, n)
-        group = np.cumsum(prefix < LENGTH)
-        long = n[own] - at >= LENGTH
-        owner = np.full(group[-1] + 1, np.iinfo(np.int64).max)
-        np.minimum.at(owner, group[long], earliest[own[long]])
-        first = np.full((len(n), WIDTH - LENGTH + 3), np.iinfo(np.int64).max)
-        first[own[long], at[long] + 1] = owner[group[long]]
-        repeated = (first[which] < ids[:, None]).astype(np.int8)
-        edge = np.diff(repeated, axis=1)
-        (row, begin), (_, end) = np.nonzero(edge == 1), np.nonzero(edge == -1)
-        return _by_document(ids[row], starts=starts[row] + begin, ends=starts[row] + end + LENGTH - 1)
-
-    packed = docs.mapInPandas(send, "bucket bigint, ids binary, starts binary, strings binary")
+        parts = np.frombuffer(b"".join(rows["parts"]), np.uint8)
+        found = []
+        for part in np.unique(parts):
+            chosen = np.flatnonzero(parts == part)
+            row, begin, end = _repeated_in_pieces(strings[chosen], ids[chosen])
+            row = chosen[row]
+            found.append((ids[row], starts[row] + begin, starts[row] + end))
+        owners, begins, ends = (np.concatenate(x) for x in zip(*found, strict=True))
+        return _by_document(owners, starts=begins, ends=ends)
+
+    packed = docs.mapInPandas(send, "bucket bigint, ids binary, starts binary, parts binary, strings binary")
     return packed.groupBy("bucket").applyInPandas(meet, "doc_id bigint, starts binary, ends binary")
 
 
