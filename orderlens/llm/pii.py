@@ -25,6 +25,11 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SIGNAL = re.compile(r"[0-9@]")
+#: Dates of the years 1900 to 2099, with the year first or last, and a time if one follows.
+DATE = re.compile(
+    r"(?<![0-9])(?:(?:19|20)[0-9]{2}([-./])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([-./])[0-3]?[0-9]\2(?:19|20)[0-9]{2})"
+    r"(?:[ T]+[0-9]{2}(?::[0-9]{2}){1,2})?(?![0-9])"
+)
 
 WINDOW, STRIDE = 96, 48
 #: The tagger learns from windows of about so many documents, drawn by a hash of doc_id.
@@ -68,6 +73,11 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def in_date(text: str, start: int, end: int) -> bool:
+    """Whether this stretch of the text is a date, or a piece of one."""
+    return any(m.start() <= start and end <= m.end() for m in DATE.finditer(text, max(start - 20, 0), end + 20))
+
+
 def window_starts(text: str) -> list[int]:
     """Starts of the windows, one every ``STRIDE`` characters, that hold a digit or ``@``."""
     cells, at = set(), SIGNAL.search(text)
@@ -140,8 +150,10 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
             trimmed = value.strip(" \n.,;:")
             start += value.find(trimmed)
             digits = sum(map(str.isdigit, trimmed))
-            if own[start] and len(trimmed) >= MIN_LENGTH and ("@" in trimmed if own[start] == 1 else digits >= MIN_DIGITS):
-                found[i].append((int(start), int(own[start]) - 1, int(start) + len(trimmed)))
+            start, end = int(start), int(start) + len(trimmed)
+            likely = "@" in trimmed if own[start] == 1 else digits >= MIN_DIGITS and not in_date(texts[i], start, end)
+            if own[start] and len(trimmed) >= MIN_LENGTH and likely:
+                found[i].append((start, int(own[start]) - 1, end))
     return found
 
 
