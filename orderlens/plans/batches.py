@@ -36,11 +36,12 @@ def merge_batches(
     """Merge named batches in the given order; returns the table's rows, None if no batch had any.
 
     ``batches`` yields pairs of a name and a function that builds the batch's rows; it is called only
-    for batches that still have to be merged.
+    for batches that still have to be merged. ``merge`` is as for ``KeyedTable.add``.
     """
     for name, rows in batches:
         if name not in table.batches:
-            table.merge(name, rows(), merge)
+            table.add(name, rows(), merge)
+    table.settle(merge)
     return table.read()
 
 

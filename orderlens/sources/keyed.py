@@ -5,6 +5,10 @@ batch touches: their new files go into a folder of the merge's number, and a log
 says which parts it holds. So a run that stops halfway leaves the table as it was and repeats that
 merge, and a batch in the log isn't merged again.
 
+Where many batches come one after the other, each is stored and logged by itself first (``add``), and
+those that wait are merged together (``settle``) once they are more than the table holds. So the rows
+written stay in proportion to the batches, while a merge for each would rewrite the table every time.
+
 Files of earlier merges stay, so running readers keep what they read. Folders that no part refers to
 any more can be removed while nothing reads the table.
 """
@@ -14,12 +18,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.storage import shared_root
 
-LOG = "versao bigint, lote string, total int, partes array<int>"
+LOG = "versao bigint, lote string, total int, partes array<int>, espera boolean"
 #: Parts of a new table. Take more for a large one: a part should hold some hundred MB at most.
 PARTS = 16
 
@@ -38,7 +42,7 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, key: str = "id_pedido", parts: int = PARTS):
         self.spark, self.path, self.key, self.parts = spark, path, key, parts
-        self.version, self.batches, self.current = 0, set(), {}
+        self.version, self.batches, self.current, self.waiting = 0, set(), {}, []
         shared_root(spark)  # merges use checkpoints
         try:
             log = spark.read.schema(LOG).json(f"{path}/_log")
@@ -46,8 +50,10 @@ class KeyedTable:
             if not is_missing(err):
                 raise
             return
-        entries = log.select("versao", "lote", "total").collect()
-        self.batches = {r.lote for r in entries}
+        entries = log.select("versao", "lote", "total", "espera").collect()
+        self.batches = {r.lote for r in entries if r.lote is not None}
+        settled = max((r.versao for r in entries if not r.espera), default=0)
+        self.waiting = sorted(r.versao for r in entries if r.espera and r.versao > settled)
         self.version = max((r.versao for r in entries), default=0)
         self.parts = max((r.total for r in entries), default=parts)
         newest = log.select("versao", F.explode("partes").alias("parte")).groupBy("parte").agg(F.max("versao").alias("v"))
@@ -62,7 +68,7 @@ class KeyedTable:
         return self.spark.read.parquet(*paths) if paths else None
 
     def read(self) -> DataFrame | None:
-        """All present rows, or None if no batch had any."""
+        """All merged rows, or None if no batch had any."""
         return self._rows(sorted(self.current))
 
     def merge(self, name: str, rows: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
@@ -73,17 +79,47 @@ class KeyedTable:
         """
         if name in self.batches:
             return False
-        part = F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
-        batch = rows.withColumn("parte", part).checkpoint()
+        self.settle(merge)
+        self._merge(name, rows.withColumn("parte", self._part()).checkpoint(), merge)
+        return True
+
+    def add(self, name: str, rows: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
+        """Store the batch ``name`` unless that was done before; returns whether it was stored now.
+
+        It is merged by ``settle``, at the latest, together with others that wait. So ``merge`` has to take
+        batches with several rows for a key, and to give the same for any order of them.
+        """
+        if name in self.batches:
+            return False
+        rows.write.mode("overwrite").parquet(self._folder(self.version + 1))
+        self._log(name, [], True)
+        self.waiting.append(self.version)
+        if 2 * len(self.waiting) > len(self.batches):
+            self.settle(merge)
+        return True
+
+    def settle(self, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Merge the batches that wait."""
+        if self.waiting:
+            rows = self.spark.read.parquet(*map(self._folder, self.waiting))
+            self._merge(None, rows.withColumn("parte", self._part()), merge)
+            self.waiting = []
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
+
+    def _merge(self, name: str | None, batch: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
         touched = sorted(r.parte for r in batch.select("parte").distinct().collect())
-        version = self.version + 1
         if touched:
-            merged = merge(self._rows(touched), batch.drop("parte")).withColumn("parte", part)
+            merged = merge(self._rows(touched), batch.drop("parte")).withColumn("parte", self._part())
             writer = merged.hint("rebalance", "parte").write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy("parte").parquet(self._folder(version))
-        entry = self.spark.createDataFrame([(version, name, self.parts, touched)], LOG)
+            writer.partitionBy("parte").parquet(self._folder(self.version + 1))
+        self._log(name, touched, False)
+        self.current |= dict.fromkeys(touched, self.version)
+
+    def _log(self, name: str | None, parts: list[int], waits: bool) -> None:
+        entry = self.spark.createDataFrame([(self.version + 1, name, self.parts, parts, waits)], LOG)
         entry.coalesce(1).write.mode("append").json(f"{self.path}/_log")
-        self.version = version
-        self.batches.add(name)
-        self.current |= dict.fromkeys(touched, version)
-        return True
+        self.version += 1
+        if name is not None:
+            self.batches.add(name)

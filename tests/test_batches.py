@@ -285,3 +285,36 @@ def test_stopped_merge_is_repeated(spark, tmp_path):
     again = KeyedTable(spark, str(tmp_path / "t"))
     assert not again.merge("a", first, add) and again.merge("b", first.limit(5), add) and again.parts == 4
     assert sorted(r.n for r in KeyedTable(spark, str(tmp_path / "t")).read().collect()) == [1] * 15 + [2] * 5
+
+
+def test_many_batches_do_not_rewrite_the_table_each_time(spark, tmp_path):
+    """Rows stored for all merges together stay in proportion to the batches' rows."""
+    rows = spark.range(640).selectExpr("string(id % 600) id_pedido", "int(id) n")
+
+    def latest(state, batch):
+        every = batch if state is None else state.unionByName(batch)
+        return every.groupBy("id_pedido").agg(F.max("n").alias("n"))
+
+    table = KeyedTable(spark, str(tmp_path / "t"), parts=2)
+    batches = [(str(i), lambda i=i: rows.where(f"n div 40 = {i}")) for i in range(16)]
+    B.merge_batches(table, batches[:6], latest)
+    got = B.merge_batches(KeyedTable(spark, str(tmp_path / "t")), batches, latest)
+    assert {r.id_pedido: r.n for r in got.collect()} == {str(i): i + 600 if i < 40 else i for i in range(600)}
+    stored = spark.read.option("recursiveFileLookup", "true").schema("n int").parquet(*map(str, (tmp_path / "t").glob("versao=*")))
+    assert stored.count() <= 4 * 640
+
+
+def test_stored_batches_survive_a_stop(spark, tmp_path):
+    path = str(tmp_path / "t")
+    batches = [(str(i), lambda i=i: spark.createDataFrame([(str(i % 4), i)], "id_pedido string, n int")) for i in range(6)]
+
+    def latest(state, batch):
+        every = batch if state is None else state.unionByName(batch)
+        return every.groupBy("id_pedido").agg(F.max("n").alias("n"))
+
+    stopped = KeyedTable(spark, path, parts=2)
+    for name, rows in batches[:5]:
+        assert stopped.add(name, rows(), latest)
+    again = KeyedTable(spark, path)
+    assert again.waiting and not again.add("4", batches[4][1](), latest)
+    assert sorted(r.n for r in B.merge_batches(again, batches, latest).collect()) == [2, 3, 4, 5]
