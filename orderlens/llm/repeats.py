@@ -3,8 +3,9 @@
 Texts are cut into short overlapping pieces so that equal 50-byte strings meet in the same task: a
 window's anchor is the 25-byte string in it with the smallest hash, and a piece covers neighbouring
 windows with the same anchor. Only pieces whose anchor occurs in several documents travel. Each
-task sorts the suffixes of its pieces column by column: every round puts one more symbol in front
-of each piece, and updates the collection's Burrows-Wheeler order and common prefixes.
+task sorts the suffixes that start at its pieces' anchors, and what stands before the anchors read
+backwards, with the length that neighbours have in common. Equal 50-byte strings have the same anchor
+at the same place, so these two orders tell which ones are equal.
 
 An anchor that very many pieces share, such as one in a footer or a licence, would fill a task.
 The 50-byte strings over such anchors are compared as single rows instead, so that Spark merges
@@ -13,6 +14,7 @@ equal ones before they travel and no task holds all places of a passage.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,11 +27,10 @@ from orderlens.llm.rows import map_texts, utf8
 from orderlens.sources.tables import read_table
 
 LENGTH, ANCHOR = 50, 25
-WIDTH = 2 * LENGTH - ANCHOR  # the longest piece
+BEFORE = LENGTH - ANCHOR  # the most bytes of a piece before its anchor
+WIDTH = LENGTH + BEFORE  # the longest piece
 SEGMENT = 1 << 20
 BUCKETS_PER_GB = 100
-#: A bucket's strings are sorted in so many parts, one after the other, which takes less memory.
-PARTS = 32
 #: About how many pieces may share an anchor before their strings are compared as single rows.
 COMMON = 10_000
 #: Common anchors are found in one of so many documents, and in all documents over SEGMENT bytes.
@@ -42,8 +43,8 @@ POWERS = np.cumprod(np.full(SEGMENT, FACTOR, U64))
 INVERSES = np.cumprod(np.full(SEGMENT, pow(FACTOR, -1, 1 << 64), U64))
 
 
-def pieces(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, start and end of each piece of a text; every 50-byte string lies in one."""
+def pieces(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, start, end and anchor's place of each piece of a text; every 50-byte string lies in one."""
     found = []
     for base in range(0, max(len(raw) - LENGTH + 1, 0), SEGMENT - LENGTH + 1):
         b = np.frombuffer(raw, np.uint8, min(SEGMENT, len(raw) - base), base).astype(U64) + U64(1)
@@ -55,43 +56,21 @@ def pieces(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         reach = LENGTH - ANCHOR + 1 - 16
         place = (np.minimum(low[:-reach], low[reach:]) & U64(SEGMENT - 1)).astype(np.int64)
         edges = np.flatnonzero(np.diff(place, prepend=-1, append=-1))
-        found.append((hashed[place[edges[:-1]]], base + edges[:-1], base + edges[1:] + LENGTH - 1))
+        found.append((hashed[place[edges[:-1]]], base + edges[:-1], base + edges[1:] + LENGTH - 1, base + place[edges[:-1]]))
     if not found:
-        return np.zeros(0, U64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, U64), *np.zeros((3, 0), np.int64)
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def suffix_order(text: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted suffixes of several strings: string, start, and common prefix with the suffix before.
-
-    ``text`` has a string in each row, ``n`` their lengths. Round k adds the suffixes of length k:
-    sorting the present ones stably by the symbol before them gives the next order.
-    """
-    n = n.astype(np.int16)
-    own, at, prefix = np.arange(len(n), dtype=np.int32), n, np.zeros(len(n), np.uint8)
-    for length in range(1, int(n.max()) + 1):
-        open_ = np.flatnonzero(at > 0)
-        symbol = text[own[open_], at[open_] - 1]
-        by_symbol = np.argsort(symbol, kind="stable")
-        order, symbol = open_[by_symbol], symbol[by_symbol]
-        next_own = np.concatenate([np.arange(len(n), dtype=np.int32), own[order]])
-        next_at = np.concatenate([n, at[order] - 1])
-        new = n[next_own] - next_at == length
-        next_prefix = np.zeros(len(next_own), np.uint8)
-        next_prefix[~new] = prefix
-        # Prefixes change only at new suffixes and right after them.
-        changed = np.flatnonzero(new[len(n) :] | np.concatenate([[False], new[len(n) : -1]]))
-        first = changed[changed == 0]
-        changed = changed[changed > 0]
-        spans = np.column_stack([order[changed - 1] + 1, order[changed] + 1]).ravel()
-        same = symbol[changed] == symbol[changed - 1]
-        spans = spans.reshape(-1, 2)[same].ravel()
-        values = np.zeros(len(changed), np.uint8)
-        if len(spans):
-            values[same] = np.minimum.reduceat(np.append(prefix, np.uint8(255)), spans)[::2] + 1
-        next_prefix[len(n) + changed], next_prefix[len(n) + first] = values, 0
-        own, at, prefix = next_own, next_at, next_prefix
-    return own, at, prefix
+def sorted_strings(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of strings of equal length, one in each row, and the length each has in common with the one before."""
+    width = text.shape[1]
+    words = np.zeros((len(text), -(-width // 8) * 8), np.uint8)
+    words[:, :width] = text
+    order = np.lexsort(words.view(">u8").astype(U64).T[::-1])
+    text = text[order]
+    same = text[1:] == text[:-1]
+    return order, np.append(0, np.where(same.all(axis=1), width, same.argmin(axis=1)))
 
 
 def _cuts(starts: np.ndarray, n: int) -> list[tuple[int, int]]:
@@ -106,6 +85,15 @@ def _dealt(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, Iterator[tuple
     return names, [order[a:b] for a, b in _cuts(starts, len(order))]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed bytes: pieces overlap, so they take several times their text's size otherwise."""
+    return zlib.compress(values.tobytes(), 1)
+
+
+def _unpacked(packed: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zlib.decompress, packed)), kind)
+
+
 def _by_document(ids: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
     order = np.argsort(ids, kind="stable")
     names, starts = np.unique(ids[order], return_index=True)
@@ -136,8 +124,10 @@ def _common_spans(docs: DataFrame, common: np.ndarray) -> DataFrame:
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 raw = utf8(text)
-                anchor, start, end = pieces(raw)
+                anchor, start, end, _ = pieces(raw)
                 chosen = np.isin(anchor, common)
+                if not chosen.any():
+                    continue
                 change = np.zeros(len(raw) + 1, np.int8)
                 np.add.at(change, start[chosen], 1)
                 np.add.at(change, end[chosen] - LENGTH + 1, -1)
@@ -152,7 +142,8 @@ def _common_spans(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 ids, starts = batch["doc_id"].to_numpy(np.int64), batch["start"].to_numpy(np.int64)
                 # Strings that start at neighbouring bytes make one span.
                 new = np.append(True, (np.diff(ids) != 0) | (np.diff(starts) != 1))
-                yield _by_document(ids[new], starts=starts[new], ends=starts[np.append(new[1:], True)] + LENGTH)
+                ends = starts[np.append(new[1:], True)] + LENGTH
+                yield _by_document(ids[new], starts=starts[new].astype(np.int32), ends=ends.astype(np.int32))
 
     strings = docs.select("doc_id", "text").mapInPandas(send, "doc_id bigint, start bigint, string binary")
     owners = strings.groupBy("string").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
@@ -180,12 +171,12 @@ def _shared_pieces(docs: DataFrame, buckets: int, common: np.ndarray) -> DataFra
                 rare = ~np.isin(hashes, common)
                 hashes, ids, numbers = hashes[rare], ids[rare], numbers[rare]
                 names, rows = _dealt(hashes, buckets)
-                packed = {"signs": hashes.astype(np.uint32), "ids": ids, "numbers": numbers}
-                yield pd.DataFrame({"bucket": names} | {k: [v[r].tobytes() for r in rows] for k, v in packed.items()})
+                columns = {"signs": hashes.astype(np.uint32), "ids": ids, "numbers": numbers}
+                yield pd.DataFrame({"bucket": names} | {k: [_packed(v[r]) for r in rows] for k, v in columns.items()})
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         signs, ids, numbers = (
-            np.frombuffer(b"".join(rows[c]), t) for c, t in (("signs", np.uint32), ("ids", np.int64), ("numbers", np.int32))
+            _unpacked(rows[c], t) for c, t in (("signs", np.uint32), ("ids", np.int64), ("numbers", np.int32))
         )
         order = np.argsort(signs, kind="stable")
         starts = np.flatnonzero(np.diff(signs[order].astype(np.int64), prepend=-1))
@@ -197,23 +188,40 @@ def _shared_pieces(docs: DataFrame, buckets: int, common: np.ndarray) -> DataFra
     return packed.groupBy("bucket").applyInPandas(meet, "doc_id bigint, numbers binary")
 
 
-def _repeated_in_pieces(strings: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Piece, start and end of the spans in which 50-byte strings also occur in a piece with a smaller id."""
-    distinct, which = np.unique(strings, return_inverse=True)
-    text = distinct.view(np.uint8).reshape(-1, WIDTH + 1)
-    n = (text != 255).sum(axis=1)
-    earliest = np.full(len(n), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, which, ids)
-    own, at, prefix = suffix_order(text, n)
-    group = np.cumsum(prefix < LENGTH)
-    long = n[own] - at >= LENGTH
-    owner = np.full(group[-1] + 1, np.iinfo(np.int64).max)
-    np.minimum.at(owner, group[long], earliest[own[long]])
-    first = np.full((len(n), WIDTH - LENGTH + 3), np.iinfo(np.int64).max)
-    first[own[long], at[long] + 1] = owner[group[long]]
-    edge = np.diff((first[which] < ids[:, None]).astype(np.int8), axis=1)
+def _repeated_in_pieces(text: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece, start and end of the spans in which 50-byte strings also occur in a piece with a smaller id.
+
+    ``text`` has a piece in each row, with its anchor at column ``BEFORE`` and 255 where the piece has no byte.
+    """
+    rows, shared = sorted_strings(text[:, BEFORE:])
+    text, ids = text[rows], ids[rows]
+    backwards, shared_before = sorted_strings(text[:, :BEFORE][:, ::-1])
+    repeated = np.zeros((len(text), BEFORE + 3), np.int8)
+    before = np.zeros(len(text), np.int64)
+    for start in range(BEFORE + 1):
+        inside = np.flatnonzero((text[:, start] != 255) & (text[:, start + LENGTH - 1] != 255))
+        if not len(inside):
+            continue
+        # Strings that start here are equal if they are so from the anchor on and before it.
+        before[backwards] = np.cumsum(shared_before < BEFORE - start)
+        name = np.cumsum(shared < LENGTH - BEFORE + start)[inside] * (len(text) + 1) + before[inside]
+        order = np.argsort(name, kind="stable")
+        inside, name = inside[order], name[order]
+        starts = np.flatnonzero(np.diff(name, prepend=-1))
+        owner = np.repeat(np.minimum.reduceat(ids[inside], starts), np.diff(starts, append=len(name)))
+        repeated[inside, start + 1] = owner < ids[inside]
+    edge = np.diff(repeated, axis=1)
     (row, begin), (_, end) = np.nonzero(edge == 1), np.nonzero(edge == -1)
-    return row, begin, end + LENGTH - 1
+    return rows[row], begin, end + LENGTH - 1
+
+
+def _cut_out(raw: bytes, start: np.ndarray, end: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Pieces of a text as ``_repeated_in_pieces`` takes them; 255 occurs in no UTF-8 text."""
+    edge = np.full(BEFORE, 255, np.uint8)
+    padded = np.concatenate([edge, np.frombuffer(raw, np.uint8), edge])
+    found = np.lib.stride_tricks.sliding_window_view(padded, WIDTH)[place]
+    column = np.arange(WIDTH) + (place - BEFORE)[:, None]
+    return np.where((column >= start[:, None]) & (column < end[:, None]), found, np.uint8(255))
 
 
 def _repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
@@ -225,39 +233,29 @@ def _repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for low in range(0, len(batch), 500):
-                hashes, ids, starts, strings = [], [], [], []
+                hashes, ids, places, strings = [], [], [], []
                 for doc_id, text, numbers in batch.iloc[low : low + 500][["doc_id", "text", "numbers"]].itertuples(index=False):
                     raw = utf8(text)
-                    anchor, start, end = pieces(raw)
+                    anchor, start, end, place = pieces(raw)
                     chosen = np.unique(np.frombuffer(b"".join(numbers), np.int32))
                     chosen = chosen[chosen < len(anchor)]
-                    hashes.append(anchor[chosen])
-                    starts.append(start[chosen])
-                    ids.append(np.full(len(chosen), doc_id, np.int64))
-                    # 255 occurs in no UTF-8 text and fills the rows up.
-                    strings += [raw[a:b].ljust(WIDTH + 1, b"\xff") for a, b in zip(start[chosen], end[chosen], strict=True)]
+                    if len(chosen):
+                        hashes.append(anchor[chosen])
+                        ids.append(np.full(len(chosen), doc_id, np.int64))
+                        places.append(place[chosen])
+                        strings.append(_cut_out(raw, start[chosen], end[chosen], place[chosen]))
                 if strings:
-                    hashed = np.concatenate(hashes)
-                    names, rows = _dealt(hashed, buckets)
-                    packed = {"ids": np.concatenate(ids), "starts": np.concatenate(starts), "strings": np.array(strings)}
-                    # Equal 50-byte strings have the same anchor, so they meet in the same part.
-                    packed["parts"] = (hashed % U64(PARTS)).astype(np.uint8)
-                    yield pd.DataFrame({"bucket": names} | {k: [v[r].tobytes() for r in rows] for k, v in packed.items()})
+                    names, rows = _dealt(np.concatenate(hashes), buckets)
+                    columns = {"ids": np.concatenate(ids), "places": np.concatenate(places), "strings": np.concatenate(strings)}
+                    yield pd.DataFrame({"bucket": names} | {k: [_packed(v[r]) for r in rows] for k, v in columns.items()})
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, starts = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("ids", "starts"))
-        strings = np.frombuffer(b"".join(rows["strings"]), f"S{WIDTH + 1}")
-        parts = np.frombuffer(b"".join(rows["parts"]), np.uint8)
-        found = []
-        for part in np.unique(parts):
-            chosen = np.flatnonzero(parts == part)
-            row, begin, end = _repeated_in_pieces(strings[chosen], ids[chosen])
-            row = chosen[row]
-            found.append((ids[row], starts[row] + begin, starts[row] + end))
-        owners, begins, ends = (np.concatenate(x) for x in zip(*found, strict=True))
-        return _by_document(owners, starts=begins, ends=ends)
-
-    packed = docs.mapInPandas(send, "bucket bigint, ids binary, starts binary, parts binary, strings binary")
+        ids, places = (_unpacked(rows[c], np.int64) for c in ("ids", "places"))
+        row, begin, end = _repeated_in_pieces(_unpacked(rows["strings"], np.uint8).reshape(-1, WIDTH), ids)
+        first = places[row] - BEFORE
+        return _by_document(ids[row], starts=(first + begin).astype(np.int32), ends=(first + end).astype(np.int32))
+
+    packed = docs.mapInPandas(send, "bucket bigint, ids binary, places binary, strings binary")
     return packed.groupBy("bucket").applyInPandas(meet, "doc_id bigint, starts binary, ends binary")
 
 
@@ -273,18 +271,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] / 1e9
     buckets = max(24, int(BUCKETS_PER_GB * size))
 
-    def listed(table: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
-        table = table.groupBy("doc_id").agg(*(F.collect_list(c).alias(c) for c in columns)).checkpoint()
-        ids = table.select("doc_id")
-        return table, F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-
     common = common_anchors(docs)
-    shared, ids = listed(_shared_pieces(docs, buckets, common), "numbers")
-    compared = docs.join(ids, "doc_id", "left_semi").join(shared, "doc_id")
-    spans = _repeated_spans(compared, buckets)
+    shared = _shared_pieces(docs, buckets, common).groupBy("doc_id").agg(F.collect_list("numbers").alias("numbers")).checkpoint()
+    ids = shared.select("doc_id")
+    if len(common):
+        over_common = _common_spans(docs, common).checkpoint()
+        ids = ids.union(over_common.select("doc_id")).distinct().checkpoint()
+    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    # Texts meet their pieces and their spans in one query, so that Spark shuffles them once for both.
+    texts = docs.join(ids, "doc_id", "left_semi")
+    spans = _repeated_spans(texts.join(shared, "doc_id"), buckets)
     if len(common):
-        spans = spans.unionByName(_common_spans(docs, common))
-    spans, ids = listed(spans, "starts", "ends")
+        spans = spans.unionByName(over_common)
+    spans = spans.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends"))
 
     def cut(batch):
         out = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
@@ -292,7 +291,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             raw = utf8(text)
             change = np.zeros(len(raw) + 1, np.int64)
             for places, step in ((starts, 1), (ends, -1)):
-                places = np.frombuffer(b"".join(places), np.int64)
+                places = np.frombuffer(b"".join(places if places is not None else ()), np.int32)
                 np.add.at(change, places[places <= len(raw)], step)
             gone = np.cumsum(change[:-1]) > 0
             out["n_bytes"].append(len(raw))
@@ -302,7 +301,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return out
 
     kinds = "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    changed = map_texts(docs.join(ids, "doc_id", "left_semi").join(spans, "doc_id"), ["doc_id", "starts", "ends"], kinds, cut)
+    changed = map_texts(texts.join(spans, "doc_id", "left"), ["doc_id", "starts", "ends"], kinds, cut)
     whole = docs.join(ids, "doc_id", "left_anti").selectExpr(
         "doc_id", "cast(octet_length(text) as bigint) n_bytes", "0L n_removed", "0L n_spans", "cast(text as binary) kept"
     )
