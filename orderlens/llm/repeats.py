@@ -8,8 +8,9 @@ backwards, with the length that neighbours have in common. Equal 50-byte strings
 at the same place, so these two orders tell which ones are equal.
 
 An anchor that very many pieces share, such as one in a footer or a licence, would fill a task.
-The 50-byte strings over such anchors are compared as single rows instead, so that Spark merges
-equal ones before they travel and no task holds all places of a passage.
+The 50-byte strings over such anchors are compared as single rows instead, so that equal ones are
+merged before they travel and no task holds all places of a passage. Each document then learns
+which of them it keeps, not the many places where they go.
 """
 
 from __future__ import annotations
@@ -35,7 +36,9 @@ BUCKETS_PER_GB = 100
 COMMON = 10_000
 #: Common anchors are found in one of so many documents, and in all documents over SEGMENT bytes.
 SAMPLE = 64
-#: So many repeated strings over common anchors are sent to every executor; more are joined by a shuffle.
+#: So many places of a text, or strings over common anchors, are worked on at a time.
+CHUNK = 100_000
+#: Up to so many names of strings that documents keep are sent to every executor; more are joined by a shuffle.
 MAX_BROADCAST_STRINGS = 500_000
 U64 = np.uint64
 FACTOR = 0x9E3779B97F4A7C15
@@ -117,41 +120,59 @@ def common_anchors(docs: DataFrame) -> np.ndarray:
     return np.array(found, np.int64).view(U64)
 
 
-def _common_spans(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """What ``_repeated_spans`` gives, for the strings over common anchors."""
+def _over_common(raw: bytes, common: np.ndarray) -> list[np.ndarray]:
+    """Where the 50-byte strings over common anchors start in a text, up to ``CHUNK`` places at a time."""
+    anchor, start, end, _ = pieces(raw)
+    chosen = np.isin(anchor, common)
+    change = np.zeros(len(raw) + 1, np.int8)
+    np.add.at(change, start[chosen], 1)
+    np.add.at(change, end[chosen] - LENGTH + 1, -1)
+    places = np.flatnonzero(np.cumsum(change, dtype=np.int8))
+    return [places[low : low + CHUNK] for low in range(0, len(places), CHUNK)]
+
+
+def _names(raw: bytes, places: np.ndarray) -> np.ndarray:
+    """A 64-bit name for each of the 50-byte strings that start at these places."""
+    text = np.zeros((len(places), -(-LENGTH // 8) * 8), np.uint8)
+    text[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(np.frombuffer(raw, np.uint8), LENGTH)[places]
+    name = np.zeros(len(places), U64)
+    for word in text.view(U64).T:
+        name = _mix(name + word)
+    return name.view(np.int64)
+
+
+def _kept_over_common(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """doc_id and names of the strings over common anchors that no document with a smaller id has.
+
+    Each string stays in one document only, so this is short however many documents share it. Every document
+    with a common anchor has a row, also if all its strings go.
+    """
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def table() -> pd.DataFrame:
+            names, ids = zip(*found.values(), strict=True)
+            return pd.DataFrame({"string": list(found), "name": names, "doc_id": ids})
+
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            found = {}
+            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"], strict=True):
                 raw = utf8(text)
-                anchor, start, end, _ = pieces(raw)
-                chosen = np.isin(anchor, common)
-                if not chosen.any():
-                    continue
-                change = np.zeros(len(raw) + 1, np.int8)
-                np.add.at(change, start[chosen], 1)
-                np.add.at(change, end[chosen] - LENGTH + 1, -1)
-                places = np.flatnonzero(np.cumsum(change, dtype=np.int8))
-                for low in range(0, len(places), 100_000):
-                    part = places[low : low + 100_000]
-                    yield pd.DataFrame({"doc_id": doc_id, "start": part, "string": [raw[p : p + LENGTH] for p in part]})
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                ids, starts = batch["doc_id"].to_numpy(np.int64), batch["start"].to_numpy(np.int64)
-                # Strings that start at neighbouring bytes make one span.
-                new = np.append(True, (np.diff(ids) != 0) | (np.diff(starts) != 1))
-                ends = starts[np.append(new[1:], True)] + LENGTH
-                yield _by_document(ids[new], starts=starts[new].astype(np.int32), ends=ends.astype(np.int32))
-
-    strings = docs.select("doc_id", "text").mapInPandas(send, "doc_id bigint, start bigint, string binary")
-    owners = strings.groupBy("string").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    owners = owners.where("owner < last").select("string", "owner").checkpoint()
-    if owners.count() <= MAX_BROADCAST_STRINGS:
-        owners = F.broadcast(owners)
-    repeated = strings.join(owners, "string").where("owner < doc_id").select("doc_id", "start")
-    return repeated.mapInPandas(pack, "doc_id bigint, starts binary, ends binary")
+                for places in _over_common(raw, common):
+                    # No string is as short as an id, so this one stays in its document.
+                    found[str(doc_id).encode()] = (0, doc_id)
+                    for place, name in zip(places.tolist(), _names(raw, places).tolist(), strict=True):
+                        string = raw[place : place + LENGTH]
+                        if string not in found or doc_id < found[string][1]:
+                            found[string] = (name, doc_id)
+                    if len(found) > CHUNK:
+                        yield table()
+                        found = {}
+            if found:
+                yield table()
+
+    strings = docs.select("doc_id", "text").mapInPandas(send, "string binary, name bigint, doc_id bigint")
+    first = strings.groupBy("string", "name").agg(F.min("doc_id").alias("doc_id"))
+    return first.groupBy("doc_id").agg(F.collect_list("name").alias("names")).checkpoint()
 
 
 def _shared_pieces(docs: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
@@ -275,24 +296,32 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = _shared_pieces(docs, buckets, common).groupBy("doc_id").agg(F.collect_list("numbers").alias("numbers")).checkpoint()
     ids = shared.select("doc_id")
     if len(common):
-        over_common = _common_spans(docs, common).checkpoint()
-        ids = ids.union(over_common.select("doc_id")).distinct().checkpoint()
+        kept = _kept_over_common(docs, common)
+        ids = ids.union(kept.select("doc_id")).distinct().checkpoint()
     ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
     # Texts meet their pieces and their spans in one query, so that Spark shuffles them once for both.
     texts = docs.join(ids, "doc_id", "left_semi")
     spans = _repeated_spans(texts.join(shared, "doc_id"), buckets)
-    if len(common):
-        spans = spans.unionByName(over_common)
     spans = spans.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends"))
+    texts = texts.join(spans, "doc_id", "left")
+    if len(common):
+        few = (kept.agg(F.sum(F.size("names"))).first()[0] or 0) <= MAX_BROADCAST_STRINGS
+        texts = texts.join(F.broadcast(kept) if few else kept, "doc_id", "left")
+    else:
+        texts = texts.withColumn("names", F.lit(None).cast("array<bigint>"))
 
     def cut(batch):
         out = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
-        for text, starts, ends in zip(batch["__text"], batch["starts"], batch["ends"], strict=True):
+        for text, starts, ends, names in zip(*(batch[c] for c in ("__text", "starts", "ends", "names")), strict=True):
             raw = utf8(text)
             change = np.zeros(len(raw) + 1, np.int64)
             for places, step in ((starts, 1), (ends, -1)):
                 places = np.frombuffer(b"".join(places if places is not None else ()), np.int32)
                 np.add.at(change, places[places <= len(raw)], step)
+            for places in _over_common(raw, common) if names is not None else ():
+                places = places[~np.isin(_names(raw, places), names)]
+                change[places] += 1
+                change[places + LENGTH] -= 1
             gone = np.cumsum(change[:-1]) > 0
             out["n_bytes"].append(len(raw))
             out["n_removed"].append(int(gone.sum()))
@@ -301,11 +330,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return out
 
     kinds = "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    changed = map_texts(texts.join(spans, "doc_id", "left"), ["doc_id", "starts", "ends"], kinds, cut)
+    changed = map_texts(texts, ["doc_id", "starts", "ends", "names"], kinds, cut)
     whole = docs.join(ids, "doc_id", "left_anti").selectExpr(
         "doc_id", "cast(octet_length(text) as bigint) n_bytes", "0L n_removed", "0L n_spans", "cast(text as binary) kept"
     )
-    result = whole.unionByName(changed.drop("starts", "ends"))
+    result = whole.unionByName(changed.drop("starts", "ends", "names"))
     return result.withColumn("doc_id", F.when(F.col("doc_id") < top, F.col("doc_id")))
 
 

@@ -31,3 +31,14 @@ def test_repeats_among_many_pieces_are_found_fast():
     want = {(i, p) for i, p, key in places if owner[key] < ids[i]}
     assert len(want) > 10_000
     assert {(r, p) for r, b, e in zip(row, begin, end, strict=True) for p in range(b, e - 49)} == want
+
+
+def test_documents_learn_what_they_keep_of_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON", 100)
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
+    passage = " ".join(f"Sentence {i} of a passage made up for this test." for i in range(40))
+    pages = spark.range(300).selectExpr("id doc_id", f"concat(sha2(string(id), 256), '{passage}') text")
+    kept = repeats._kept_over_common(pages, repeats.common_anchors(pages)).collect()
+    sizes = {r["doc_id"]: len(r["names"]) for r in kept}
+    assert len(kept) == len(sizes) == 300
+    assert sizes.pop(0) > len(passage) - 100 and max(sizes.values()) <= repeats.LENGTH
