@@ -20,7 +20,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import components
@@ -40,6 +40,8 @@ BUCKETS_PER_GB = 200
 LOADS, SLICES = 1 << 18, 64
 #: Length of a set's sketch in 64-bit words, a power of two.
 WORDS = 16
+#: Two sets that met in one of the last so many groups of both are not paired again.
+REMEMBERED = 8
 #: Documents to check are found with a broadcast of their ids up to this number, about 100 MB.
 MAX_BROADCAST_IDS = 5_000_000
 U64 = np.uint64
@@ -341,10 +343,18 @@ def _apart(groups: DataFrame, joined: DataFrame) -> DataFrame:
     return placed.join(several.where("low < high").select("group"), "group")
 
 
+def _described(placed: DataFrame, described: DataFrame) -> DataFrame:
+    """``placed`` with each set's size and sketch, and the groups it is in just ``before`` this one, by their names."""
+    before = Window.partitionBy("key").orderBy("group").rowsBetween(-REMEMBERED, -1)
+    placed = placed.withColumn("before", F.collect_list("group").over(before))
+    return placed.join(described.select("key", "n_shingles", "sketch"), "key").checkpoint()
+
+
 def _across(placed: DataFrame, first: int, last: int) -> DataFrame:
     """Pairs (a, b) of the members at places ``first`` to ``last`` and later ones in other components.
 
-    Pairs whose sizes or sketches rule similarity out are never formed.
+    Pairs whose sizes or sketches rule similarity out are never formed. Similar sets meet in many groups;
+    they are left to an earlier group if both remember one. The first group of a pair always forms it.
     """
     hubs = placed.where((F.col("place") >= first) & (F.col("place") < last)).select(
         "group",
@@ -353,11 +363,13 @@ def _across(placed: DataFrame, first: int, last: int) -> DataFrame:
         F.col("component").alias("of"),
         F.col("n_shingles").alias("m"),
         F.col("sketch").alias("other"),
+        F.col("before").alias("met"),
     )
     differ = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other")[i])) for i in range(WORDS))
     met = hubs.join(placed, "group").where("place > `from` and component <> `of`")
     met = met.where("4 * least(n_shingles, m) >= 3 * greatest(n_shingles, m)").where(7 * differ <= F.col("n_shingles") + F.col("m"))
-    return met.select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")).distinct()
+    met = met.where(~F.arrays_overlap("before", "met"))
+    return met.select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b"))
 
 
 def _joined_by_rare_shingles(
@@ -372,14 +384,13 @@ def _joined_by_rare_shingles(
     load = _shingle_load(docs)
     met = _candidates(docs, buckets, lambda codes: rare_shingles(codes, load))
     groups = met.where("members is not null").select("members").distinct().checkpoint()
-    sketches = described.select("key", "n_shingles", "sketch")
-    placed, first, last = _apart(groups, joined).join(sketches, "key").checkpoint(), 0, 32
+    placed, first, last = _described(_apart(groups, joined), described), 0, 32
     while (placed.agg(F.max("n")).first()[0] or 0) > first + 1:
-        more = _links(_across(placed, first, last), docs, described)
+        more = _links(_across(placed, first, last).distinct(), docs, described)
         if not more.isEmpty():
             # The components so far are links too, and fewer.
             joined = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a > b").union(more))
-            placed = _apart(groups, joined).join(sketches, "key").checkpoint()
+            placed = _described(_apart(groups, joined), described)
         first, last = last, 32 * last
     return joined
 

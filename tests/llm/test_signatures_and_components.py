@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from orderlens.llm.components import components
-from orderlens.llm.jaccard import _sketch, signatures
+from orderlens.llm.jaccard import _across, _described, _sketch, signatures
 
 
 def test_similar_sets_share_a_signature():
@@ -50,3 +50,21 @@ def test_sketches_differ_no_more_than_their_sets():
         y = np.union1d(x[n // 3 :], y[n // 2 :])
         differ = sum(int(a ^ b).bit_count() for a, b in zip(_sketch(x).view(np.uint64), _sketch(y).view(np.uint64), strict=True))
         assert 0 < differ <= len(np.setxor1d(x, y)) and not (_sketch(x) ^ _sketch(x)).any()
+
+
+def test_sets_that_meet_in_many_groups_are_paired_few_times(spark):
+    draw = random.Random(3)
+    rows, meetings = [], {}
+    for group in draw.sample(range(-(10**15), 10**15), 200):
+        members = sorted(draw.sample(range(40), 30))
+        rows += [(group, len(members), place, key, key) for place, key in enumerate(members)]
+        for i, a in enumerate(members):
+            for b in members[i + 1 :]:
+                meetings[a, b] = meetings.get((a, b), 0) + 1
+    placed = spark.createDataFrame(rows, "group bigint, n int, place int, key bigint, component bigint")
+    described = spark.range(40).selectExpr("id key", "100L n_shingles", "array_repeat(0L, 16) sketch")
+    placed = _described(placed, described)
+    # Two passes, so that a pair's first group may only come up in the second one.
+    pairs = [(r["a"], r["b"]) for part in ((0, 5), (5, 40)) for r in _across(placed, *part).collect()]
+    assert set(pairs) == set(meetings)
+    assert len(pairs) < 2 * len(meetings) < sum(meetings.values()) / 50
