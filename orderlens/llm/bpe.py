@@ -31,7 +31,7 @@ UNEVEN = re.compile(r" (?!\S)")
 #: Pieces of at most so many bytes (a quarter as many characters) are merged many at a time.
 SHORT = 64
 #: Chunks remembered in each Python worker; the memory is emptied when full.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 NO_PAIR = 1 << 60
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import components
-from orderlens.llm.rows import ASCII_LOWER, map_texts, utf8
+from orderlens.llm.rows import ASCII_LOWER, in_parts, map_texts, utf8
 from orderlens.sources.tables import read_table
 from orderlens.storage import new_output_dir
 
@@ -170,7 +170,7 @@ def _shingle_load(docs: DataFrame) -> np.ndarray:
         return pd.DataFrame({"slice": rows["slice"][:1], "load": [total.tobytes()]})
 
     schema = "slice int, load binary"
-    rows = docs.select("text").mapInPandas(count, schema).groupBy("slice").applyInPandas(add, schema).collect()
+    rows = in_parts(docs.select("text"), schema, count).groupBy("slice").applyInPandas(add, schema).collect()
     load = np.zeros((SLICES, LOADS // SLICES), np.int64)
     for row in rows:
         load[row["slice"]] = np.frombuffer(row["load"], np.int64)
@@ -221,36 +221,36 @@ def _candidates(docs: DataFrame, buckets: int, signs_of: Callable[[np.ndarray],
     """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                each = [shingle_set(t) for t in part["text"]]
-                names = [_key(s) for s in each]
-                rows = {"bucket": np.arange(at, at + len(part)) % buckets, "doc_id": part["doc_id"].to_numpy()}
-                rows |= {"n_shingles": [len(s) for s in each], "key": names, "counts": [_counts(s) for s in each]}
-                rows["sketch"] = [_sketch(s) for s in each]
-                yield pd.DataFrame(rows | dict.fromkeys(("signs", "keys", "runs")))
-                sets = {k: s for k, s in zip(names, each, strict=True) if len(s)}
-                if not sets:
-                    continue
-                signed = [signs_of(s) for s in sets.values()]
-                keys = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(s) for s in signed])
-                signs = np.concatenate(signed)
-                bucket = ((signs >> U64(32)) % U64(buckets)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                bucket, signs, keys = bucket[order], signs[order].astype(np.uint32), keys[order]
-                runs = np.flatnonzero((np.diff(bucket, prepend=-1) != 0) | (np.diff(keys, prepend=keys[0]) != 0))
-                sizes = np.diff(runs, append=len(keys)).astype(np.int32)
-                found, starts = np.unique(bucket[runs], return_index=True)
-                spans = list(zip(starts, [*starts[1:], len(runs)], strict=True))
-                ends = np.append(runs, len(keys))
-                packed = {
-                    "bucket": found,
-                    "signs": [signs[ends[a] : ends[b]].tobytes() for a, b in spans],
-                    "keys": [keys[runs[a:b]].tobytes() for a, b in spans],
-                    "runs": [sizes[a:b].tobytes() for a, b in spans],
-                }
-                yield pd.DataFrame(packed | {"doc_id": None, "n_shingles": 0, "key": 0, "counts": None, "sketch": None})
+        at = 0
+        for part in batches:
+            each = [shingle_set(t) for t in part["text"]]
+            names = [_key(s) for s in each]
+            rows = {"bucket": np.arange(at, at + len(part)) % buckets, "doc_id": part["doc_id"].to_numpy()}
+            rows |= {"n_shingles": [len(s) for s in each], "key": names, "counts": [_counts(s) for s in each]}
+            rows["sketch"] = [_sketch(s) for s in each]
+            at += len(part)
+            yield pd.DataFrame(rows | dict.fromkeys(("signs", "keys", "runs")))
+            sets = {k: s for k, s in zip(names, each, strict=True) if len(s)}
+            if not sets:
+                continue
+            signed = [signs_of(s) for s in sets.values()]
+            keys = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(s) for s in signed])
+            signs = np.concatenate(signed)
+            bucket = ((signs >> U64(32)) % U64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            bucket, signs, keys = bucket[order], signs[order].astype(np.uint32), keys[order]
+            runs = np.flatnonzero((np.diff(bucket, prepend=-1) != 0) | (np.diff(keys, prepend=keys[0]) != 0))
+            sizes = np.diff(runs, append=len(keys)).astype(np.int32)
+            found, starts = np.unique(bucket[runs], return_index=True)
+            spans = list(zip(starts, [*starts[1:], len(runs)], strict=True))
+            ends = np.append(runs, len(keys))
+            packed = {
+                "bucket": found,
+                "signs": [signs[ends[a] : ends[b]].tobytes() for a, b in spans],
+                "keys": [keys[runs[a:b]].tobytes() for a, b in spans],
+                "runs": [sizes[a:b].tobytes() for a, b in spans],
+            }
+            yield pd.DataFrame(packed | {"doc_id": None, "n_shingles": 0, "key": 0, "counts": None, "sketch": None})
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         described = rows["signs"].isna()
@@ -281,7 +281,7 @@ def _candidates(docs: DataFrame, buckets: int, signs_of: Callable[[np.ndarray],
         out["members"] = pd.Series([None] * len(known) + members, dtype=object)
         return out
 
-    dealt = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(sign, DEALT)
+    dealt = in_parts(docs.select(F.col("doc_id").cast("string"), "text"), DEALT, sign)
     return dealt.groupBy("bucket").applyInPandas(meet, MET)
 
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.rows import map_texts, utf8
+from orderlens.llm.rows import in_parts, map_texts, utf8
 from orderlens.sources.tables import read_table
 from orderlens.storage import new_output_dir
 
@@ -142,7 +142,7 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
         return pd.DataFrame({"line": group["line"].iloc[:1], "sums": [np.sum(list(group["sums"]), axis=0)]})
 
     kind = "line int, sums array<double>"
-    sums = labelled.select("statistics", "label").mapInPandas(partial, kind)
+    sums = in_parts(labelled.select("statistics", "label"), kind, partial)
     rows = sums.groupBy("line").applyInPandas(add, kind).toPandas().sort_values("line")
     total = np.vstack(rows["sums"].to_numpy())
     model.weights = np.linalg.solve(total[:, :-1] + RIDGE * np.eye(N_FOURIER + 1), total[:, -1])
@@ -152,7 +152,7 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
             raw = np.clip(model.raw(_matrix(batch["statistics"])), -1, 2)
             yield pd.DataFrame({"bin": np.round(raw * SCORE_BINS / 3).astype(int), "label": batch["label"]})
 
-    bins = labelled.select("statistics", "label").mapInPandas(binned, "bin int, label double")
+    bins = in_parts(labelled.select("statistics", "label"), "bin int, label double", binned)
     bins = bins.groupBy("bin").agg(F.avg("label").alias("rate"), F.count("*").alias("n")).toPandas().sort_values("bin")
     model.knots = bins["bin"].to_numpy() * 3 / SCORE_BINS
     model.levels = isotonic(bins["rate"].to_numpy(), bins["n"].to_numpy())
@@ -177,7 +177,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: str = "true")
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model.score(_matrix(batch["statistics"]))})
 
-    return table.mapInPandas(score, "doc_id bigint, score double")
+    return in_parts(table, "doc_id bigint, score double", score)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
