@@ -47,11 +47,30 @@ MAX_BROADCAST_IDS = 5_000_000
 U64 = np.uint64
 
 
+HALF, ODD = U64(32), U64(0xD6E8FEB86659FD93)
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly."""
-    x = (x ^ (x >> U64(32))) * U64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> U64(32))) * U64(0xD6E8FEB86659FD93)
-    return x ^ (x >> U64(32))
+    x = x ^ (x >> HALF)
+    x *= ODD
+    x ^= x >> HALF
+    x *= ODD
+    x ^= x >> HALF
+    return x
+
+
+def _fresh(x: np.ndarray) -> np.ndarray:
+    """Which values of a sorted array differ from the one before."""
+    fresh = np.ones(len(x), bool)
+    np.not_equal(x[1:], x[:-1], out=fresh[1:])
+    return fresh
+
+
+def _distinct(x: np.ndarray) -> np.ndarray:
+    """``np.unique``, which hashes whole numbers first and is several times slower on short arrays."""
+    x = np.sort(x)
+    return x[_fresh(x)]
 
 
 #: Lower-cases A to Z and makes every kind of white space a blank.
@@ -61,16 +80,27 @@ _VALUES = _mix(np.arange(1, 257, dtype=U64) * U64(0x9E3779B97F4A7C15))
 _VALUES[ord(" ")] = 0
 
 
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``ODD`` to the powers 1, 2, ... and to 0, -1, ..., modulo 2**64."""
+    up, down = np.full(size, ODD), np.full(size, U64(pow(int(ODD), -1, 1 << 64)))
+    down[:1] = 1
+    return np.cumprod(up), np.cumprod(down)
+
+
+#: Enough for most texts; longer ones have their own made.
+_POWERS = _powers(1 << 16)
+
+
 def _word_codes(text: str | None) -> np.ndarray:
     """A 64-bit code for each word, made from its bytes and their places in it."""
     raw = np.frombuffer(utf8(text).translate(_PLAIN).strip(b" "), np.uint8)
-    inside = raw != ord(" ")
-    starts = np.flatnonzero(inside & np.concatenate([[True], ~inside[:-1]])) if len(raw) else raw
-    if not len(starts):
+    if not len(raw):
         return np.zeros(0, U64)
-    place = np.arange(len(raw)) - np.repeat(starts, np.diff(starts, append=len(raw)))
-    powers = np.cumprod(np.full(int(place.max()) + 1, 0xD6E8FEB86659FD93, U64))
-    return _mix(np.add.reduceat(_VALUES[raw] * powers[place], starts))
+    blank = raw == ord(" ")
+    starts = np.concatenate([[0], np.flatnonzero(blank[:-1] > blank[1:]) + 1])
+    up, down = _POWERS if len(raw) <= len(_POWERS[0]) else _powers(len(raw))
+    # Bytes count by their places in the text, and each word's sum is moved back to where the text begins.
+    return _mix(np.add.reduceat(_VALUES.take(raw) * up[: len(raw)], starts) * down[starts])
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -81,8 +111,9 @@ def shingle_set(text: str | None) -> np.ndarray:
     width = min(SHINGLE, len(codes))
     total = np.full(len(codes) - width + 1, width, U64)
     for i in range(width):
-        total = total * U64(0x9E3779B97F4A7C15) + codes[i : len(codes) - width + 1 + i]
-    return np.unique(_mix(total))
+        total *= U64(0x9E3779B97F4A7C15)
+        total += codes[i : len(codes) - width + 1 + i]
+    return _distinct(_mix(total))
 
 
 @cache
@@ -111,15 +142,16 @@ def _band_signatures(codes: np.ndarray, band: int, turn: int) -> tuple[np.ndarra
     high, parts = _bands()[band]
     if turn:
         codes = np.sort(_mix(codes + U64(turn)))
-    place = (((codes >> U64(32)) * U64(parts * SUBPARTS)) >> U64(32)).astype(np.int64)
-    starts = np.flatnonzero(np.diff(place, prepend=-1))
-    sums, filled = np.zeros(parts * SUBPARTS, U64), np.zeros(parts * SUBPARTS, bool)
-    sums[place[starts]], filled[place[starts]] = np.add.reduceat(_mix(codes + U64(1)), starts), True
-    sums, filled = sums.reshape(-1, SUBPARTS), filled.reshape(-1, SUBPARTS)
-    left = filled.sum(axis=1)[:, None] - filled > 0
-    name = _mix(np.arange(parts, dtype=U64) * U64(1024) + U64(band * 8 + turn))[:, None]
-    found = _mix(sums.sum(axis=1)[:, None] - sums + name)[left]
-    return found, int((filled.sum(axis=1) > 1).sum()) > 2 * high // 7 // 2
+    place = (((codes >> HALF) * U64(parts * SUBPARTS)) >> HALF).astype(np.int64)
+    starts = np.flatnonzero(_fresh(place))
+    sums, filled = np.zeros(parts * SUBPARTS, U64), np.zeros(parts * SUBPARTS, np.int8)
+    sums[place[starts]], filled[place[starts]] = np.add.reduceat(_mix(codes + U64(1)), starts), 1
+    # One row for each subpart, as numpy adds up long rows faster than short ones.
+    sums, filled = (x.reshape(-1, SUBPARTS).T.copy() for x in (sums, filled))
+    held = filled.sum(axis=0, dtype=np.int8)
+    name = _mix(np.arange(parts, dtype=U64) * U64(1024) + U64(band * 8 + turn))
+    found = _mix((sums.sum(axis=0) + name - sums)[held > filled])
+    return found, np.count_nonzero(held > 1) > 2 * high // 7 // 2
 
 
 def signatures(codes: np.ndarray) -> np.ndarray:
@@ -132,9 +164,8 @@ def signatures(codes: np.ndarray) -> np.ndarray:
     if n < 4:
         # A similar set that is no larger than 3 is equal; one of 4 is cut into one part.
         found.append(_mix(codes.sum(dtype=U64, keepdims=True)))
-    largest = [high for high, _ in _bands()]
-    for band in range(bisect_left(largest, n), bisect_left(largest, 4 * n // 3) + 1):
-        if largest[band] < 4:
+    for band in range(bisect_left(_bands(), (n,)), bisect_left(_bands(), (4 * n // 3,)) + 1):
+        if _bands()[band][0] < 4:
             continue
         for turn in range(TURNS):
             signs, enough = _band_signatures(codes, band, turn)
@@ -143,7 +174,7 @@ def signatures(codes: np.ndarray) -> np.ndarray:
                 break
         else:
             found.append(_mix(codes + U64(band + 1)))
-    return np.unique(np.concatenate(found))
+    return _distinct(np.concatenate(found))
 
 
 def rare_shingles(codes: np.ndarray, load: np.ndarray) -> np.ndarray:
@@ -236,9 +267,10 @@ def _candidates(docs: DataFrame, buckets: int, signs_of: Callable[[np.ndarray],
             signed = [signs_of(s) for s in sets.values()]
             keys = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(s) for s in signed])
             signs = np.concatenate(signed)
-            bucket = ((signs >> U64(32)) % U64(buckets)).astype(np.int32)
+            # Numbers of 16 bits or less are sorted much faster.
+            bucket = ((signs >> HALF) % U64(buckets)).astype(np.min_scalar_type(buckets))
             order = np.argsort(bucket, kind="stable")
-            bucket, signs, keys = bucket[order], signs[order].astype(np.uint32), keys[order]
+            bucket, signs, keys = bucket[order].astype(np.int32), signs[order].astype(np.uint32), keys[order]
             runs = np.flatnonzero((np.diff(bucket, prepend=-1) != 0) | (np.diff(keys, prepend=keys[0]) != 0))
             sizes = np.diff(runs, append=len(keys)).astype(np.int32)
             found, starts = np.unique(bucket[runs], return_index=True)
@@ -258,7 +290,7 @@ def _candidates(docs: DataFrame, buckets: int, signs_of: Callable[[np.ndarray],
         signs, sizes, keys = (
             np.frombuffer(b"".join(packed[c]), t) for c, t in (("signs", np.uint32), ("runs", np.int32), ("keys", np.int64))
         )
-        order = np.argsort(signs, kind="stable")
+        order = np.argsort(signs)
         signs, keys = signs[order], np.repeat(keys, sizes)[order]
         shared = np.concatenate([[False], signs[1:] == signs[:-1]])[: len(signs)]
         shared[:-1] |= shared[1:]

@@ -1,11 +1,12 @@
 """Signatures of similar sets, and components of long chains, on data made up for the tests."""
 
 import random
+import time
 
 import numpy as np
 
 from orderlens.llm.components import components
-from orderlens.llm.jaccard import _across, _described, _sketch, signatures
+from orderlens.llm.jaccard import _across, _described, _sketch, shingle_set, signatures
 
 
 def test_similar_sets_share_a_signature():
@@ -68,3 +69,31 @@ def test_sets_that_meet_in_many_groups_are_paired_few_times(spark):
     pairs = [(r["a"], r["b"]) for part in ((0, 5), (5, 40)) for r in _across(placed, *part).collect()]
     assert set(pairs) == set(meetings)
     assert len(pairs) < 2 * len(meetings) < sum(meetings.values()) / 50
+
+
+def test_shingles_of_long_and_odd_texts():
+    # Texts made up for the test; the long one takes more powers than are kept.
+    words = [f"w{i}é" for i in range(20_000)]
+    whole = shingle_set(" ".join(words))
+    assert len(whole) == 20_000 - 4 and (whole[1:] > whole[:-1]).all()
+    for at in (0, 7_000, 19_995):
+        assert shingle_set("\t\n " + "  ".join(words[at : at + 5]).upper().replace("É", "é") + "\r")[0] in whole
+    assert len(shingle_set(" ".join(words * 2))) == 20_000
+    assert [len(shingle_set(t)) for t in (None, "", " \t", "a", "a b", "a b c d e f")] == [0, 0, 0, 1, 1, 2]
+
+
+def test_signing_a_text_takes_little_time():
+    draw = random.Random(2)
+    texts = [" ".join(str(draw.randrange(10**6)) for _ in range(400)) for _ in range(500)]
+    # The yardstick is sorting on the same machine, so that its speed doesn't matter.
+    yard = [draw.random() for _ in range(200_000)]
+
+    def least(work):
+        times = []
+        for _ in range(5):
+            began = time.process_time()
+            work()
+            times.append(time.process_time() - began)
+        return min(times)
+
+    assert least(lambda: [signatures(shingle_set(t)) for t in texts]) < 6 * least(lambda: sorted(yard))
