@@ -10,8 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
-import sys
-from array import array
+from bisect import bisect_right
 from functools import cache
 
 import numpy as np
@@ -30,7 +29,7 @@ CHUNKS = re.compile(r"(?= \S)")
 UNEVEN = re.compile(r" (?!\S)")
 #: Pieces of at most so many bytes (a quarter as many characters) are merged many at a time.
 SHORT = 64
-#: Chunks remembered in each Python worker; the memory is emptied when full.
+#: Chunks remembered in each Python worker; when there are more, only those of the texts at hand are kept.
 REMEMBERED = 200_000
 NO_PAIR = 1 << 60
 
@@ -61,8 +60,16 @@ class Tokenizer:
         self.pair, self.rank = np.array([p[:2] for p in pairs], np.int64).reshape(-1, 2).T.copy()
         self.merged = np.array([i for _, i in sorted(self.merge.values())], np.int64)
         self.byte_ids = np.array(self.byte_id, np.int64)
-        self.bytes_of = {i: bytes(value[c] for c in token) for token, i in vocabulary.items()}
-        self.bytes_of |= {i: content.encode() for content, i in self.special.items()}
+        # Ranks of all pairs of single bytes, with which each piece begins; 256 stands for its end.
+        self.byte_rank = np.full((257, 257), NO_PAIR)
+        for i, left in enumerate(self.byte_id):
+            for j, right in enumerate(self.byte_id):
+                if found := self.merge.get((left, right)):
+                    self.byte_rank[i, j] = found[0]
+        self.byte_rank = self.byte_rank.ravel()
+        bytes_of = {i: bytes(value[c] for c in token) for token, i in vocabulary.items()}
+        bytes_of |= {i: content.encode() for content, i in self.special.items()}
+        self.bytes_of = np.array([bytes_of.get(i) for i in range(max(bytes_of) + 1)], object)
         names = sorted(self.special, key=len, reverse=True)
         self.split = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         self.known: dict[str, bytes] = {}
@@ -120,10 +127,10 @@ class Tokenizer:
         count = len(pieces)
         n = np.fromiter(map(len, pieces), np.int64, count)
         size = int(n.max()) + 1
-        ids = np.full((size + 1, count), -1, np.int64)
-        ids[:size][np.arange(size)[:, None] < n] = self.byte_ids[
-            np.frombuffer(b"".join(pieces), np.uint8)[np.argsort(_places(n), kind="stable")]
-        ]
+        raw = np.full((count, size + 1), 256)
+        raw[np.arange(size + 1) < n[:, None]] = np.frombuffer(b"".join(pieces), np.uint8)
+        raw = raw.T.copy()
+        ids = np.append(self.byte_ids, -1).take(raw)
         after = np.minimum(np.arange(1, size + 2)[:, None], n)
         before = np.repeat(np.arange(-1, size)[:, None], count, axis=1)
         none = NO_PAIR // size
@@ -133,7 +140,7 @@ class Tokenizer:
             found = np.minimum(np.searchsorted(self.pair, key), len(self.pair) - 1)
             return np.where((self.pair[found] == key) & (right >= 0), self.rank[found], none) * size + at
 
-        leaves = leaf(ids[:-1], ids[1:], np.arange(size)[:, None])
+        leaves = np.minimum(self.byte_rank.take(raw[:-1] * 257 + raw[1:]), none) * size + np.arange(size)[:, None]
         rows = np.arange(count)
         while True:
             root = leaves.min(axis=0)[rows]
@@ -160,19 +167,17 @@ class Tokenizer:
     def _learn(self, chunks: list[str]) -> list[bytes]:
         """Packed ids of distinct chunks."""
         # Letters alone, with or without a leading space, are one piece.
-        cut = {c: PIECES.findall(c) for c in chunks if not (c.isalpha() or c[1:].isalpha() and c[0] == " ")}
+        cut = {c: PIECES.findall(c) for c in chunks if not (c[1:].isalpha() and (c[0] == " " or c[0].isalpha()))}
         pieces = {c for c in chunks if c not in cut}.union(*cut.values())
         ids: dict[str, bytes] = {"": b""}
-        by_size: list[list[str]] = [[] for _ in range(SHORT.bit_length() + 1)]
-        for piece in pieces:
-            if len(piece) <= SHORT // 4:
-                by_size[len(piece).bit_length()].append(piece)
-            else:
-                ids[piece] = np.array(self.merge_piece(piece.encode("utf-8", "replace")), "<u4").tobytes()
-        for group in by_size:
-            for at in range(0, len(group), 8000):
-                part = group[at : at + 8000]
-                ids |= zip(part, self.merge_short([p.encode("utf-8", "replace") for p in part]), strict=True)
+        # Pieces of like length waste the least room when merged together.
+        by_size = sorted(pieces, key=len)
+        short = bisect_right(by_size, SHORT // 4, key=len)
+        for piece in by_size[short:]:
+            ids[piece] = np.array(self.merge_piece(piece.encode("utf-8", "replace")), "<u4").tobytes()
+        for at in range(0, short, 4000):
+            part = by_size[at : min(at + 4000, short)]
+            ids |= zip(part, self.merge_short([p.encode("utf-8", "replace") for p in part]), strict=True)
         return [b"".join([ids[p] for p in cut[c]]) if c in cut else ids[c] for c in chunks]
 
     def _segments(self, text: str) -> list[str | list[str]]:
@@ -203,12 +208,13 @@ class Tokenizer:
         return out + self._encode_group(group)
 
     def _encode_group(self, group: list[list[str | list[str]]]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         chunks = [s for segments in group for s in segments if isinstance(s, list)]
+        words = set().union(*chunks)
+        if len(self.known) > REMEMBERED:
+            self.known = {w: self.known[w] for w in words.intersection(self.known)}
         heads = list({s[0] for s in chunks})
         first = dict(zip(heads, self._learn(heads), strict=True))
-        new = list(set().union(*chunks).difference(self.known))
+        new = list(words.difference(self.known))
         self.known |= zip(new, self._learn([" " + c for c in new]), strict=True)
         known = self.known.__getitem__
         out = [
@@ -225,15 +231,7 @@ class Tokenizer:
 
     def decode(self, packed: bytes) -> str:
         """The text of packed ids, special tokens included."""
-        ids = array("I", packed)
-        if sys.byteorder == "big":
-            ids.byteswap()
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
-
-
-def _places(n: np.ndarray) -> np.ndarray:
-    """0, 1, ... n - 1 for each n in turn."""
-    return np.arange(n.sum()) - np.repeat(n.cumsum() - n, n)
+        return b"".join(self.bytes_of[np.frombuffer(packed, "<u4")].tolist()).decode("utf-8", "replace")
 
 
 @cache
